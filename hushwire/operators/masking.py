@@ -117,14 +117,26 @@ def asof_intervals(word_events: DataFrame, initial: DataFrame | None = None) ->
     return change_intervals(ev, WORD, "active", lo="lo", hi="hi")
 
 
-def _attach(messages: DataFrame, d: Dictionary) -> DataFrame:
+def _attach(messages: DataFrame, d: Dictionary, text: str) -> DataFrame:
+    """Join each message to its bucket's entries, adding ``_folded`` text.
+
+    The folded text is computed below the join so that it is materialised
+    once per row; computed above, the optimizer may inline it into the
+    per-entry lambda and repeat it for every entry.
+    """
     table = F.broadcast(d.table) if d.broadcast else d.table
-    return messages.withColumn("_wb", d.buckets.of("seq")).join(table, "_wb", "left").drop("_wb")
+    return (
+        messages.withColumn("_wb", d.buckets.of("seq"))
+        .withColumn("_folded", ascii_fold(F.col(text)))
+        .join(table, "_wb", "left")
+        .drop("_wb")
+    )
 
 
 def _candidates(seq: Column, folded: Column, entries: Column) -> Column:
+    """Entries active at ``seq`` whose folded word occurs in ``folded``."""
     return F.filter(
-        F.coalesce(entries, F.array()),
+        entries,
         lambda e: (e["lo"] <= seq)
         & (e["hi"].isNull() | (seq < e["hi"]))
         & (e["loose"] | (F.instr(folded, e["folded"]) > 0)),
@@ -144,28 +156,30 @@ def mask_with(
     ``when`` restricts masking to rows where it holds; other rows get null
     in ``out`` (and ``words_out``).
     """
-    cols = [c for c in messages.columns]
-    df = _attach(messages, d).withColumn("_folded", ascii_fold(F.col(text)))
+    cols = list(messages.columns)
+    df = _attach(messages, d, text)
     cands = _candidates(F.col("seq"), F.col("_folded"), F.col("entries"))
-    df = df.withColumn("_cands", cands)
+    df = df.withColumn("_cands", cands if when is None else F.when(when, cands))
+    original = F.col(text)
     if words_out is None:
         masked = F.aggregate(
             F.col("_cands"),
-            F.col(text),
+            original,
             lambda acc, e: F.regexp_replace(acc, e["pattern"], e["mask"]),
         )
-        result = masked if when is None else F.when(when, masked)
+        result = F.coalesce(masked, original)
+        result = result if when is None else F.when(when, result)
         return df.withColumn(out, result).select(*cols, *([] if out in cols else [out]))
     # Keep every intermediate text so that each regex runs once, then list
     # the words whose step changed the text.
     steps = F.aggregate(
         F.col("_cands"),
-        F.array(F.col(text)),
+        F.array(original),
         lambda acc, e: F.array_append(
             acc, F.regexp_replace(F.element_at(acc, -1), e["pattern"], e["mask"])
         ),
     )
-    df = df.withColumn("_steps", steps if when is None else F.when(when, steps))
+    df = df.withColumn("_steps", steps)
     changed = F.transform(
         F.filter(
             F.transform(
@@ -179,8 +193,12 @@ def mask_with(
         ),
         lambda x: x["w"],
     )
-    masked = F.element_at(F.col("_steps"), -1)
-    df = df.withColumn(words_out, F.when(F.col("_steps").isNotNull(), changed)).withColumn(out, masked)
+    no_words = F.array().cast("array<string>")
+    masked = F.coalesce(F.element_at(F.col("_steps"), -1), original)
+    words = F.coalesce(changed, no_words)
+    if when is not None:
+        masked, words = F.when(when, masked), F.when(when, words)
+    df = df.withColumn(words_out, words).withColumn(out, masked)
     return df.select(*cols, *[c for c in (out, words_out) if c not in cols])
 
 

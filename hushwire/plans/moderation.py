@@ -146,13 +146,16 @@ def moderation_verdicts(
     chat = dumps[MESSAGES]
     if message_filter is not None:
         chat = chat.where(message_filter)
-    found, n = message_stats(chat)
+    if bounds is None:
+        bounds, n = message_stats(chat)
+    else:
+        n = 0
     d = decode_dumps({**dumps, MESSAGES: chat})
     return judge_asof(
         d.messages,
         d.block_events,
         d.word_events,
-        bounds or found,
+        bounds,
         n,
         initial_blocks,
         initial_words,
