@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hushwire.operators.decode import decode_block_events, decode_word_events, malformed_all
 from hushwire.operators.rules import PAIR, WORD, merge_state
-from hushwire.plans.moderation import delivered_records, moderation_verdicts
+from hushwire.plans.moderation import VERDICT_COLUMNS, delivered_records, moderation_verdicts
 from hushwire.sources.records import BANNED_WORDS, BLOCKED_USERS
 
 DAY_NS = 86_400_000_000_000
@@ -58,33 +58,32 @@ def _read_state(spark: SparkSession, out_dir: str, kind: str, run: int | None, s
     return spark.read.schema(schema).parquet(_state_path(out_dir, kind, run))
 
 
-def moderate_run(
+def moderate_part(
     spark: SparkSession,
-    dumps: dict[str, DataFrame],
+    part: dict[str, DataFrame],
     out_dir: str,
     run: int,
     previous: int | None,
-    period: int = DAY_NS,
-) -> None:
-    """Moderate the records of one period, starting from ``previous``'s state."""
-    rid = period_of(F.col("seq"), period)
-    part = {t: df.where(rid == F.lit(run)) for t, df in dumps.items()}
+    bounds: tuple[int, int] | None = None,
+    outputs: tuple[str, ...] = ("delivered", "rejects"),
+) -> DataFrame:
+    """Moderate one slice of the log, starting from ``previous``'s stored state.
+
+    Writes the slice's ``outputs`` (delivered records, rejects, verdicts)
+    under partition ``run=<run>``, replacing only that partition, and stores
+    the new block and word state under ``run``.  Returns the verdicts.
+    """
     blocks = _read_state(spark, out_dir, "blocks", previous, BLOCK_STATE_SCHEMA)
     words = _read_state(spark, out_dir, "words", previous, WORD_STATE_SCHEMA)
-    bounds = (run * period, (run + 1) * period - 1)
     verdicts = moderation_verdicts(part, initial_blocks=blocks, initial_words=words, bounds=bounds)
 
-    def write_partition(df: DataFrame, name: str) -> None:
-        (
-            df.withColumn("run", F.lit(run).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run")
-            .parquet(os.path.join(out_dir, name))
-        )
-
-    write_partition(delivered_records(verdicts), "delivered")
-    write_partition(malformed_all(part), "rejects")
+    tables = {
+        "delivered": lambda: delivered_records(verdicts),
+        "rejects": lambda: malformed_all(part),
+        "verdicts": lambda: verdicts.select(*VERDICT_COLUMNS),
+    }
+    for name in outputs:
+        write_run_partition(tables[name](), os.path.join(out_dir, name), run)
 
     empty_blocks = spark.createDataFrame([], BLOCK_STATE_SCHEMA)
     empty_words = spark.createDataFrame([], WORD_STATE_SCHEMA)
@@ -102,6 +101,33 @@ def moderate_run(
     )
     new_blocks.write.mode("overwrite").parquet(_state_path(out_dir, "blocks", run))
     new_words.write.mode("overwrite").parquet(_state_path(out_dir, "words", run))
+    return verdicts
+
+
+def write_run_partition(df: DataFrame, path: str, run: int) -> None:
+    """Replace partition ``run=<run>`` of a table, leaving the others."""
+    (
+        df.withColumn("run", F.lit(run).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run")
+        .parquet(path)
+    )
+
+
+def moderate_run(
+    spark: SparkSession,
+    dumps: dict[str, DataFrame],
+    out_dir: str,
+    run: int,
+    previous: int | None,
+    period: int = DAY_NS,
+) -> None:
+    """Moderate the records of one period, starting from ``previous``'s state."""
+    rid = period_of(F.col("seq"), period)
+    part = {t: df.where(rid == F.lit(run)) for t, df in dumps.items()}
+    bounds = (run * period, (run + 1) * period - 1)
+    moderate_part(spark, part, out_dir, run, previous, bounds)
 
 
 def read_delivered(spark: SparkSession, out_dir: str) -> DataFrame:
