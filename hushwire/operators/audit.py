@@ -59,3 +59,26 @@ def resent_records(records: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") >= 2)
     )
+
+
+# Reference SQL (DuckDB) over the dump tables.
+def _reference_sql() -> tuple[str, str]:
+    from hushwire.operators.decode import PRESENT_SQL
+    from hushwire.sources.records import READ_RECORDS_SQL
+
+    late = f"""
+WITH r AS (SELECT DISTINCT topic, seq, ts FROM ({READ_RECORDS_SQL})),
+w AS (SELECT topic, seq, ts, max(ts) OVER (PARTITION BY topic ORDER BY seq
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM r)
+SELECT topic, seq, ts, epoch_us(prev) - epoch_us(ts) AS lateness_us
+FROM w WHERE epoch_us(prev) - epoch_us(ts) > {LATE_AFTER_US}
+"""
+    resent = f"""
+SELECT topic, key, value, ts, count(DISTINCT seq) AS copies, min(seq) AS first_seq, max(seq) AS last_seq
+FROM ({READ_RECORDS_SQL}) WHERE {PRESENT_SQL}
+GROUP BY topic, key, value, ts HAVING count(DISTINCT seq) >= 2
+"""
+    return late, resent
+
+
+LATE_ARRIVALS_SQL, RESENT_RECORDS_SQL = _reference_sql()

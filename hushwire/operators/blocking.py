@@ -154,3 +154,26 @@ def filter_blocked_asof(
         .where(~F.col("_blocked"))
         .select(*cols)
     )
+
+
+# Reference SQL (DuckDB) for both forms, over the dump tables.
+def _reference_sql() -> tuple[str, str]:
+    from hushwire.operators.decode import DECODED_BLOCK_EVENTS_SQL, DECODED_MESSAGES_SQL
+    from hushwire.operators.rules import ACTIVE_BLOCKS_SQL
+
+    snapshot = f"""
+SELECT m.seq, m.key, m.message_id, m.sender, m.receiver, m.text
+FROM ({DECODED_MESSAGES_SQL}) m
+ANTI JOIN ({ACTIVE_BLOCKS_SQL}) b ON m.receiver = b.user AND m.sender = b.blocked_user
+"""
+    asof = f"""
+SELECT m.seq, m.key, m.message_id, m.sender, m.receiver, m.text
+FROM ({DECODED_MESSAGES_SQL}) m
+ASOF LEFT JOIN ({DECODED_BLOCK_EVENTS_SQL}) b
+  ON m.receiver = b.user AND m.sender = b.blocked_user AND m.seq >= b.seq
+WHERE b.blocked IS NOT TRUE
+"""
+    return snapshot, asof
+
+
+FILTER_BLOCKED_SQL, FILTER_BLOCKED_ASOF_SQL = _reference_sql()

@@ -126,3 +126,65 @@ def misrouted_records(dumps: dict[str, DataFrame]) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+# Reference SQL (DuckDB) over the dump tables, used by the tests to check
+# the jobs above.  Blank is Java white space spelled out as code points.
+BLANK_SQL_RE = (
+    r"^[\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}"
+    r"\x{2028}\x{2029}\x{205F}\x{3000}]*$"
+)
+PRESENT_SQL = f"(value IS NOT NULL AND NOT regexp_matches(value, '{BLANK_SQL_RE}'))"
+SEPARATORS_SQL = "(length(value) - length(replace(value, '|', '')))"
+
+DECODED_MESSAGES_SQL = f"""
+SELECT seq, key,
+       split_part(value, '|', 1) AS message_id,
+       split_part(value, '|', 2) AS sender,
+       split_part(value, '|', 3) AS receiver,
+       substr(value, length(split_part(value, '|', 1)) + length(split_part(value, '|', 2))
+                     + length(split_part(value, '|', 3)) + 4) AS text
+FROM chat_records WHERE {PRESENT_SQL} AND {SEPARATORS_SQL} >= 3
+"""
+
+DECODED_BLOCK_EVENTS_SQL = f"""
+SELECT seq, key,
+       split_part(value, '|', 1) AS user,
+       split_part(value, '|', 2) AS blocked_user,
+       lower(substr(value, length(split_part(value, '|', 1))
+                           + length(split_part(value, '|', 2)) + 3)) = 'block' AS blocked
+FROM block_records WHERE {PRESENT_SQL} AND {SEPARATORS_SQL} >= 2
+"""
+
+DECODED_WORD_EVENTS_SQL = f"""
+SELECT seq, key,
+       lower(split_part(value, '|', 1)) AS word,
+       lower(substr(value, length(split_part(value, '|', 1)) + 2)) = 'add' AS active
+FROM word_records WHERE {PRESENT_SQL} AND {SEPARATORS_SQL} >= 1
+"""
+
+NONBLANK_RECORDS_SQL = f"""
+SELECT 'messages' AS topic, seq, key, value FROM chat_records WHERE {PRESENT_SQL}
+UNION ALL SELECT 'blocked_users', seq, key, value FROM block_records WHERE {PRESENT_SQL}
+UNION ALL SELECT 'banned_words', seq, key, value FROM word_records WHERE {PRESENT_SQL}
+"""
+
+MALFORMED_RECORDS_SQL = f"""
+SELECT topic, seq, key, value, CAST({SEPARATORS_SQL} + 1 AS INTEGER) AS fields
+FROM ({NONBLANK_RECORDS_SQL})
+WHERE {SEPARATORS_SQL} + 1 < CASE topic WHEN 'messages' THEN 4 WHEN 'blocked_users' THEN 3 ELSE 2 END
+"""
+
+MISROUTED_RECORDS_SQL = f"""
+SELECT 'messages' AS topic, seq, key, receiver AS expected_key FROM ({DECODED_MESSAGES_SQL})
+WHERE key IS NULL OR key <> receiver
+UNION ALL
+SELECT 'blocked_users', seq, key, user FROM ({DECODED_BLOCK_EVENTS_SQL})
+WHERE key IS NULL OR key <> user
+UNION ALL
+SELECT 'banned_words', seq, key, split_part(value, '|', 1) FROM word_records
+WHERE {PRESENT_SQL} AND {SEPARATORS_SQL} >= 1
+  AND (key IS NULL OR key <> split_part(value, '|', 1))
+"""
+
+DROP_BLANK_RECORDS_SQL = NONBLANK_RECORDS_SQL

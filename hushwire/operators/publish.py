@@ -80,3 +80,43 @@ def publish_word_events(changes: DataFrame) -> DataFrame:
         F.col("word").alias("key"),
         encode_fields("word", action).alias("value"),
     )
+
+
+# Reference SQL (DuckDB) over the outbox tables.
+def _nulls(cols: list[str]) -> str:
+    return " OR ".join(f"{c} IS NULL" for c in cols)
+
+
+def _seps(cols: list[str]) -> str:
+    return " OR ".join(f"contains({c}, '|')" for c in cols)
+
+
+def _rejects_sql(table: str) -> str:
+    cols, inner = OUTBOX_FIELDS[table]
+    return (
+        f"SELECT '{table}' AS source, seq, CASE WHEN {_nulls(cols)} THEN 'null_field' "
+        f"ELSE 'separator' END AS reason FROM {table} WHERE {_nulls(cols)} OR {_seps(inner)}"
+    )
+
+
+OUTBOX_REJECTS_SQL = "\nUNION ALL\n".join(_rejects_sql(t) for t in OUTBOX_FIELDS)
+
+
+def _ok(table: str) -> str:
+    cols, inner = OUTBOX_FIELDS[table]
+    return f"NOT ({_nulls(cols)} OR {_seps(inner)})"
+
+
+PUBLISH_MESSAGES_SQL = (
+    "SELECT seq, receiver AS key, message_id || '|' || sender || '|' || receiver || '|' || text AS value "
+    f"FROM chat_outbox WHERE {_ok('chat_outbox')}"
+)
+PUBLISH_BLOCK_EVENTS_SQL = (
+    "SELECT seq, user AS key, user || '|' || blocked_user || '|' || "
+    "CASE WHEN blocked THEN 'BLOCK' ELSE 'UNBLOCK' END AS value "
+    f"FROM block_changes WHERE {_ok('block_changes')}"
+)
+PUBLISH_WORD_EVENTS_SQL = (
+    "SELECT seq, word AS key, word || '|' || CASE WHEN active THEN 'ADD' ELSE 'REMOVE' END AS value "
+    f"FROM word_changes WHERE {_ok('word_changes')}"
+)

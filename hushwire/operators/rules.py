@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 
 from hushwire.functions.buckets import LONG_MIN
 from hushwire.functions.text import BLANK_RE, SEP
+from hushwire.operators.decode import (
+    BLANK_SQL_RE,
+    DECODED_BLOCK_EVENTS_SQL,
+    DECODED_WORD_EVENTS_SQL,
+)
 from hushwire.sources.records import BANNED_WORDS, BLOCKED_USERS
 
 PAIR = ["user", "blocked_user"]
@@ -218,3 +223,100 @@ def top_blocked_senders(active: DataFrame, n: int = 100) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
+
+
+# Reference SQL (DuckDB) for the rule-state jobs, over the dump tables.
+_B, _W, _BLANK = DECODED_BLOCK_EVENTS_SQL, DECODED_WORD_EVENTS_SQL, BLANK_SQL_RE
+
+COMPACT_BLOCK_CHANGELOG_SQL = f"""
+SELECT user, blocked_user, arg_max(blocked, seq) AS blocked, max(seq) AS last_seq
+FROM ({_B}) GROUP BY user, blocked_user
+"""
+COMPACT_WORD_CHANGELOG_SQL = f"""
+SELECT word, arg_max(active, seq) AS active, max(seq) AS last_seq FROM ({_W}) GROUP BY word
+"""
+ACTIVE_BLOCKS_SQL = f"""
+SELECT user, blocked_user, last_seq FROM ({COMPACT_BLOCK_CHANGELOG_SQL}) WHERE blocked
+"""
+ACTIVE_BANNED_WORDS_SQL = f"""
+SELECT word, last_seq FROM ({COMPACT_WORD_CHANGELOG_SQL}) WHERE active
+"""
+ACTIVE_BLOCKS_AS_OF_SQL = f"""
+SELECT user, blocked_user, max(seq) AS last_seq FROM ({_B}) WHERE seq <= 1792000000000000000
+GROUP BY user, blocked_user HAVING arg_max(blocked, seq)
+"""
+ACTIVE_BANNED_WORDS_AS_OF_SQL = f"""
+SELECT word, max(seq) AS last_seq FROM ({_W}) WHERE seq <= 1792000000000000000
+GROUP BY word HAVING arg_max(active, seq)
+"""
+
+
+def _intervals_sql(events: str, keys: str, flag: str) -> str:
+    return f"""
+WITH e AS (SELECT DISTINCT {keys}, seq, {flag} FROM ({events})),
+c AS (SELECT *, {flag} <> coalesce(lag({flag}) OVER (PARTITION BY {keys} ORDER BY seq), false) AS ch FROM e),
+d AS (SELECT {keys}, seq, {flag}, lead(seq) OVER (PARTITION BY {keys} ORDER BY seq) AS nxt FROM c WHERE ch)
+SELECT {keys}, seq AS from_seq, nxt AS to_seq FROM d WHERE {flag}
+"""
+
+
+BLOCK_INTERVALS_SQL = _intervals_sql(_B, "user, blocked_user", "blocked")
+WORD_ACTIVE_INTERVALS_SQL = _intervals_sql(_W, "word", "active")
+
+RULE_UPDATES_SQL = f"""
+SELECT seq, 'blocked_users' AS rule_list, user || '|' || blocked_user AS rule_key,
+       CASE WHEN blocked THEN 'added' ELSE 'removed' END AS change FROM ({_B})
+UNION ALL
+SELECT seq, 'banned_words', word, CASE WHEN active THEN 'added' ELSE 'removed' END FROM ({_W})
+"""
+
+RULE_CHURN_SQL = f"""
+WITH u AS (SELECT DISTINCT * FROM ({RULE_UPDATES_SQL})),
+c AS (SELECT *, (change = 'added') <> coalesce(lag(change = 'added')
+        OVER (PARTITION BY rule_list, rule_key ORDER BY seq), false) AS ch FROM u)
+SELECT rule_list, rule_key, count(*) AS events,
+       count(*) FILTER (WHERE change = 'added') AS added,
+       count(*) FILTER (WHERE change = 'removed') AS removed,
+       count(*) FILTER (WHERE ch) AS changes, max(seq) AS last_seq
+FROM c GROUP BY rule_list, rule_key
+"""
+
+BANNED_WORD_DICTIONARY_SQL = f"""
+SELECT coalesce(list_sort(list(DISTINCT word) FILTER (WHERE NOT regexp_matches(word, '{_BLANK}'))), [])
+       AS words,
+       CAST(count(DISTINCT word) FILTER (WHERE NOT regexp_matches(word, '{_BLANK}')) AS INTEGER)
+       AS n_words
+FROM ({ACTIVE_BANNED_WORDS_SQL})
+"""
+
+EXPORT_BLOCK_LISTS_SQL = f"""
+SELECT user, list_sort(list(DISTINCT blocked_user)) AS blocked_users,
+       CAST(count(DISTINCT blocked_user) AS INTEGER) AS n_blocked
+FROM ({ACTIVE_BLOCKS_SQL}) GROUP BY user
+"""
+
+MUTUAL_BLOCKS_SQL = f"""
+SELECT a.user AS user_a, a.blocked_user AS user_b
+FROM ({ACTIVE_BLOCKS_SQL}) a JOIN ({ACTIVE_BLOCKS_SQL}) b
+  ON a.user = b.blocked_user AND a.blocked_user = b.user
+WHERE a.user < a.blocked_user
+"""
+
+TOP_BLOCKED_SENDERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, blocked_user) AS INTEGER) AS rank,
+       blocked_user, count(*) AS blockers
+FROM ({ACTIVE_BLOCKS_SQL}) GROUP BY blocked_user
+ORDER BY rank LIMIT 100
+"""
+
+DAILY_RULE_ACTIVITY_SQL = f"""
+WITH u AS (
+  SELECT CAST(r.ts AT TIME ZONE 'UTC' AS DATE) AS day, 'blocked_users' AS rule_list, e.blocked AS on_
+  FROM ({_B}) e JOIN (SELECT DISTINCT seq, ts FROM block_records) r USING (seq)
+  UNION ALL
+  SELECT CAST(r.ts AT TIME ZONE 'UTC' AS DATE), 'banned_words', e.active
+  FROM ({_W}) e JOIN (SELECT DISTINCT seq, ts FROM word_records) r USING (seq)
+)
+SELECT day, rule_list, count(*) FILTER (WHERE on_) AS added, count(*) FILTER (WHERE NOT on_) AS removed
+FROM u GROUP BY day, rule_list
+"""

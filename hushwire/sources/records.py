@@ -97,3 +97,11 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         .parquet(path)
         .select("topic", "day", "seq", "ts", "key", "value")
     )
+
+
+# Reference SQL (DuckDB) for the tagged record table.
+READ_RECORDS_SQL = """
+SELECT 'messages' AS topic, seq, ts, key, value FROM chat_records
+UNION ALL SELECT 'blocked_users', seq, ts, key, value FROM block_records
+UNION ALL SELECT 'banned_words', seq, ts, key, value FROM word_records
+"""
