@@ -124,10 +124,14 @@ def moderate_run(
     period: int = DAY_NS,
 ) -> None:
     """Moderate the records of one period, starting from ``previous``'s state."""
-    rid = period_of(F.col("seq"), period)
-    part = {t: df.where(rid == F.lit(run)) for t, df in dumps.items()}
-    bounds = (run * period, (run + 1) * period - 1)
-    moderate_part(spark, part, out_dir, run, previous, bounds)
+    # floor(seq / period) == run, as a range the Parquet scan can push down
+    # and skip row groups with.
+    lo, hi = run * period, (run + 1) * period - 1
+    seq = F.col("seq")
+    part = {
+        t: df.where((seq >= F.lit(lo)) & (seq <= F.lit(hi))) for t, df in dumps.items()
+    }
+    moderate_part(spark, part, out_dir, run, previous, (lo, hi))
 
 
 def read_delivered(spark: SparkSession, out_dir: str) -> DataFrame:
