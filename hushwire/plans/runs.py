@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,27 @@ def _read_state(spark: SparkSession, out_dir: str, kind: str, run: int | None, s
     return spark.read.schema(schema).parquet(_state_path(out_dir, kind, run))
 
 
-def moderate_part(
+def store_state(
+    spark: SparkSession,
+    part: dict[str, DataFrame],
+    out_dir: str,
+    run: int,
+    previous: int | None,
+) -> None:
+    """Store the block and word state after ``run``: ``previous``'s state plus the run's events."""
+    blocks = _read_state(spark, out_dir, "blocks", previous, BLOCK_STATE_SCHEMA)
+    words = _read_state(spark, out_dir, "words", previous, WORD_STATE_SCHEMA)
+    if blocks is None:
+        blocks = spark.createDataFrame([], BLOCK_STATE_SCHEMA)
+    if words is None:
+        words = spark.createDataFrame([], WORD_STATE_SCHEMA)
+    new_blocks = merge_state(blocks, decode_block_events(part[BLOCKED_USERS]), PAIR, "blocked")
+    new_words = merge_state(words, decode_word_events(part[BANNED_WORDS]), WORD, "active")
+    new_blocks.write.mode("overwrite").parquet(_state_path(out_dir, "blocks", run))
+    new_words.write.mode("overwrite").parquet(_state_path(out_dir, "words", run))
+
+
+def write_outputs(
     spark: SparkSession,
     part: dict[str, DataFrame],
     out_dir: str,
@@ -70,13 +91,12 @@ def moderate_part(
     """Moderate one slice of the log, starting from ``previous``'s stored state.
 
     Writes the slice's ``outputs`` (delivered records, rejects, verdicts)
-    under partition ``run=<run>``, replacing only that partition, and stores
-    the new block and word state under ``run``.  Returns the verdicts.
+    as partition ``run=<run>`` of each output table, replacing only that
+    partition.  Returns the verdicts.
     """
     blocks = _read_state(spark, out_dir, "blocks", previous, BLOCK_STATE_SCHEMA)
     words = _read_state(spark, out_dir, "words", previous, WORD_STATE_SCHEMA)
     verdicts = moderation_verdicts(part, initial_blocks=blocks, initial_words=words, bounds=bounds)
-
     tables = {
         "delivered": lambda: delivered_records(verdicts),
         "rejects": lambda: malformed_all(part),
@@ -84,35 +104,40 @@ def moderate_part(
     }
     for name in outputs:
         write_run_partition(tables[name](), os.path.join(out_dir, name), run)
+    return verdicts
 
-    empty_blocks = spark.createDataFrame([], BLOCK_STATE_SCHEMA)
-    empty_words = spark.createDataFrame([], WORD_STATE_SCHEMA)
-    new_blocks = merge_state(
-        blocks if blocks is not None else empty_blocks,
-        decode_block_events(part[BLOCKED_USERS]),
-        PAIR,
-        "blocked",
-    )
-    new_words = merge_state(
-        words if words is not None else empty_words,
-        decode_word_events(part[BANNED_WORDS]),
-        WORD,
-        "active",
-    )
-    new_blocks.write.mode("overwrite").parquet(_state_path(out_dir, "blocks", run))
-    new_words.write.mode("overwrite").parquet(_state_path(out_dir, "words", run))
+
+def moderate_part(
+    spark: SparkSession,
+    part: dict[str, DataFrame],
+    out_dir: str,
+    run: int,
+    previous: int | None,
+    bounds: tuple[int, int] | None = None,
+    outputs: tuple[str, ...] = ("delivered", "rejects"),
+) -> DataFrame:
+    """One whole run: write its outputs, then store the state it leaves."""
+    verdicts = write_outputs(spark, part, out_dir, run, previous, bounds, outputs)
+    store_state(spark, part, out_dir, run, previous)
     return verdicts
 
 
 def write_run_partition(df: DataFrame, path: str, run: int) -> None:
-    """Replace partition ``run=<run>`` of a table, leaving the others."""
-    (
-        df.withColumn("run", F.lit(run).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run")
-        .parquet(path)
-    )
+    """Replace partition ``run=<run>`` of a table, leaving the others.
+
+    Each run writes its own partition folder, so runs written at the same
+    time never share a staging folder.
+    """
+    df.write.mode("overwrite").parquet(os.path.join(path, f"run={run}"))
+
+
+def _period_part(dumps: dict[str, DataFrame], run: int, period: int):
+    # floor(seq / period) == run, as a range the Parquet scan can push down
+    # and skip row groups with.
+    lo, hi = run * period, (run + 1) * period - 1
+    seq = F.col("seq")
+    part = {t: df.where((seq >= F.lit(lo)) & (seq <= F.lit(hi))) for t, df in dumps.items()}
+    return part, (lo, hi)
 
 
 def moderate_run(
@@ -124,14 +149,8 @@ def moderate_run(
     period: int = DAY_NS,
 ) -> None:
     """Moderate the records of one period, starting from ``previous``'s state."""
-    # floor(seq / period) == run, as a range the Parquet scan can push down
-    # and skip row groups with.
-    lo, hi = run * period, (run + 1) * period - 1
-    seq = F.col("seq")
-    part = {
-        t: df.where((seq >= F.lit(lo)) & (seq <= F.lit(hi))) for t, df in dumps.items()
-    }
-    moderate_part(spark, part, out_dir, run, previous, (lo, hi))
+    part, bounds = _period_part(dumps, run, period)
+    moderate_part(spark, part, out_dir, run, previous, bounds)
 
 
 def read_delivered(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -142,14 +161,37 @@ def read_delivered(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+# Runs whose starting state is stored may write their outputs at the same
+# time; this many are in flight at once.
+CONCURRENT_RUNS = 6
+
+
 def moderate_incremental(
-    spark: SparkSession, dumps: dict[str, DataFrame], out_dir: str, period: int = DAY_NS
+    spark: SparkSession,
+    dumps: dict[str, DataFrame],
+    out_dir: str,
+    period: int = DAY_NS,
+    concurrent_runs: int = CONCURRENT_RUNS,
 ) -> DataFrame:
-    """Run every period in order and return the accumulated output table."""
+    """Run every period in order and return the accumulated output table.
+
+    Each run is :func:`moderate_run`.  Catching up over many periods, the
+    state chain is stored run after run, and each run's outputs are
+    submitted as soon as the state it starts from is stored, so the
+    outputs of several runs are computed together.
+    """
     previous = None
-    for run in run_ids(dumps, period):
-        moderate_run(spark, dumps, out_dir, run, previous, period)
-        previous = run
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_runs)) as pool:
+        pending = []
+        for run in run_ids(dumps, period):
+            part, bounds = _period_part(dumps, run, period)
+            pending.append(
+                pool.submit(write_outputs, spark, part, out_dir, run, previous, bounds)
+            )
+            store_state(spark, part, out_dir, run, previous)
+            previous = run
+        for f in pending:
+            f.result()
     return read_delivered(spark, out_dir)
 
 
