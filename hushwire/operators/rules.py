@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hushwire.functions.buckets import LONG_MIN
+from hushwire.functions.buckets import LONG_MIN, SeqBuckets, buckets_for
 from hushwire.functions.text import BLANK_RE, SEP
 from hushwire.operators.decode import (
     BLANK_SQL_RE,
@@ -65,25 +65,91 @@ def state_events(state: DataFrame, keys: list[str], flag: str) -> DataFrame:
     )
 
 
+# Rule events per seq bucket when a key's history is split over tasks.
+ROWS_PER_RULE_BUCKET = 1_000_000
+MAX_RULE_BUCKETS = 4096
+
+
+def rule_buckets(events: DataFrame, rows_per_bucket: int = ROWS_PER_RULE_BUCKET) -> SeqBuckets:
+    """``seq`` buckets for per-key scans of rule events, sized from one small aggregate.
+
+    Stored-state rows (at the lowest position) are left out of the range;
+    they fall into bucket -1.
+    """
+    seq = F.col("seq")
+    row = events.agg(
+        F.min(F.when(seq > F.lit(LONG_MIN), seq)).alias("lo"),
+        F.max("seq").alias("hi"),
+        F.count(F.lit(1)).alias("n"),
+    ).first()
+    if row is None or row["lo"] is None:
+        return SeqBuckets.single()
+    count = max(1, min(MAX_RULE_BUCKETS, int(row["n"]) // rows_per_bucket))
+    return buckets_for((int(row["lo"]), int(row["hi"])), count)
+
+
+def with_previous(
+    events: DataFrame, keys: list[str], flag: str, buckets: SeqBuckets
+) -> DataFrame:
+    """Events with the flag and position of the key's previous event.
+
+    Adds ``_b`` (the seq bucket), ``_prev`` (flag of the key's previous
+    event, null for its first) and ``_prev_seq`` (position of the previous
+    event in the same bucket).  Each key's history is scanned per (key,
+    bucket); the flag before a bucket comes from the last event of the
+    nearest earlier bucket, read off a per-(key, bucket) summary.  So a key
+    holding a large share of all events is spread over many tasks.
+    """
+    ev = events.select(*keys, "seq", flag).withColumn("_b", buckets.of("seq", low=-1))
+    w = Window.partitionBy(*keys, "_b").orderBy("seq")
+    if buckets.count == 1:
+        carried = ev.withColumn("_carry", F.lit(None).cast("boolean"))
+    else:
+        ends = ev.groupBy(*keys, "_b").agg(F.max_by(F.col(flag), F.col("seq")).alias("_end"))
+        w_b = Window.partitionBy(*keys).orderBy("_b")
+        carry = ends.select(*keys, "_b", F.lag("_end").over(w_b).alias("_carry"))
+        carried = ev.join(carry, [*keys, "_b"], "left")
+    return (
+        carried.withColumn("_prev", F.coalesce(F.lag(flag).over(w), F.col("_carry")))
+        .withColumn("_prev_seq", F.lag("seq").over(w))
+        .drop("_carry")
+    )
+
+
 def change_intervals(
-    events: DataFrame, keys: list[str], flag: str, lo: str = "from_seq", hi: str = "to_seq"
+    events: DataFrame,
+    keys: list[str],
+    flag: str,
+    lo: str = "from_seq",
+    hi: str = "to_seq",
+    buckets: SeqBuckets | None = None,
 ) -> DataFrame:
     """Periods in which each key's flag was on.
 
     Every key starts off.  An event changes the key when its flag differs
     from the flag before it; exact repeats share a ``seq`` and flag and so
     never count as a change.  One row per change to on, with the ``seq`` of
-    the next change to off, or null when the key is still on.
+    the next change to off, or null when the key is still on.  Changes of a
+    key alternate, so the next change after a change to on is the change to
+    off; it is found in the same bucket, or else is the first change of the
+    key's nearest later bucket that has one.
     """
-    w = Window.partitionBy(*keys).orderBy("seq")
+    b = buckets if buckets is not None else rule_buckets(events)
     changes = (
-        events.select(*keys, "seq", flag)
-        .withColumn("_prev", F.lag(flag).over(w))
+        with_previous(events, keys, flag, b)
         .where(F.col(flag) != F.coalesce(F.col("_prev"), F.lit(False)))
-        .drop("_prev")
+        .select(*keys, "seq", flag, "_b")
     )
+    w = Window.partitionBy(*keys, "_b").orderBy("seq")
+    if b.count == 1:
+        nxt = changes.withColumn("_next", F.lit(None).cast("long"))
+    else:
+        firsts = changes.groupBy(*keys, "_b").agg(F.min("seq").alias("_first"))
+        w_b = Window.partitionBy(*keys).orderBy("_b")
+        later = firsts.select(*keys, "_b", F.lead("_first").over(w_b).alias("_next"))
+        nxt = changes.join(later, [*keys, "_b"], "left")
     return (
-        changes.withColumn(hi, F.lead("seq").over(w))
+        nxt.withColumn(hi, F.coalesce(F.lead("seq").over(w), F.col("_next")))
         .where(F.col(flag))
         .select(*keys, F.col("seq").alias(lo), F.col(hi))
     )
@@ -121,22 +187,20 @@ def rule_updates(block_events: DataFrame, word_events: DataFrame) -> DataFrame:
     return blocks.unionByName(words)
 
 
-def rule_churn(updates: DataFrame) -> DataFrame:
+def rule_churn(updates: DataFrame, buckets: SeqBuckets | None = None) -> DataFrame:
     """Per rule key: events, added, removed, real changes and last_seq.
 
-    Exact repeats (same ``seq``) count once.  They fall into the same window
-    partition as the original, so dropping them needs no extra shuffle.
+    Exact repeats (same ``seq``) count once; they share a (key, bucket)
+    partition with the original.  Keys are scanned per seq bucket as in
+    :func:`with_previous`, so a hot key is no single task.
     """
     keys = ["rule_list", "rule_key"]
-    w = Window.partitionBy(*keys).orderBy("seq")
-    on = F.col("change") == F.lit("added")
-    deduped = (
-        updates.select(*keys, "seq", "change")
-        .withColumn("_prev_seq", F.lag("seq").over(w))
+    ev = updates.select(*keys, "seq", (F.col("change") == F.lit("added")).alias("_on"))
+    b = buckets if buckets is not None else rule_buckets(ev)
+    flagged = (
+        with_previous(ev, keys, "_on", b)
         .where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq")))
-    )
-    flagged = deduped.withColumn("_on", on).withColumn(
-        "_changed", F.col("_on") != F.coalesce(F.lag("_on").over(w), F.lit(False))
+        .withColumn("_changed", F.col("_on") != F.coalesce(F.col("_prev"), F.lit(False)))
     )
     return flagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("events"),

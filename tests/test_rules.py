@@ -1,5 +1,7 @@
 """Rule state: latest event wins, intervals, churn and merges."""
 
+from pyspark.sql import functions as F
+
 from conftest import records
 from hushwire.operators.decode import decode_block_events, decode_word_events
 from hushwire.operators import rules
@@ -80,3 +82,48 @@ def test_mutual_and_top_blocked(spark):
     assert top == [(1, "b", 2), (2, "a", 1)]
     lists = {r["user"]: r["blocked_users"] for r in rules.export_block_lists(active).collect()}
     assert lists["c"] == ["b", "c"]
+
+
+def _python_intervals(events):
+    """Plain scan per key: (key, from, to) for each period the flag was on."""
+    out, state = [], {}
+    for key, seq, on in sorted(events, key=lambda e: e[1]):
+        cur = state.get(key)
+        if cur is None and on:
+            state[key] = seq
+        elif cur is not None and not on:
+            out.append((key, cur, seq))
+            del state[key]
+    return sorted(out + [(k, v, None) for k, v in state.items()])
+
+
+def test_intervals_and_churn_split_over_buckets_match_a_plain_scan(spark):
+    from hushwire.functions.buckets import buckets_for
+
+    # Invented events: one hot word with most of the history, exact repeats,
+    # repeated adds, and keys whose changes sit buckets apart.
+    events = [("hot", s, (s // 3) % 2 == 0) for s in range(1, 200)]
+    events += [("hot", 50, events[49][2]), ("rare", 5, True), ("rare", 5, True),
+               ("rare", 190, False), ("late", 150, True), ("late", 151, True),
+               ("gone", 7, False), ("flip", 20, True), ("flip", 120, False), ("flip", 121, True)]
+    df = spark.createDataFrame(events, "word string, seq bigint, active boolean")
+    expected = _python_intervals(events)
+    for count in (1, 3, 17, 64):
+        b = buckets_for((1, 199), count)
+        got = sorted(tuple(r) for r in rules.change_intervals(df, ["word"], "active", buckets=b).collect())
+        assert got == expected, count
+
+    updates = df.select(
+        F.lit("banned_words").alias("rule_list"), F.col("word").alias("rule_key"), "seq",
+        F.when(F.col("active"), "added").otherwise("removed").alias("change"))
+    base = sorted(tuple(r) for r in rules.rule_churn(updates, buckets_for((1, 199), 1)).collect())
+    for count in (5, 40):
+        got = sorted(tuple(r) for r in rules.rule_churn(updates, buckets_for((1, 199), count)).collect())
+        assert got == base, count
+    hot_events = sorted({(e[1], e[2]) for e in events if e[0] == "hot"})
+    flips, prev = 0, False
+    for _, on in hot_events:
+        flips += on != prev
+        prev = on
+    hot = [r for r in base if r[1] == "hot"][0]
+    assert hot[2] == 199 and hot[5] == flips
