@@ -313,7 +313,10 @@ def moderate_replay_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moderate_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir(spark, "moderate_snapshot")
-    delivered, rejects = moderation.moderate_snapshot(read_topics(spark, data_dir))
+    dumps = read_topics(spark, data_dir)
+    # No shuffle comes before masking here; spread a small message dump.
+    dumps[MESSAGES] = _spread(dumps[MESSAGES])
+    delivered, rejects = moderation.moderate_snapshot(dumps)
     rejects.write.mode("overwrite").parquet(os.path.join(base, "rejects"))
     return _write_read(delivered, os.path.join(base, "delivered"))
 

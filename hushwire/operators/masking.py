@@ -169,7 +169,8 @@ def mask_with(
         )
         result = F.coalesce(masked, original)
         result = result if when is None else F.when(when, result)
-        return df.withColumn(out, result).select(*cols, *([] if out in cols else [out]))
+        keep = [c for c in cols if c != out]
+        return _once(df, keep, {out: result}).select(*cols, *([] if out in cols else [out]))
     # Keep every intermediate text so that each regex runs once, then list
     # the words whose step changed the text.
     steps = F.aggregate(
@@ -179,7 +180,8 @@ def mask_with(
             acc, F.regexp_replace(F.element_at(acc, -1), e["pattern"], e["mask"])
         ),
     )
-    df = df.withColumn("_steps", steps)
+    keep = [c for c in cols if c not in (out, words_out)]
+    df = _once(df, [*keep, "_cands"], {"_steps": steps})
     changed = F.transform(
         F.filter(
             F.transform(
@@ -202,6 +204,20 @@ def mask_with(
     return df.select(*cols, *[c for c in (out, words_out) if c not in cols])
 
 
+def _once(df: DataFrame, keep: list[str], values: dict[str, Column]) -> DataFrame:
+    """Add ``values`` as columns that are computed exactly once per row.
+
+    They come out of a one-row generator.  The optimizer pushes a filter
+    through a projection by substituting the projected expressions into
+    it, which for masking would repeat the whole regex fold, inside
+    per-word lambdas even; a filter on generated columns stays above the
+    generator, so later filters on the verdict or the word list read the
+    computed values.
+    """
+    row = F.struct(*[v.alias(k) for k, v in values.items()])
+    return df.select(*keep, F.inline(F.array(row)))
+
+
 def censor(messages: DataFrame, active_words: DataFrame) -> DataFrame:
     """Mask every message with one fixed word list; no row is dropped."""
     d = build_dictionary(snapshot_intervals(active_words), None)
