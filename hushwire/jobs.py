@@ -394,3 +394,5 @@ def banned_word_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.banned_word_hits(_verdicts(spark, data_dir, words_out="words"))
 
 
+def daily_word_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.daily_word_hits(_verdicts(spark, data_dir, words_out="words"))

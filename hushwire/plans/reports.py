@@ -131,12 +131,29 @@ def banned_word_hits(verdicts_with_words: DataFrame, words_col: str = "words") -
     )
 
 
+
+def daily_word_hits(verdicts_with_words: DataFrame, words_col: str = "words") -> DataFrame:
+    """Per UTC create day and word, the distinct delivered messages its step changed.
+
+    Shows which banned words still matter and which have gone quiet.  The
+    distinct count is planned in two levels, so a busy word is reduced per
+    (day, word, seq) across many tasks before its final count.
+    """
+    return (
+        verdicts_with_words.where(F.col("verdict") == "censored")
+        .select(F.to_date("ts").alias("day"), "seq", F.explode(F.col(words_col)).alias("word"))
+        .groupBy("day", "word")
+        .agg(F.count_distinct("seq").alias("messages"))
+    )
+
+
 __all__ = [
     "approx_distinct_senders",
     "banned_word_hits",
     "blocked_messages_by_pair",
     "daily_rule_activity",
     "daily_verdict_counts",
+    "daily_word_hits",
     "duplicate_deliveries",
     "masked_words_per_message",
     "review_sample",

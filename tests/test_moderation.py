@@ -101,3 +101,16 @@ def test_partition_count_does_not_change_result(spark, data_root):
     base = sorted(tuple(r) for r in moderate_replay(dumps)[0].collect())
     spread = {t: df.repartition(5) for t, df in dumps.items()}
     assert sorted(tuple(r) for r in moderate_replay(spread)[0].collect()) == base
+
+
+def test_daily_word_hits_count_each_message_once_per_day(spark):
+    from hushwire.plans.reports import daily_word_hits
+
+    # Invented rows; ts follows seq in seconds, so seq 90000 falls on the next day.
+    chat = [(5, "b", "m1|a|b|spam and ham"), (5, "b", "m1|a|b|spam and ham"),
+            (7, "b", "m2|c|b|SPAM"), (9, "b", "m3|d|b|spam blocked"), (90000, "b", "m4|a|b|ham")]
+    blocks = [(8, "b", "b|d|BLOCK")]
+    words = [(1, "s", "spam|ADD"), (2, "h", "Ham|ADD")]
+    v = moderation_verdicts(_dumps(spark, chat, blocks, words), words_out="words")
+    got = sorted((str(r["day"]), r["word"], r["messages"]) for r in daily_word_hits(v).collect())
+    assert got == [("2026-10-01", "ham", 1), ("2026-10-01", "spam", 2), ("2026-10-02", "ham", 1)]
