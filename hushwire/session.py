@@ -21,6 +21,20 @@ DEFAULT_CONF = {
 }
 
 
+# Shuffle sizing for cluster runs over tens of terabytes, applied only where
+# the cluster has not set them.  The as-of block rule shuffles the message
+# text once; at 100 TB of records that is tens of TB, so the first shuffle
+# starts with many partitions and adaptive execution merges them towards
+# the advisory size (and splits skewed ones).  Scans read splits of the
+# same size.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "32768",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "32768",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+}
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "hushwire",
@@ -28,14 +42,28 @@ def build_session(
 ) -> SparkSession:
     """Create or reuse a session with the settings above.
 
-    On a cluster leave ``master`` unset so that the launcher decides.
+    On a cluster leave ``master`` unset so that the launcher decides; the
+    shuffle sizing in ``CLUSTER_CONF`` then fills in what the cluster left
+    unset.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if not spark.sparkContext.master.startswith("local"):
+        apply_cluster_sizing(spark, conf or {})
+    return spark
+
+
+def apply_cluster_sizing(spark: SparkSession, given: dict[str, str] | None = None) -> None:
+    """Set the ``CLUSTER_CONF`` values that neither the cluster nor the caller set."""
+    given = given or {}
+    launched = dict(spark.sparkContext.getConf().getAll())
+    for k, v in CLUSTER_CONF.items():
+        if k not in given and k not in launched:
+            spark.conf.set(k, v)
 
 
 def apply_job_settings(spark: SparkSession) -> None:
