@@ -87,3 +87,28 @@ def test_symbol_words_need_word_neighbours(spark):
     # A boundary needs a word character on one side; emoji are not word
     # characters, so the word cannot match between spaces.
     assert out == "x 😀😀 y"
+
+
+def test_filters_on_masking_results_do_not_repeat_the_fold(spark):
+    import contextlib
+    import io
+
+    from conftest import records
+    from hushwire.plans.moderation import moderation_verdicts
+    from hushwire.plans.reports import banned_word_hits
+    from hushwire.sources.records import BANNED_WORDS, BLOCKED_USERS, MESSAGES
+
+    # Invented rows; only the plan shape matters here.
+    dumps = {
+        MESSAGES: records(spark, [(3, "b", "m|a|b|spam eggs")]),
+        BLOCKED_USERS: records(spark, [(1, "b", "b|c|BLOCK")]),
+        BANNED_WORDS: records(spark, [(2, "s", "spam|ADD"), (2, "e", "eggs|ADD")]),
+    }
+    hits = banned_word_hits(moderation_verdicts(dumps, words_out="words"))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        hits.explain("formatted")
+    plan = buf.getvalue()
+    conditions = [line for line in plan.splitlines() if line.startswith("Condition")]
+    assert conditions and not any("regexp_replace" in c for c in conditions)
+    assert sorted(tuple(r) for r in hits.collect()) == [("eggs", 1), ("spam", 1)]
