@@ -68,6 +68,21 @@ def write_records(df: DataFrame, path: str, mode: str = "append") -> None:
     df.select("seq", "key", "value").write.mode(mode).parquet(path)
 
 
+def write_kafka_records(df: DataFrame, servers: str, topic: str) -> None:
+    """Publish wire records to a Kafka topic, keeping their keys (needs the Kafka connector).
+
+    Delivery is at least once: a retried task may publish its records again.
+    Inside a streaming ``foreachBatch`` this sends each batch's output on.
+    """
+    (
+        df.select(F.col("key"), F.col("value"))
+        .write.format("kafka")
+        .option("kafka.bootstrap.servers", servers)
+        .option("topic", topic)
+        .save()
+    )
+
+
 ARCHIVE_SCHEMA = (
     "seq bigint, ts timestamp, key string, value string, topic string, day date"
 )
@@ -78,11 +93,13 @@ def archive_records(records: DataFrame, path: str) -> None:
 
     Re-running replaces the partitions the input touches, so the folder
     never holds a record twice.  Rows are clustered by their partition
-    before the write so that each task writes few files.
+    before the write so that each task writes few files; the ``rebalance``
+    hint lets adaptive execution split a day that holds a large share of
+    all records over several tasks instead of one.
     """
     out = records.withColumn("day", F.to_date(F.col("ts")))
     (
-        out.repartition("topic", "day")
+        out.hint("rebalance", "topic", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("topic", "day")
