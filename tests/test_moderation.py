@@ -114,3 +114,24 @@ def test_daily_word_hits_count_each_message_once_per_day(spark):
     v = moderation_verdicts(_dumps(spark, chat, blocks, words), words_out="words")
     got = sorted((str(r["day"]), r["word"], r["messages"]) for r in daily_word_hits(v).collect())
     assert got == [("2026-10-01", "ham", 1), ("2026-10-01", "spam", 2), ("2026-10-02", "ham", 1)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_word_hits_match_sequential_model(spark, data_root, folder):
+    from hushwire.plans.reports import daily_word_hits
+
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    exp = brute.replay(_table_rows(path, "chat_records"), _table_rows(path, "block_records"),
+                       _table_rows(path, "word_records"))
+    days = dict(duckdb.sql(
+        f"select seq, cast(timezone('UTC', ts) as date)::varchar from '{path}/chat_records.parquet'").fetchall())
+    want = collections.defaultdict(set)
+    for d in exp:
+        if d["verdict"] == "censored":
+            for w in d["words"]:
+                want[(days[d["seq"]], w)].add(d["seq"])
+    v = moderation_verdicts(read_topics(spark, path), words_out="words")
+    got = {(str(r["day"]), r["word"]): r["messages"] for r in daily_word_hits(v).collect()}
+    assert got == {k: len(s) for k, s in want.items()}
