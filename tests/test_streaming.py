@@ -64,3 +64,24 @@ def test_stream_changelog_keeps_removals(spark, scratch):
     got = {(r["user"], r["blocked_user"]): (r["blocked"], r["last_seq"])
            for r in sq.read_rule_changelog(spark, out, BLOCKED_USERS).collect()}
     assert got == {("bob", "alice"): (False, 35), ("ann", "bob"): (False, 45)}
+
+
+def test_retried_batches_do_not_count_twice(spark, scratch):
+    from hushwire.plans.reports import verdict_counts_by_receiver
+
+    out = os.path.join(scratch, "out")
+    handler = sq.ModerationBatch(out, (sq.COUNTS,))
+    rows = {MESSAGES: CHAT, BLOCKED_USERS: BLOCKS, BANNED_WORDS: WORDS}
+
+    def batch(lo, hi):
+        parts = [records(spark, [r for r in rs if lo <= r[0] < hi]).selectExpr(f"'{t}' as topic", "*")
+                 for t, rs in rows.items()]
+        return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+    # Each batch is handled twice, as after a failure between write and commit.
+    for batch_id, (lo, hi) in enumerate([(0, 25), (25, 47), (47, 100)]):
+        for _ in range(2):
+            handler(batch(lo, hi), batch_id)
+    got = sorted(tuple(r) for r in sq.read_counts(spark, out).collect())
+    expected = verdict_counts_by_receiver(moderation_verdicts(_dumps(spark)))
+    assert got == sorted(tuple(r) for r in expected.select(*sq.read_counts(spark, out).columns).collect())
