@@ -12,8 +12,8 @@ threshold, and groups are the connected components of those links.
    shares none of the 30 bands once in 150,000 times; above that, more rarely.
 4. Within a band, members are first compared with one leader.  What that has
    joined needs no more comparisons, so a large group of near copies takes one
-   comparison each.  Classes that are still apart are then all compared, with
-   more leaders a round where the band is large.
+   comparison each.  Only classes that it has left out are then compared with
+   the others of their bands.
 5. A pair is first estimated from its registers, corrected for registers that
    agree by chance, and what may reach the threshold is confirmed on the full
    sets.
@@ -41,10 +41,8 @@ MANTISSA_BITS = 10
 # Two different minima agree in leading zeros about 4 times in 10, and then in
 # the mantissa once in 2**MANTISSA_BITS.
 CHANCE = 0.4 / 2**MANTISSA_BITS
-# How far an estimate may fall short: over five standard deviations.
-ESTIMATE_MARGIN = 0.18
-# Bands with at most this many classes compare them all at once.
-SMALL_BAND = 64
+# How far an estimate may fall short: four standard deviations.
+ESTIMATE_MARGIN = 0.13
 
 SKETCH = T.StructType(
     [
@@ -176,42 +174,36 @@ class Comparison:
 def _confirmed_links(members: DataFrame, compare: Comparison, same_id: DataFrame) -> DataFrame:
     """All links needed to connect the classes that share a band.
 
-    ``members`` holds (band, class_id).  Classes that are connected already
-    are not compared again.
+    ``members`` holds (band, class_id).  The leader of a band is the member
+    that shares its bands with the most others, which is the likely original
+    of a group of edited copies.
     """
-    leader = members.groupBy("band").agg(F.min("class_id").alias("u"))
-    first = members.join(leader, "band").where("u < class_id").select("u", F.col("class_id").alias("v"))
-    links = stored(compare.links(first).union(same_id), "near-links")
-    done = leader.select("band", F.col("u").alias("class_id"))
-    while True:
-        joined = components(links)
-        label = F.coalesce("component", "class_id")
-        named = members.join(joined.withColumnRenamed("node", "class_id"), "class_id", "left")
-        named = named.select("band", "class_id", label.alias("label"))
-        apart = named.groupBy("band").agg(
-            F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n")
-        )
-        open_rows = named.join(apart.where("low < high").select("band", "n"), "band")
-        waiting = open_rows.join(done, ["band", "class_id"], "left_anti")
-        waiting = stored(waiting, "near-waiting")
-        if waiting.isEmpty():
-            return links
-        # In a small band every waiting class leads; in a large one, up to one in each slot.
-        slot = F.when(F.col("n") <= SMALL_BAND, F.col("class_id")).otherwise(
-            F.pmod(F.xxhash64("class_id"), F.lit(SMALL_BAND))
-        )
-        leaders = stored(
-            waiting.groupBy("band", slot.alias("slot")).agg(
-                F.min(F.struct("class_id", "label")).alias("leader")
-            ).select("band", "leader.*"),
-            "near-leaders",
-        )
-        lead = leaders.select("band", F.col("class_id").alias("u"), F.col("label").alias("lead_label"))
-        pairs = open_rows.join(lead, "band").where("label != lead_label").select(
-            F.least("u", "class_id").alias("u"), F.greatest("u", "class_id").alias("v")
-        )
-        links = stored(links.union(compare.links(pairs)), "near-links")
-        done = done.union(leaders.select("band", "class_id"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("n"))
+    central = members.join(sizes, "band").groupBy("class_id").agg(F.sum("n").alias("score"))
+    leaders = stored(
+        members.join(central, "class_id")
+        .groupBy("band")
+        .agg(F.max_by("class_id", F.struct("score", "class_id")).alias("leader")),
+        "near-leaders",
+    )
+    ordered = (F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+    star = members.join(leaders, "band").toDF("band", "u", "v").where("u != v").select(*ordered)
+    links = stored(compare.links(star).union(same_id), "near-links")
+
+    joined = components(links).withColumnRenamed("node", "class_id")
+    label = F.coalesce("component", "class_id").alias("label")
+    named = members.join(joined, "class_id", "left").select("band", "class_id", label)
+    led = leaders.join(named.withColumnRenamed("class_id", "leader"), ["band", "leader"])
+    named = stored(named.join(led.select("band", F.col("label").alias("led")), "band"), "near-named")
+    left_out = named.where("label != led").select("band", F.col("class_id").alias("u"), F.col("label").alias("own"))
+    pairs = (
+        named.join(left_out, "band")
+        .where("label != own and class_id != u and (label = led or class_id < u)")
+        .select("u", F.col("class_id").alias("v"))
+        .select(*ordered)
+    )
+    tried = star.distinct()
+    return links.union(compare.links(pairs.distinct().join(tried, ["u", "v"], "left_anti")))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -63,8 +63,7 @@ def test_components_equal_brute_force(make_docs):
     assert rows(near_dup.near_duplicates(make_docs(docs), 3, 85)) == brute_force(docs, 3, 85)
 
 
-def test_large_bands_are_compared_by_leaders(make_docs, monkeypatch):
-    monkeypatch.setattr(near_dup, "SMALL_BAND", 3)
+def test_default_shingles_equal_brute_force(make_docs):
     docs = made_up_docs()
     assert rows(near_dup.near_duplicates(make_docs(docs))) == brute_force(docs, 5, 80)
 
