@@ -258,3 +258,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
             F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"),
         )
     )
+
+
+def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without all but one document of each group.
+
+    Of rows that share a ``doc_id``, one stays; rows without one all stay.
+    """
+    found = near_duplicates(docs, shingle_words, percent)
+    ids = stored(found.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("kept").alias("kept")), "near-kept")
+    gone, shared_ids = ids.where("not kept"), ids.where("kept and n > 1 and doc_id is not null")
+    alone = docs.join(gone.union(shared_ids).select("doc_id"), "doc_id", "left_anti")
+    one_row = docs.join(shared_ids.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return alone.unionByName(one_row).select(*docs.columns)

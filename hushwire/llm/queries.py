@@ -8,10 +8,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hushwire.llm import bpe, near_dup, quality, secret_scan, token_counts, url_rules
+from hushwire.llm import (
+    bpe,
+    fingerprints,
+    html_pages,
+    mixing,
+    near_dup,
+    quality,
+    repeats,
+    secret_scan,
+    token_counts,
+    url_rules,
+)
+from hushwire.llm.labelled_pages import PAGES
 
 # Hosts and paths to block, and the parts of them to allow again.
 URL_RULES = [
@@ -21,6 +33,16 @@ URL_RULES = [
     ("org", "/fr/", "allow"),
 ]
 
+# Target weights of the training mix.  The first source is a bulk crawl; the
+# others are curated.  Nodes that are not named weigh 1.
+MIX_WEIGHTS = {("crawl",): 1, ("curated",): 2, ("crawl", "en"): 2, ("curated", "en"): 3}
+MIX_SHARE = 0.8
+
+
+def domain() -> Column:
+    """The domain that a document's source belongs to."""
+    return F.when(F.col("source") == "src0", "crawl").otherwise("curated")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -61,3 +83,26 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 85 % of their three-word shingles."""
     return near_dup.near_duplicates(read_table(spark, data_dir, "documents"), 3, 85)
+
+
+def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 50-word passages of earlier ones."""
+    return repeats.removal_digests(read_table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document, and how they stand up to an edit."""
+    return fingerprints.compare_with_edits(read_table(spark, data_dir, "documents"))
+
+
+def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents to train on, and how often, to meet the target weights."""
+    docs = read_table(spark, data_dir, "documents")
+    return mixing.mix(docs, domain(), MIX_WEIGHTS, MIX_SHARE)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every crawled page, without what surrounds it."""
+    pages = read_table(spark, data_dir, "pages")
+    found = pages.select("page_id", "url", html_pages.main_text(F.col("html"), PAGES).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))

@@ -36,6 +36,9 @@ OPAQUE = re.compile(
 )
 ASSIGNED_CHARS = 12
 
+# What stands in place of a masked secret.
+MASK = "[secret]"
+
 # A string in this many repositories of this many owners is an example.
 EXAMPLE_REPOSITORIES = 10
 EXAMPLE_OWNERS = 5
@@ -73,10 +76,11 @@ def with_ownership(docs: DataFrame, repository: Column, owner: Column) -> DataFr
     found = stored(
         docs.select(
             "doc_id",
+            F.hash("text").alias("text_mark"),
             F.coalesce(repository.cast("string"), F.lit("")).alias("repository"),
             F.coalesce(owner.cast("string"), F.lit("")).alias("owner"),
             F.explode(spans_of("text")).alias("span"),
-        ).select("doc_id", "repository", "owner", "span.*", F.sha2("span.value", 256).alias("hash")),
+        ).select("doc_id", "text_mark", "repository", "owner", "span.*", F.sha2("span.value", 256).alias("hash")),
         "secret-candidates",
     )
     spread = found.groupBy("hash").agg(
@@ -123,3 +127,39 @@ def scan(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
             F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
         )
     )
+
+
+@F.arrow_udf(T.StringType())
+def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Texts with each (start, end) span replaced; overlapping ones are one."""
+    out = []
+    for text, found in zip(texts, spans):
+        text, parts, at = text.as_py(), [], 0
+        for span in sorted(found.as_py() or [], key=lambda s: (s["start"], -s["end"])):
+            if span["start"] >= at:
+                parts += [text[at : span["start"]], MASK]
+            at = max(at, span["end"])
+        out.append("".join([*parts, text[at:]]) if parts else text)
+    return pa.array(out, pa.string())
+
+
+def mask_live(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
+    """``docs`` with every live-looking secret replaced by ``MASK``.
+
+    Texts without one stay as they are, and so do all other columns but
+    ``n_chars``, which follows the text.
+    """
+    live = (
+        with_ownership(docs, repository, owner)
+        .where("live")
+        .groupBy("doc_id", "text_mark")
+        .agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
+        .toDF("_doc", "_mark", "_spans")
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.hash("text") == F.col("_mark"))
+    found = docs.join(live, same, "left")
+    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked("text", "_spans"))
+    if "n_chars" in docs.columns:
+        length = F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(F.length(text))
+        found = found.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
+    return found.withColumn("text", text).select(*docs.columns)

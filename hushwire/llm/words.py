@@ -60,7 +60,7 @@ class Words:
         total = np.zeros(len(self.hashes), np.uint64)
         for k in range(size):
             weight = mix(np.array([k + 1], np.uint64))[0] | np.uint64(1)
-            total[: len(total) - k or None] += self.hashes[k:] * weight
+            total[: max(len(total) - k, 0)] += self.hashes[k:] * weight
         row_end = np.repeat(self.first[1:], np.diff(self.first))
         return mix(total), np.arange(len(total)) + size <= row_end
 
