@@ -24,18 +24,21 @@ MOST_RANGES = 4096
 
 def with_fingerprint(frame: DataFrame, text: str, name: str) -> DataFrame:
     """Add column ``name``: array of (hash, minus position) picked from ``text``."""
-    words, grams = f"_{name}_words", f"_{name}_grams"
+    words, grams, every = f"_{name}_words", f"_{name}_grams", f"_{name}_every"
     spans = lambda count, size: F.sequence(F.lit(1), F.greatest(count - size + 1, F.lit(1)))
     hashes = F.transform(
         spans(F.size(words), GRAM),
         lambda i: F.struct(F.xxhash64(F.slice(words, i, GRAM)).alias("h"), (-i).alias("i")),
     )
     picked = F.transform(spans(F.size(grams), WINDOW), lambda i: F.array_min(F.slice(grams, i, WINDOW)))
+    # Neighbouring windows mostly pick the same hash, and never an earlier one again.
+    new = F.filter(every, lambda p, i: (i == 0) | (p["i"] != F.get(every, i - 1)["i"]))
     return (
         frame.withColumn(words, F.array_remove(F.split(text, SPACE), ""))
         .withColumn(grams, F.when(F.size(words) > 0, hashes))
-        .withColumn(name, F.coalesce(F.array_distinct(picked), F.array().cast("array<struct<h:bigint,i:int>>")))
-        .drop(words, grams)
+        .withColumn(every, picked)
+        .withColumn(name, F.coalesce(new, F.array().cast("array<struct<h:bigint,i:int>>")))
+        .drop(words, grams, every)
     )
 
 
