@@ -10,7 +10,8 @@ equal minimisers, so each bucket can compare its windows exactly.  Five-word
 sequences that are very frequent come last in the order: a window that holds
 anything else goes elsewhere, so a passage that a third of all documents share
 doesn't draw their different surroundings into one bucket.  Within a task,
-equal strings are merged before they are shuffled.
+equal strings are merged, and the strings of one part of the buckets are
+compressed together, before they are shuffled.
 
 Null texts and texts shorter than a window keep all they have.  Rows without a
 ``doc_id`` neither lose words nor cause others to.  Rows that share one don't
@@ -25,11 +26,12 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hushwire.llm import words
+from hushwire.llm.storage import stored
 
 SEED_WORDS = 5
 # A minimiser of more than one in so many strings is frequent; there can't be
@@ -38,7 +40,8 @@ FREQUENT_SHARE = 2000
 # Packed text gathered in a task before it is passed on.
 PACKED_BYTES = 16 << 20
 
-HOLDERS = "docs array<bigint>, texts array<int>, starts array<int>"
+STRINGS = "bucket bigint, packed binary, docs array<bigint>, texts array<int>, starts array<int>"
+COMPRESSED = pa.ipc.IpcWriteOptions(compression="zstd")
 KEPT = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("text", T.StringType())])
 
 
@@ -96,19 +99,35 @@ def packed(block: words.Words) -> tuple[bytes, np.ndarray]:
     return out.tobytes(), at
 
 
-def pack_windows(batches: Iterator[pa.RecordBatch], size: int, frequent: np.ndarray):
+def compressed(held: dict, parts: int) -> pa.RecordBatch:
+    """The strings gathered so far, as one compressed table for each part."""
+    by_part = defaultdict(list)
+    for (bucket, text), places in held.items():
+        by_part[bucket % parts].append((bucket, text, *places))
+    kinds = (pa.int64(), pa.binary(), *map(pa.list_, (pa.int64(), pa.int32(), pa.int32())))
+    tables = []
+    for rows in by_part.values():
+        columns = [pa.array(c, k) for c, k in zip(zip(*rows), kinds)]
+        batch = pa.RecordBatch.from_arrays(columns, ["bucket", "packed", "docs", "texts", "starts"])
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, batch.schema, options=COMPRESSED) as stream:
+            stream.write_batch(batch)
+        tables.append(sink.getvalue().to_pybytes())
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(by_part), pa.int32()), pa.array(tables, pa.binary())], ["part", "strings"]
+    )
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for table in batch.column(1):
+            yield from pa.ipc.open_stream(table.as_buffer())
+
+
+def pack_windows(batches: Iterator[pa.RecordBatch], size: int, frequent: np.ndarray, parts: int):
     """Packed strings with their minimiser and the places that hold them."""
     held: dict = defaultdict(lambda: ([], [], []))
     gathered = 0
-
-    def merged() -> pa.RecordBatch:
-        keys, places = list(held), list(held.values())
-        lists = [pa.array([p[k] for p in places], pa.list_(kind)) for k, kind in enumerate((pa.int64(), pa.int32(), pa.int32()))]
-        return pa.RecordBatch.from_arrays(
-            [pa.array([k[0] for k in keys], pa.int64()), pa.array([k[1] for k in keys], pa.binary()), *lists],
-            ["bucket", "packed", "docs", "texts", "starts"],
-        )
-
     for batch in batches:
         ids, marks, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)
         for at, block in words.blocks(texts):
@@ -122,11 +141,11 @@ def pack_windows(batches: Iterator[pa.RecordBatch], size: int, frequent: np.ndar
                 starts.append(begin - first[row])
                 gathered += len(text)
             if gathered > PACKED_BYTES:
-                yield merged()
+                yield compressed(held, parts)
                 held.clear()
                 gathered = 0
     if held:
-        yield merged()
+        yield compressed(held, parts)
 
 
 def repeated_ranges(strings: list[dict], size: int):
@@ -189,16 +208,19 @@ def remove_repeats(docs: DataFrame, size: int = 50) -> DataFrame:
     """Per document: ``n_words`` it had, and the ``text`` that is left."""
     rows = docs.select("doc_id", F.hash("text").alias("text_mark"), "text")
     named = rows.where("doc_id is not null")
+    total = Observation("minimisers")
     seeds = named.select(F.explode(minimisers(F.col("text"), size)).alias("seed")).groupBy("seed").count()
-    # Every seed counts towards the total, so at most FREQUENT_SHARE can reach the share.
-    share = seeds.agg(F.sum("count") / FREQUENT_SHARE).first()[0] or 0
-    common = seeds.where((F.col("count") > share) & (F.col("count") > 100)).select("seed").collect()
+    seeds = stored(seeds.observe(total, F.sum("count").alias("n")).where("count > 100"), "minimisers")
+    # All counts make up the total, so at most FREQUENT_SHARE can reach the share.
+    common = seeds.where(F.col("count") > (total.get["n"] or 0) / FREQUENT_SHARE).select("seed").collect()
     frequent = np.array([r.seed for r in common], np.uint64)
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     strings = named.mapInArrow(
-        lambda batches: pack_windows(batches, size, frequent), f"bucket bigint, packed binary, {HOLDERS}"
+        lambda batches: pack_windows(batches, size, frequent, parts), "part int, strings binary"
     )
     ranges = (
-        strings.repartition("bucket")
+        strings.repartition(parts, "part")
+        .mapInArrow(unpacked, STRINGS)
         .sortWithinPartitions("bucket")
         .mapInArrow(lambda batches: compare_buckets(batches, size), "doc_id bigint, text_mark int, start int, stop int")
         .groupBy("doc_id", "text_mark")
