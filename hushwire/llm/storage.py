@@ -10,6 +10,6 @@ from hushwire.session import job_dir
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """Write ``frame`` once and read it back, so that no later step, retry or
     lost executor computes it again.  Each call writes a folder of its own."""
-    path = job_dir(frame.sparkSession, name, fresh=True)
+    path = job_dir(frame.sparkSession, name)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
