@@ -1,35 +1 @@
 """Column expressions shared by the operators."""
-
-from hushwire.functions.buckets import SeqBuckets, buckets_for, seq_range
-from hushwire.functions.text import (
-    BLANK_RE,
-    SEP,
-    SEP_RE,
-    ascii_fold,
-    encode_fields,
-    field_count,
-    is_blank,
-    is_present,
-    split_fields,
-    utf16_length,
-    word_mask,
-    word_pattern,
-)
-
-__all__ = [
-    "BLANK_RE",
-    "SEP",
-    "SEP_RE",
-    "SeqBuckets",
-    "ascii_fold",
-    "buckets_for",
-    "encode_fields",
-    "field_count",
-    "is_blank",
-    "is_present",
-    "seq_range",
-    "split_fields",
-    "utf16_length",
-    "word_mask",
-    "word_pattern",
-]

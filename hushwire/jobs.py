@@ -322,7 +322,7 @@ def moderate_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def moderate_incremental_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out = job_dir(spark, "moderate_incremental", fresh=True)
+    out = job_dir(spark, "moderate_incremental")
     return runs.moderate_incremental(spark, read_topics(spark, data_dir), out)
 
 

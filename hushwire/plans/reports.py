@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hushwire.functions.dates import utc_date
 from hushwire.operators.rules import union_all
 
 SAMPLE_SCALE = 1_000_000
@@ -36,14 +37,14 @@ def verdict_counts_by_sender(verdicts: DataFrame) -> DataFrame:
 
 def daily_verdict_counts(verdicts: DataFrame) -> DataFrame:
     """Counts per UTC create date of the message record."""
-    return _verdict_counts(verdicts.withColumn("day", F.to_date("ts")), "day")
+    return _verdict_counts(verdicts.withColumn("day", utc_date("ts")), "day")
 
 
 def daily_rule_activity(updates: DataFrame) -> DataFrame:
     """Added and removed rule updates per UTC day and rule list."""
     c = F.col("change")
     return (
-        updates.withColumn("day", F.to_date("ts"))
+        updates.withColumn("day", utc_date("ts"))
         .groupBy("day", "rule_list")
         .agg(F.count_if(c == "added").alias("added"), F.count_if(c == "removed").alias("removed"))
     )
@@ -141,7 +142,7 @@ def daily_word_hits(verdicts_with_words: DataFrame, words_col: str = "words") ->
     """
     return (
         verdicts_with_words.where(F.col("verdict") == "censored")
-        .select(F.to_date("ts").alias("day"), "seq", F.explode(F.col(words_col)).alias("word"))
+        .select(utc_date("ts").alias("day"), "seq", F.explode(F.col(words_col)).alias("word"))
         .groupBy("day", "word")
         .agg(F.count_distinct("seq").alias("messages"))
     )

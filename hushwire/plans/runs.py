@@ -205,21 +205,9 @@ def moderate_window(
     """Re-moderate messages with ``start <= ts < end``; overwrite that day's output."""
     in_window = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))
     verdicts = moderation_verdicts(dumps, message_filter=in_window)
-    day = start.date()
-    (
-        delivered_records(verdicts)
-        .withColumn("day", F.lit(day))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(out_dir)
-    )
-    return (
-        spark.read.schema("seq bigint, key string, value string, day date")
-        .parquet(out_dir)
-        .where(F.col("day") == F.lit(day))
-        .select("seq", "key", "value")
-    )
+    path = os.path.join(out_dir, f"day={start.date()}")
+    delivered_records(verdicts).write.mode("overwrite").parquet(path)
+    return spark.read.schema("seq bigint, key string, value string").parquet(path)
 
 
 def merge_rule_table(
@@ -230,7 +218,7 @@ def merge_rule_table(
     cut: int,
     table_dir: str,
     schema: str,
-    merges: int = 2,
+    merges: int = 1,
 ) -> DataFrame:
     """Store the active rules of events before ``cut``, then merge the rest.
 

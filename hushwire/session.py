@@ -66,17 +66,6 @@ def apply_cluster_sizing(spark: SparkSession, given: dict[str, str] | None = Non
             spark.conf.set(k, v)
 
 
-def apply_job_settings(spark: SparkSession) -> None:
-    """Set the runtime SQL settings the jobs rely on, on an existing session."""
-    for k in (
-        "spark.sql.session.timeZone",
-        "spark.sql.adaptive.enabled",
-        "spark.sql.adaptive.skewJoin.enabled",
-        "spark.sql.sources.partitionOverwriteMode",
-    ):
-        spark.conf.set(k, DEFAULT_CONF[k])
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
@@ -98,13 +87,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def job_dir(spark: SparkSession, name: str, fresh: bool = False) -> str:
-    """Folder for one job's output tables below the checkpoint folder.
+def job_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's tables, below the checkpoint folder.
 
-    With ``fresh`` each call gets a folder of its own, for jobs whose runs
-    must not see each other's files.
+    Runs of the same job never share a folder, so a later or simultaneous run
+    can't change a result that is still being read.
     """
-    base = os.path.join(checkpoint_dir(spark).rstrip("/"), "hushwire", name)
-    if fresh:
-        base = os.path.join(base, uuid.uuid4().hex)
-    return base
+    return os.path.join(checkpoint_dir(spark).rstrip("/"), "hushwire", name, uuid.uuid4().hex)

@@ -1,39 +1 @@
 """Sources and sinks: topic dumps, outbox tables and record archives."""
-
-from hushwire.sources.outbox import read_outbox
-from hushwire.sources.records import (
-    BANNED_WORDS,
-    BLOCKED_USERS,
-    MESSAGES,
-    RECORD_SCHEMA,
-    TOPIC_FIELDS,
-    TOPIC_TABLES,
-    archive_records,
-    read_archive,
-    read_dump,
-    read_records,
-    read_topic,
-    read_topics,
-    table_path,
-    union_topics,
-    write_records,
-)
-
-__all__ = [
-    "BANNED_WORDS",
-    "BLOCKED_USERS",
-    "MESSAGES",
-    "RECORD_SCHEMA",
-    "TOPIC_FIELDS",
-    "TOPIC_TABLES",
-    "archive_records",
-    "read_archive",
-    "read_dump",
-    "read_outbox",
-    "read_records",
-    "read_topic",
-    "read_topics",
-    "table_path",
-    "union_topics",
-    "write_records",
-]

@@ -13,6 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hushwire.functions.dates import utc_date
+
 RECORD_SCHEMA = "seq bigint, ts timestamp, key string, value string"
 
 # Topic names and the dump table that carries each of them.
@@ -91,17 +93,17 @@ ARCHIVE_SCHEMA = (
 def archive_records(records: DataFrame, path: str) -> None:
     """Land tagged records in a folder partitioned by topic and UTC day.
 
-    Re-running replaces the partitions the input touches, so the folder
-    never holds a record twice.  Rows are clustered by their partition
+    The folder's earlier content is replaced as a whole, so it holds exactly
+    the given records.  Rows are clustered by their partition
     before the write so that each task writes few files; the ``rebalance``
     hint lets adaptive execution split a day that holds a large share of
     all records over several tasks instead of one.
     """
-    out = records.withColumn("day", F.to_date(F.col("ts")))
+    out = records.withColumn("day", utc_date("ts"))
     (
         out.hint("rebalance", "topic", "day")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("topic", "day")
         .parquet(path)
     )
