@@ -127,5 +127,7 @@ def keep_good(docs: DataFrame, rules=QUALITY_RULES) -> DataFrame:
     names = [f"c{i}" for i in range(len(docs.columns))]
     text = names[docs.columns.index("text")]
     judged = measure(docs.toDF(*names), text)
-    kept = judged.where(passes(BASE_RULES) & passes(rules))
-    return kept.select(*names).toDF(*docs.columns)
+    # A filter can't be pushed below a generator.  Pushed into the projection,
+    # it would compute every measure anew wherever a rule names it.
+    verdict = F.explode(F.array(passes(BASE_RULES) & passes(rules))).alias("_q_kept")
+    return judged.select(*names, verdict).where("_q_kept").select(*names).toDF(*docs.columns)
