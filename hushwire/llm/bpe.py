@@ -14,6 +14,7 @@ Null and empty texts give no tokens; a null token list decodes to null.
 from __future__ import annotations
 
 import json
+from array import array
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -37,8 +38,9 @@ PRE_TOKEN = regex.compile(
 SETTLED = r"\x00-՗‐- ぁ-ゖァ-ヺ一-鿯가-힣"
 UNSETTLED = regex.compile(f"[^{SETTLED}]")
 
-# Entries kept in a worker's memo of encoded pre-tokens before it starts anew.
-MEMO_ENTRIES = 500_000
+# Entries kept in a worker's memo of encoded pre-tokens before it starts anew;
+# about 200 bytes each.
+MEMO_ENTRIES = 1_500_000
 # Rows decoded together; bounds the index arrays of the gather.
 DECODE_ROWS = 256
 
@@ -107,7 +109,7 @@ class BytePairCoder:
 
         self.right_edge = Memo(lambda token: edge(token, 1))
         self.left_edge = Memo(lambda token: edge(token, 0))
-        self.compatible = Memo(self._compatible, 4 * MEMO_ENTRIES)
+        self.compatible = Memo(self._compatible, MEMO_ENTRIES)
 
     def _compatible(self, pair) -> bool:
         """Whether the merges can leave these two tokens side by side.
@@ -156,7 +158,7 @@ class BytePairCoder:
             else:
                 dead.add(at)
                 at -= tokens.pop()[1]
-        return np.array([t for t, _ in tokens], np.int32).tobytes()
+        return array("i", [t for t, _ in tokens]).tobytes()
 
     def _split(self, text: str) -> list[str]:
         if UNSETTLED.search(text):
