@@ -12,8 +12,9 @@ threshold, and groups are the connected components of those links.
    shares none of the 30 bands once in 150,000 times; above that, more rarely.
 4. Within a band, members are first compared with one leader.  What that has
    joined needs no more comparisons, so a large group of near copies takes one
-   comparison each.  Only classes that it has left out are then compared with
-   the others of their bands.
+   comparison each.  Classes that it has left out are then compared with the
+   others of their bands.  In a large band, they meet only those that share
+   enough of the shingles in which both differ from the leader.
 5. A pair is first estimated from its registers, corrected for registers that
    agree by chance, and what may reach the threshold is confirmed on the full
    sets.
@@ -43,6 +44,8 @@ MANTISSA_BITS = 10
 CHANCE = 0.4 / 2**MANTISSA_BITS
 # How far an estimate may fall short: four standard deviations.
 ESTIMATE_MARGIN = 0.13
+# In bands with more members, left-out classes are matched by differences.
+SMALL_BAND = 50
 
 SKETCH = T.StructType(
     [
@@ -142,6 +145,32 @@ def shared(left: pa.Array, right: pa.Array) -> pa.Array:
     )
 
 
+def differences(leader: Column, member: Column, percent: int) -> Column:
+    """Shingles that only one of two full sets has, and how many to look up.
+
+    Let A be less similar to the leader than the threshold, and B any other
+    set.  Write out(B) for what B lacks and new(B) for what it adds.  Counting
+    shared shingles shows that A and B can reach the threshold t only if they
+    share more than (out(B) + t new(B)) / (1 + t) of these differences.  So at
+    least one of the first ``lead`` differences of B is one of A's, in any
+    order.  Additions come first because few sets share them.
+    """
+
+    @F.arrow_udf("keys array<long>, lead int")
+    def differ(leaders: pa.Array, members: pa.Array) -> pa.Array:
+        keys, lead = [], []
+        for a, b in zip(leaders, members):
+            base, own = (np.frombuffer(x.as_py(), np.uint64) for x in (a, b))
+            new, out = np.setdiff1d(own, base, True), np.setdiff1d(base, own, True)
+            keys.append(np.concatenate([new, ~words.mix(out)]).view(np.int64))
+            needed = (100 * len(out) + percent * len(new)) // (100 + percent)
+            lead.append(len(new) + len(out) - needed)
+        columns = [pa.array(keys, pa.list_(pa.int64())), pa.array(lead, pa.int32())]
+        return pa.StructArray.from_arrays(columns, ["keys", "lead"])
+
+    return differ(leader, member)
+
+
 class Comparison:
     """Confirms candidate pairs ``(u, v)`` of classes."""
 
@@ -171,39 +200,81 @@ class Comparison:
         )
 
 
-def _confirmed_links(members: DataFrame, compare: Comparison, same_id: DataFrame) -> DataFrame:
-    """All links needed to connect the classes that share a band.
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+
 
-    ``members`` holds (band, class_id).  The leader of a band is the member
-    that shares its bands with the most others, which is the likely original
-    of a group of edited copies.
+def _join_leaders(members: DataFrame, links: DataFrame, compare: Comparison) -> tuple[DataFrame, DataFrame]:
+    """Compare the members of each band with its leader.
+
+    The leader is the member that shares its bands with the most others, which
+    is the likely original of a group of edited copies.  Returns all links so
+    far, and the members with their component (``label``), their ``leader``
+    and its component (``led``).
     """
     sizes = members.groupBy("band").agg(F.count("*").alias("n"))
     central = members.join(sizes, "band").groupBy("class_id").agg(F.sum("n").alias("score"))
     leaders = stored(
         members.join(central, "class_id")
         .groupBy("band")
-        .agg(F.max_by("class_id", F.struct("score", "class_id")).alias("leader")),
+        .agg(F.max_by("class_id", F.struct("score", "class_id")).alias("leader"), F.count("*").alias("n")),
         "near-leaders",
     )
-    ordered = (F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
-    star = members.join(leaders, "band").toDF("band", "u", "v").where("u != v").select(*ordered)
-    links = stored(compare.links(star).union(same_id), "near-links")
-
+    star = members.join(leaders, "band").select(F.col("class_id").alias("u"), F.col("leader").alias("v"))
+    links = stored(compare.links(_ordered(star.where("u != v"))).union(links), "near-links")
     joined = components(links).withColumnRenamed("node", "class_id")
     label = F.coalesce("component", "class_id").alias("label")
-    named = members.join(joined, "class_id", "left").select("band", "class_id", label)
-    led = leaders.join(named.withColumnRenamed("class_id", "leader"), ["band", "leader"])
-    named = stored(named.join(led.select("band", F.col("label").alias("led")), "band"), "near-named")
-    left_out = named.where("label != led").select("band", F.col("class_id").alias("u"), F.col("label").alias("own"))
-    pairs = (
+    named = members.join(joined, "class_id", "left").select(*members.columns, label)
+    heads = named.select("band", F.col("class_id").alias("leader"), F.col("label").alias("led"))
+    return links, stored(named.join(leaders.join(heads, ["band", "leader"]), "band"), "near-named")
+
+
+def _left_out_pairs(named: DataFrame) -> DataFrame:
+    """Pairs of a class that the leader has left out and another of the band."""
+    left_out = named.where("label != led").select(
+        "band", F.col("class_id").alias("u"), F.col("label").alias("own"), F.col("looked_up").alias("u_looked_up")
+    )
+    return _ordered(
         named.join(left_out, "band")
         .where("label != own and class_id != u and (label = led or class_id < u)")
+        .where("looked_up or u_looked_up")
         .select("u", F.col("class_id").alias("v"))
-        .select(*ordered)
     )
-    tried = star.distinct()
-    return links.union(compare.links(pairs.distinct().join(tried, ["u", "v"], "left_anti")))
+
+
+def _shared_differences(named: DataFrame, compare: Comparison) -> DataFrame:
+    """New bands for members of large bands: differences from the same leader."""
+    torn = named.where("label != led").select("leader").distinct()
+    around = named.groupBy("leader", "class_id").agg(F.max(F.col("label") != F.col("led")).alias("left_out"))
+    sides = [compare.sets.toDF(end, f"full_{end}") for end in ("leader", "class_id")]
+    differ = differences(F.col("full_leader"), F.col("full_class_id"), compare.percent)
+    found = (
+        around.join(torn, "leader", "left_semi")
+        .join(sides[0], "leader")
+        .join(sides[1], "class_id")
+        .select("leader", "class_id", "left_out", differ.alias("d"))
+        .select("leader", "class_id", "left_out", "d.lead", F.posexplode("d.keys").alias("at", "key"))
+        .select(F.xxhash64("leader", "key").alias("band"), "class_id", "left_out", F.expr("at < lead").alias("looked_up"))
+        .where("left_out or looked_up")
+    )
+    found = stored(found, "near-differences")
+    useful = found.groupBy("band").agg(
+        F.count("*").alias("n"), F.max("left_out").alias("left_out"), F.max("looked_up").alias("looked_up")
+    )
+    useful = useful.where("n > 1 and left_out and looked_up").select("band")
+    return stored(found.drop("left_out").join(useful, "band", "left_semi"), "near-members")
+
+
+def _confirmed_links(members: DataFrame, compare: Comparison, same_id: DataFrame) -> DataFrame:
+    """All links needed to connect the classes that share a band.
+
+    ``members`` holds (band, class_id).
+    """
+    links, named = _join_leaders(members.withColumn("looked_up", F.lit(True)), same_id, compare)
+    pairs = _left_out_pairs(named.where(F.col("n") <= SMALL_BAND))
+    differing = _shared_differences(named.where(F.col("n") > SMALL_BAND), compare)
+    links, named = _join_leaders(differing, links, compare)
+    return links.union(compare.links(pairs.union(_left_out_pairs(named))))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

@@ -73,3 +73,20 @@ def test_repeated_ids_and_empty_table(make_docs):
     got = {r.doc_id: r.component_id for r in near_dup.near_duplicates(make_docs(docs)).collect()}
     assert got == {3: 3, 7: 3, 9: 3}
     assert near_dup.near_duplicates(make_docs([])).count() == 0
+
+
+def test_large_group_with_members_just_under_the_threshold(make_docs):
+    pick = random.Random(5)
+    body = [f"w{i}" for i in range(120)]
+    docs = []
+    for i in range(150):  # edited copies, some of them sharing their edits
+        copy, shared_edits = list(body), pick.choice([0, 0, 4, 7])
+        for k in range(shared_edits):
+            copy[11 * k + 3] = f"edit{shared_edits}"
+        for _ in range(pick.randint(0, 5)):
+            copy[pick.randrange(120)] = f"own{pick.randrange(1000)}"
+        del copy[: pick.choice([0, 0, 6])]
+        docs.append((i, " ".join(copy)))
+    expected = brute_force(docs, 3, 85)
+    assert len({r[2] for r in expected}) > 1
+    assert rows(near_dup.near_duplicates(make_docs(docs), 3, 85)) == expected
