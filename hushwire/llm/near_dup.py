@@ -28,7 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -146,27 +146,26 @@ def shared(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def differences(leader: Column, member: Column, percent: int) -> Column:
-    """Shingles that only one of two full sets has, and how many to look up.
+    """Shingles that only one of two full sets has, and how many may be skipped.
 
     Let A be less similar to the leader than the threshold, and B any other
     set.  Write out(B) for what B lacks and new(B) for what it adds.  Counting
     shared shingles shows that A and B can reach the threshold t only if they
-    share more than (out(B) + t new(B)) / (1 + t) of these differences.  So at
-    least one of the first ``lead`` differences of B is one of A's, in any
-    order.  Additions come first because few sets share them.
+    share more than (out(B) + t new(B)) / (1 + t) of these differences.  So
+    any that many of B's differences may be skipped: one of the others is
+    still one of A's.
     """
 
-    @F.arrow_udf("keys array<long>, lead int")
+    @F.arrow_udf("keys array<long>, spare int")
     def differ(leaders: pa.Array, members: pa.Array) -> pa.Array:
-        keys, lead = [], []
+        keys, spare = [], []
         for a, b in zip(leaders, members):
             base, own = (np.frombuffer(x.as_py(), np.uint64) for x in (a, b))
             new, out = np.setdiff1d(own, base, True), np.setdiff1d(base, own, True)
             keys.append(np.concatenate([new, ~words.mix(out)]).view(np.int64))
-            needed = (100 * len(out) + percent * len(new)) // (100 + percent)
-            lead.append(len(new) + len(out) - needed)
-        columns = [pa.array(keys, pa.list_(pa.int64())), pa.array(lead, pa.int32())]
-        return pa.StructArray.from_arrays(columns, ["keys", "lead"])
+            spare.append((100 * len(out) + percent * len(new)) // (100 + percent))
+        columns = [pa.array(keys, pa.list_(pa.int64())), pa.array(spare, pa.int32())]
+        return pa.StructArray.from_arrays(columns, ["keys", "spare"])
 
     return differ(leader, member)
 
@@ -243,26 +242,37 @@ def _left_out_pairs(named: DataFrame) -> DataFrame:
 
 
 def _shared_differences(named: DataFrame, compare: Comparison) -> DataFrame:
-    """New bands for members of large bands: differences from the same leader."""
+    """New bands for members of large bands: differences from the same leader.
+
+    Left-out classes are in the bands of all their differences.  They are
+    looked up by the others in all but the most common ones, which many share
+    only because the leader itself was edited there.
+    """
     torn = named.where("label != led").select("leader").distinct()
     around = named.groupBy("leader", "class_id").agg(F.max(F.col("label") != F.col("led")).alias("left_out"))
     sides = [compare.sets.toDF(end, f"full_{end}") for end in ("leader", "class_id")]
     differ = differences(F.col("full_leader"), F.col("full_class_id"), compare.percent)
-    found = (
+    found = stored(
         around.join(torn, "leader", "left_semi")
         .join(sides[0], "leader")
         .join(sides[1], "class_id")
         .select("leader", "class_id", "left_out", differ.alias("d"))
-        .select("leader", "class_id", "left_out", "d.lead", F.posexplode("d.keys").alias("at", "key"))
-        .select(F.xxhash64("leader", "key").alias("band"), "class_id", "left_out", F.expr("at < lead").alias("looked_up"))
-        .where("left_out or looked_up")
+        .select("leader", "class_id", "left_out", "d.spare", F.explode("d.keys").alias("key"))
+        .withColumn("band", F.xxhash64("leader", "key"))
+        .drop("key"),
+        "near-differences",
     )
-    found = stored(found, "near-differences")
-    useful = found.groupBy("band").agg(
-        F.count("*").alias("n"), F.max("left_out").alias("left_out"), F.max("looked_up").alias("looked_up")
+    shared_by = found.groupBy("band").agg(F.count("*").alias("n"), F.max("left_out").alias("useful"))
+    common_first = Window.partitionBy("leader", "class_id").orderBy(F.desc("n"), "band")
+    members = stored(
+        found.join(shared_by.where("n > 1 and useful").select("band", "n"), "band")
+        .withColumn("looked_up", F.row_number().over(common_first) > F.col("spare"))
+        .where("left_out or looked_up")
+        .select("band", "class_id", "left_out", "looked_up"),
+        "near-members",
     )
-    useful = useful.where("n > 1 and left_out and looked_up").select("band")
-    return stored(found.drop("left_out").join(useful, "band", "left_semi"), "near-members")
+    useful = members.groupBy("band").agg(F.count("*").alias("n"), F.max("left_out").alias("a"), F.max("looked_up").alias("b"))
+    return members.drop("left_out").join(useful.where("n > 1 and a and b").select("band"), "band", "left_semi")
 
 
 def _confirmed_links(members: DataFrame, compare: Comparison, same_id: DataFrame) -> DataFrame:
