@@ -6,16 +6,14 @@ replaces, left to right without overlap, each whole-word occurrence of the
 word with one '*' per UTF-16 code unit of the word; ASCII letters ignore
 case, other characters match exactly.
 
-Execution: the word list in force changes over time, so it is cut into
-``seq`` buckets.  Each bucket row carries the sorted entries of every word
-active at some point of that bucket, with the interval ``[lo, hi)`` in which
-it is active.  The bucket table is small (its size is checked before it is
-broadcast), so messages are joined to it map-side and never shuffled for
-masking.  Per message, entries whose interval holds the message's ``seq`` and
-whose ASCII-folded text occurs in the ASCII-folded message are kept, and
-the Java regex steps run only for those.  The containment test is exact as
-a pre-filter: masking only writes '*', so a word without '*' can match the
-partly masked text only where the original text already held it.
+Execution: a text is a row of runs, each made only of word characters or only
+of others.  Word boundaries make a banned word begin and end between runs, so
+every run of word characters in it is also a whole run of the text, and a word
+without any is itself one.  Each banned word is therefore filed under one of
+its runs, and joined to the messages that hold this run while the word is
+active.  Only these few words reach a message and its regex steps.  Earlier
+steps write nothing but '*', so they make no new run except of words of symbols
+with a '*'; those are tried on every message.
 """
 
 from __future__ import annotations
@@ -26,75 +24,66 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushwire.functions.buckets import LONG_MIN, SeqBuckets, buckets_for
-from hushwire.functions.text import BLANK_RE, ascii_fold, word_mask, word_pattern
+from hushwire.functions.text import BLANK_RE, WORD_CLASS, ascii_fold, word_mask, word_pattern
 
-# Upper bound on dictionary entries (word intervals times buckets) that may be
-# broadcast: about 150 bytes each, so the broadcast stays in the tens of MB.
-BROADCAST_ENTRIES = 200_000
-# Entries aimed at when choosing the number of buckets.
-TARGET_ENTRIES = 100_000
 MAX_WORD_BUCKETS = 1024
+# Words that are tried on every message are copied this often, so that their
+# join spreads over as many tasks.
+STAR_COPIES = 64
+
+_WORD_RUN = f"{WORD_CLASS}+"
+_ANY_RUN = f"{_WORD_RUN}|{WORD_CLASS.replace('[', '[^', 1)}+"
 
 
 @dataclass(frozen=True)
 class Dictionary:
-    """Per-bucket sorted word entries and how to join them."""
+    """Banned words by run and ``seq`` bucket: _run, _wb, lo, hi, entry."""
 
-    table: DataFrame  # _wb bigint, entries array<struct>
+    table: DataFrame
     buckets: SeqBuckets
-    broadcast: bool
-
-
-def _entry(word: Column, lo: Column, hi: Column) -> Column:
-    return F.struct(
-        word.alias("word"),
-        lo.alias("lo"),
-        hi.alias("hi"),
-        word_pattern(word).alias("pattern"),
-        word_mask(word).alias("mask"),
-        ascii_fold(word).alias("folded"),
-        word.contains("*").alias("loose"),
-    )
 
 
-def build_dictionary(
-    intervals: DataFrame,
-    bounds: tuple[int, int] | None,
-    entry_budget: int = BROADCAST_ENTRIES,
-    target_entries: int = TARGET_ENTRIES,
-) -> Dictionary:
-    """Bucket table from word intervals ``(word, lo, hi)``, ``hi`` null when open.
+def _runs_to_file_under(word: Column) -> Column:
+    """The longest run of word characters, or the whole word if it has none."""
+    folded = ascii_fold(word)
+    runs = F.regexp_extract_all(folded, F.lit(_WORD_RUN), F.lit(0))
+    longest = F.array_max(F.transform(runs, lambda r: F.struct(F.length(r).alias("n"), r.alias("run"))))["run"]
+    stars = F.transform(F.sequence(F.lit(0), F.lit(STAR_COPIES - 1)), _star_run)
+    return F.when(longest.isNotNull(), F.array(longest)).when(word.contains("*"), stars).otherwise(F.array(folded))
+
+
+def _star_run(copy: Column) -> Column:
+    # A run never mixes '*' and digits, so this is no run of any text.
+    return F.concat(F.lit("*"), copy.cast("string"))
+
+
+def build_dictionary(intervals: DataFrame, bounds: tuple[int, int] | None) -> Dictionary:
+    """Dictionary from word intervals ``(word, lo, hi)``, ``hi`` null when open.
 
     ``bounds`` is the ``seq`` range of the messages to mask, or None for a
-    single bucket.  The number of buckets follows from the number of words
-    so that the table stays near ``target_entries``; the table is broadcast
-    only when its worst-case size is within ``entry_budget``.
+    single bucket.  There are as many buckets as a word has intervals on
+    average, so a message meets few intervals of a word that came and went
+    often, and the table is at most about twice as long as the intervals.
     """
     words = intervals.where(~F.col("word").rlike(BLANK_RE))
-    stats = words.agg(
-        F.count_distinct("word").alias("v"), F.count(F.lit(1)).alias("n")
-    ).first()
-    v, n = int(stats["v"] or 0), int(stats["n"] or 0)
-    count = 1 if bounds is None else max(1, min(MAX_WORD_BUCKETS, target_entries // max(v, 1)))
-    b = buckets_for(bounds, count)
-    worst = b.count * v + n
-
+    b = buckets_for(None, 1)
+    if bounds is not None:
+        stats = words.agg(F.count_distinct("word").alias("v"), F.count(F.lit(1)).alias("n")).first()
+        b = buckets_for(bounds, min(MAX_WORD_BUCKETS, stats["n"] // max(stats["v"], 1)))
     lo, hi = F.col("lo"), F.col("hi")
-    w = words
     if b.count > 1:
-        w = w.where((hi.isNull() | (hi > F.lit(b.origin))) & (lo < F.lit(b.end)))
+        words = words.where((hi.isNull() | (hi > F.lit(b.origin))) & (lo < F.lit(b.end)))
     last = F.lit(b.count - 1).cast("long")
-    table = (
-        w.withColumn("_b0", b.of(lo))
-        .withColumn("_b1", F.when(hi.isNull(), last).otherwise(b.of(hi - 1)))
-        .select(
-            F.explode(F.sequence("_b0", "_b1")).alias("_wb"),
-            _entry(F.col("word"), lo, hi).alias("e"),
-        )
-        .groupBy("_wb")
-        .agg(F.array_sort(F.collect_list("e")).alias("entries"))
+    word = F.col("word")
+    entry = F.struct(word, word_pattern(word).alias("pattern"), word_mask(word).alias("mask"))
+    table = words.select(
+        "lo",
+        "hi",
+        entry.alias("entry"),
+        F.explode(F.sequence(b.of(lo), F.when(hi.isNull(), last).otherwise(b.of(hi - 1)))).alias("_wb"),
+        _runs_to_file_under(word).alias("_runs"),
     )
-    return Dictionary(table=table, buckets=b, broadcast=worst <= entry_budget)
+    return Dictionary(table.select("lo", "hi", "entry", "_wb", F.explode("_runs").alias("_run")), b)
 
 
 def snapshot_intervals(active_words: DataFrame) -> DataFrame:
@@ -117,29 +106,24 @@ def asof_intervals(word_events: DataFrame, initial: DataFrame | None = None) ->
     return change_intervals(ev, WORD, "active", lo="lo", hi="hi")
 
 
-def _attach(messages: DataFrame, d: Dictionary, text: str) -> DataFrame:
-    """Join each message to its bucket's entries, adding ``_folded`` text.
+def _candidates(texts: DataFrame, d: Dictionary, text: str) -> DataFrame:
+    """Per ``seq``, the sorted words that may occur in its message: ``_cands``.
 
-    The folded text is computed below the join so that it is materialised
-    once per row; computed above, the optimizer may inline it into the
-    per-entry lambda and repeat it for every entry.
+    Messages that share a ``seq`` share the list; a word that a text does not
+    hold leaves it as it is.
     """
-    table = F.broadcast(d.table) if d.broadcast else d.table
-    return (
-        messages.withColumn("_wb", d.buckets.of("seq"))
-        .withColumn("_folded", ascii_fold(F.col(text)))
-        .join(table, "_wb", "left")
-        .drop("_wb")
+    runs = F.regexp_extract_all(ascii_fold(F.col(text)), F.lit(_ANY_RUN), F.lit(0))
+    star = _star_run(F.pmod("seq", F.lit(STAR_COPIES)))
+    held = texts.select(
+        "seq",
+        d.buckets.of("seq").alias("_wb"),
+        F.explode(F.array_append(F.array_distinct(runs), star)).alias("_run"),
     )
-
-
-def _candidates(seq: Column, folded: Column, entries: Column) -> Column:
-    """Entries active at ``seq`` whose folded word occurs in ``folded``."""
-    return F.filter(
-        entries,
-        lambda e: (e["lo"] <= seq)
-        & (e["hi"].isNull() | (seq < e["hi"]))
-        & (e["loose"] | (F.instr(folded, e["folded"]) > 0)),
+    return (
+        held.join(d.table, ["_run", "_wb"])
+        .where((F.col("lo") <= F.col("seq")) & (F.col("hi").isNull() | (F.col("seq") < F.col("hi"))))
+        .groupBy("seq")
+        .agg(F.array_sort(F.collect_set("entry")).alias("_cands"))
     )
 
 
@@ -150,16 +134,19 @@ def mask_with(
     out: str = "text",
     words_out: str | None = None,
     when: Column | None = None,
+    texts: DataFrame | None = None,
 ) -> DataFrame:
     """Mask ``text`` into ``out``; optionally list the words that changed it.
 
     ``when`` restricts masking to rows where it holds; other rows get null
-    in ``out`` (and ``words_out``).
+    in ``out`` (and ``words_out``).  ``texts`` may name a cheaper table with
+    the same ``seq`` and text, such as the messages before they were judged,
+    in which to look for words.
     """
     cols = list(messages.columns)
-    df = _attach(messages, d, text)
-    cands = _candidates(F.col("seq"), F.col("_folded"), F.col("entries"))
-    df = df.withColumn("_cands", cands if when is None else F.when(when, cands))
+    df = messages.join(_candidates(messages if texts is None else texts, d, text), "seq", "left")
+    if when is not None:
+        df = df.withColumn("_cands", F.when(when, F.col("_cands")))
     original = F.col(text)
     if words_out is None:
         masked = F.aggregate(

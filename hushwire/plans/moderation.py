@@ -6,8 +6,8 @@ had blocked its sender as of its ``seq``; otherwise its text is masked with
 the words banned as of its ``seq``.  Blocking comes first, so a blocked
 message is never masked.  Later rule changes never revise earlier messages.
 
-The plan shuffles messages once (for the as-of block rule) and masks them
-map-side against a broadcast, size-checked word table.
+The plan shuffles messages for the as-of block rule, and joins each to the few
+banned words that may occur in it.
 """
 
 from __future__ import annotations
@@ -109,7 +109,13 @@ def judge_asof(
     flagged = flag_blocked_asof(messages, block_events, bb, initial_blocks)
     d = build_dictionary(asof_intervals(word_events, initial_words), bounds)
     masked = mask_with(
-        flagged, d, text="text", out="delivered_text", words_out=words_out, when=~F.col("blocked")
+        flagged,
+        d,
+        text="text",
+        out="delivered_text",
+        words_out=words_out,
+        when=~F.col("blocked"),
+        texts=messages,
     )
     return masked.withColumn(
         "verdict", verdict_column(F.col("blocked"), F.col("text"), F.col("delivered_text"))
@@ -122,7 +128,7 @@ def judge_snapshot(
     """Decoded messages judged against the final block and word lists."""
     flagged = flag_blocked_snapshot(messages, active_blocks(block_events))
     d = build_dictionary(snapshot_intervals(active_banned_words(word_events)), None)
-    masked = mask_with(flagged, d, text="text", out="delivered_text", when=~F.col("blocked"))
+    masked = mask_with(flagged, d, out="delivered_text", when=~F.col("blocked"), texts=messages)
     return masked.withColumn(
         "verdict", verdict_column(F.col("blocked"), F.col("text"), F.col("delivered_text"))
     )
@@ -204,8 +210,8 @@ def asof_vs_snapshot(dumps: dict[str, DataFrame]) -> DataFrame:
     flagged = flag_blocked_snapshot(flagged, active_blocks(d.block_events), name="_snap_blocked")
     asof_dict = build_dictionary(asof_intervals(d.word_events), bounds)
     snap_dict = build_dictionary(snapshot_intervals(active_banned_words(d.word_events)), None)
-    both = mask_with(flagged, asof_dict, out="asof_text", when=~F.col("_asof_blocked"))
-    both = mask_with(both, snap_dict, out="snapshot_text", when=~F.col("_snap_blocked"))
+    both = mask_with(flagged, asof_dict, out="asof_text", when=~F.col("_asof_blocked"), texts=d.messages)
+    both = mask_with(both, snap_dict, out="snapshot_text", when=~F.col("_snap_blocked"), texts=d.messages)
     both = both.withColumn(
         "asof_verdict", verdict_column(F.col("_asof_blocked"), F.col("text"), F.col("asof_text"))
     ).withColumn(

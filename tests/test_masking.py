@@ -25,6 +25,8 @@ CASES = [
     (["#x"], "#x a#x", "#x a**"),
     (["", " ", "\t"], "a b", "a b"),
     (["x*"], "ab", "ab"),
+    (["b", "~*~"], "x~b~y", "x***y"),
+    (["+-"], "a+-b a+--b", "a**b a+--b"),
 ]
 
 
