@@ -12,8 +12,8 @@ threshold, and groups are the connected components of those links.
    shares none of the 30 bands once in 150,000 times; above that, more rarely.
 4. Within a band, members are first compared with one leader.  What that has
    joined needs no more comparisons, so a large group of near copies takes one
-   comparison each.  Classes that it has left out are then compared with the
-   others of their bands.  In a large band, they meet only those that share
+   comparison each.  Classes that it has left out meet a second member of the
+   group in each band, and then the others of their bands.  In a large band, they meet only those that share
    enough of the shingles in which both differ from the leader.
 5. A pair is first estimated from its registers, corrected for registers that
    agree by chance, and what may reach the threshold is confirmed on the full
@@ -203,13 +203,24 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
 
 
+def _labelled(members: DataFrame, leaders: DataFrame, links: DataFrame) -> DataFrame:
+    """The members with their component (``label``), the ``leader`` of their
+    band and its component (``led``)."""
+    joined = components(links).withColumnRenamed("node", "class_id")
+    label = F.coalesce("component", "class_id").alias("label")
+    named = members.join(joined, "class_id", "left").select(*members.columns, label)
+    heads = named.select("band", F.col("class_id").alias("leader"), F.col("label").alias("led"))
+    return stored(named.join(leaders.join(heads, ["band", "leader"]), "band"), "near-named")
+
+
 def _join_leaders(members: DataFrame, links: DataFrame, compare: Comparison) -> tuple[DataFrame, DataFrame]:
     """Compare the members of each band with its leader.
 
     The leader is the member that shares its bands with the most others, which
-    is the likely original of a group of edited copies.  Returns all links so
-    far, and the members with their component (``label``), their ``leader``
-    and its component (``led``).
+    is the likely original of a group of edited copies.  What it leaves out is
+    compared once more, in each band with another member of its component, for
+    the leader may itself be an edited copy.  Returns all links so far, and the
+    labelled members.
     """
     sizes = members.groupBy("band").agg(F.count("*").alias("n"))
     central = members.join(sizes, "band").groupBy("class_id").agg(F.sum("n").alias("score"))
@@ -221,22 +232,31 @@ def _join_leaders(members: DataFrame, links: DataFrame, compare: Comparison) ->
     )
     star = members.join(leaders, "band").select(F.col("class_id").alias("u"), F.col("leader").alias("v"))
     links = stored(compare.links(_ordered(star.where("u != v"))).union(links), "near-links")
-    joined = components(links).withColumnRenamed("node", "class_id")
-    label = F.coalesce("component", "class_id").alias("label")
-    named = members.join(joined, "class_id", "left").select(*members.columns, label)
-    heads = named.select("band", F.col("class_id").alias("leader"), F.col("label").alias("led"))
-    return links, stored(named.join(leaders.join(heads, ["band", "leader"]), "band"), "near-named")
+    named = _labelled(members, leaders, links)
+    any_led = F.max_by("class_id", F.xxhash64("band", "class_id")).alias("v")
+    second = named.where("label = led").groupBy("band").agg(any_led)
+    again = named.where("label != led").join(second, "band").select(F.col("class_id").alias("u"), "v")
+    links = stored(compare.links(_ordered(again)).union(links), "near-links")
+    return links, _labelled(members, leaders, links)
 
 
 def _left_out_pairs(named: DataFrame) -> DataFrame:
-    """Pairs of a class that the leader has left out and another of the band."""
+    """Pairs of a class that the leader has left out and another of the band.
+
+    Two classes ``apart`` from the leader must both be ``looked_up`` in the
+    band; of a class apart and one joined to the leader, only the latter.
+    """
     left_out = named.where("label != led").select(
-        "band", F.col("class_id").alias("u"), F.col("label").alias("own"), F.col("looked_up").alias("u_looked_up")
+        "band",
+        F.col("class_id").alias("u"),
+        F.col("label").alias("own"),
+        F.col("looked_up").alias("u_looked_up"),
+        F.col("apart").alias("u_apart"),
     )
     return _ordered(
         named.join(left_out, "band")
         .where("label != own and class_id != u and (label = led or class_id < u)")
-        .where("looked_up or u_looked_up")
+        .where("(looked_up or not u_apart) and (u_looked_up or not apart)")
         .select("u", F.col("class_id").alias("v"))
     )
 
@@ -244,35 +264,38 @@ def _left_out_pairs(named: DataFrame) -> DataFrame:
 def _shared_differences(named: DataFrame, compare: Comparison) -> DataFrame:
     """New bands for members of large bands: differences from the same leader.
 
-    Left-out classes are in the bands of all their differences.  They are
-    looked up by the others in all but the most common ones, which many share
-    only because the leader itself was edited there.
+    Each class skips as many of its most common differences as it may, and is
+    ``looked_up`` in the others.  Many share the common ones only because the
+    leader itself was edited there.  The order is the same for all, so the
+    rarest difference that two left-out classes share is skipped by neither.
+    For classes joined to the leader the bound holds on one side only, so
+    left-out classes stay in the bands of all their differences.
     """
     torn = named.where("label != led").select("leader").distinct()
-    around = named.groupBy("leader", "class_id").agg(F.max(F.col("label") != F.col("led")).alias("left_out"))
+    around = named.groupBy("leader", "class_id").agg(F.max(F.col("label") != F.col("led")).alias("apart"))
     sides = [compare.sets.toDF(end, f"full_{end}") for end in ("leader", "class_id")]
     differ = differences(F.col("full_leader"), F.col("full_class_id"), compare.percent)
     found = stored(
         around.join(torn, "leader", "left_semi")
         .join(sides[0], "leader")
         .join(sides[1], "class_id")
-        .select("leader", "class_id", "left_out", differ.alias("d"))
-        .select("leader", "class_id", "left_out", "d.spare", F.explode("d.keys").alias("key"))
+        .select("leader", "class_id", "apart", differ.alias("d"))
+        .select("leader", "class_id", "apart", "d.spare", F.explode("d.keys").alias("key"))
         .withColumn("band", F.xxhash64("leader", "key"))
         .drop("key"),
         "near-differences",
     )
-    shared_by = found.groupBy("band").agg(F.count("*").alias("n"), F.max("left_out").alias("useful"))
+    shared_by = found.groupBy("band").agg(F.count("*").alias("n"), F.max("apart").alias("useful"))
     common_first = Window.partitionBy("leader", "class_id").orderBy(F.desc("n"), "band")
     members = stored(
         found.join(shared_by.where("n > 1 and useful").select("band", "n"), "band")
         .withColumn("looked_up", F.row_number().over(common_first) > F.col("spare"))
-        .where("left_out or looked_up")
-        .select("band", "class_id", "left_out", "looked_up"),
+        .where("apart or looked_up")
+        .select("band", "class_id", "apart", "looked_up"),
         "near-members",
     )
-    useful = members.groupBy("band").agg(F.count("*").alias("n"), F.max("left_out").alias("a"), F.max("looked_up").alias("b"))
-    return members.drop("left_out").join(useful.where("n > 1 and a and b").select("band"), "band", "left_semi")
+    useful = members.groupBy("band").agg(F.count("*").alias("n"), F.max("apart").alias("a"), F.max("looked_up").alias("b"))
+    return members.join(useful.where("n > 1 and a and b").select("band"), "band", "left_semi")
 
 
 def _confirmed_links(members: DataFrame, compare: Comparison, same_id: DataFrame) -> DataFrame:
@@ -280,7 +303,8 @@ def _confirmed_links(members: DataFrame, compare: Comparison, same_id: DataFrame
 
     ``members`` holds (band, class_id).
     """
-    links, named = _join_leaders(members.withColumn("looked_up", F.lit(True)), same_id, compare)
+    everywhere = members.withColumns({"apart": F.lit(True), "looked_up": F.lit(True)})
+    links, named = _join_leaders(everywhere, same_id, compare)
     pairs = _left_out_pairs(named.where(F.col("n") <= SMALL_BAND))
     differing = _shared_differences(named.where(F.col("n") > SMALL_BAND), compare)
     links, named = _join_leaders(differing, links, compare)
