@@ -349,6 +349,10 @@ def asof_vs_snapshot_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- reports -----------------------------------------------------------------
 
 
+def _block_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return moderation.block_decisions(read_topics(spark, data_dir))
+
+
 def verdict_counts_by_receiver_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.verdict_counts_by_receiver(_verdicts(spark, data_dir))
 
@@ -362,28 +366,38 @@ def daily_verdict_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocked_messages_by_pair_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.blocked_messages_by_pair(_verdicts(spark, data_dir))
+    return reports.blocked_messages_by_pair(_block_decisions(spark, data_dir))
 
 
 def unused_blocks_job(spark: SparkSession, data_dir: str) -> DataFrame:
     active = rules.active_blocks(_blocks(spark, data_dir))
-    return reports.unused_blocks(active, _verdicts(spark, data_dir))
+    return reports.unused_blocks(active, _block_decisions(spark, data_dir))
+
+
+def block_latency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.block_latency(_blocks(spark, data_dir), _block_decisions(spark, data_dir))
 
 
-def _delivered_verdicts(spark: SparkSession, data_dir: str, words_out: str | None = None) -> DataFrame:
-    return _verdicts(spark, data_dir, words_out).where(F.col("verdict") != "blocked")
+def receiver_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.receiver_exposure(_blocks(spark, data_dir), _block_decisions(spark, data_dir))
+
+
+def self_blocks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = _blocks(spark, data_dir)
+    return reports.self_blocks(events, rules.active_blocks(events), _block_decisions(spark, data_dir))
 
 
 def approx_distinct_senders_per_receiver_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.approx_distinct_senders(_delivered_verdicts(spark, data_dir))
+    return reports.approx_distinct_senders(_block_decisions(spark, data_dir).where("not blocked"))
 
 
 def review_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.review_sample(_verdicts(spark, data_dir))
+    dumps = read_topics(spark, data_dir)
+    return reports.review_sample(moderation.moderation_verdicts(dumps, reports.in_sample()))
 
 
 def duplicate_deliveries_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.duplicate_deliveries(_delivered_verdicts(spark, data_dir))
+    return reports.duplicate_deliveries(_block_decisions(spark, data_dir).where("not blocked"))
 
 
 def masked_words_per_message_job(spark: SparkSession, data_dir: str) -> DataFrame:

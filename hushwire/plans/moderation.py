@@ -122,6 +122,18 @@ def judge_asof(
     )
 
 
+def block_decisions(dumps: dict[str, DataFrame]) -> DataFrame:
+    """Decoded messages with ``blocked``, rules as of their seq.
+
+    For reports that only ask which messages were stopped: nothing is masked.
+    """
+    bounds, n = message_stats(dumps[MESSAGES])
+    buckets = buckets_for(bounds, block_bucket_count(n))
+    return flag_blocked_asof(
+        decode_messages(dumps[MESSAGES]), decode_block_events(dumps[BLOCKED_USERS]), buckets
+    )
+
+
 def judge_snapshot(
     messages: DataFrame, block_events: DataFrame, word_events: DataFrame
 ) -> DataFrame:

@@ -1,6 +1,7 @@
-"""Reports over the verdict table and the delivered records.
+"""Reports over verdicts and block decisions.
 
-All of them are aggregations of tables the moderation plan produces; each
+Verdicts are judged and masked messages.  Block decisions are messages with a
+``blocked`` flag, for reports that need no masking.  Each report
 groups by its report key with map-side partial aggregation.  "Exact repeats
 counted once" means once per ``seq``, since rows with equal ``seq`` are
 copies.
@@ -8,7 +9,7 @@ copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushwire.functions.dates import utc_date
@@ -50,9 +51,9 @@ def daily_rule_activity(updates: DataFrame) -> DataFrame:
     )
 
 
-def blocked_messages_by_pair(verdicts: DataFrame) -> DataFrame:
+def blocked_messages_by_pair(decisions: DataFrame) -> DataFrame:
     return (
-        verdicts.where(F.col("verdict") == "blocked")
+        decisions.where("blocked")
         .groupBy("receiver", "sender")
         .agg(
             F.count(F.lit(1)).alias("blocked_messages"),
@@ -62,16 +63,77 @@ def blocked_messages_by_pair(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def unused_blocks(active: DataFrame, verdicts: DataFrame) -> DataFrame:
+def unused_blocks(active: DataFrame, decisions: DataFrame) -> DataFrame:
     """Active blocks that never stopped a message."""
     used = (
-        verdicts.where(F.col("verdict") == "blocked")
+        decisions.where("blocked")
         .select(F.col("receiver").alias("user"), F.col("sender").alias("blocked_user"))
         .distinct()
     )
     return active.join(used, ["user", "blocked_user"], "left_anti")
 
 
+def _by_pair(decisions: DataFrame) -> DataFrame:
+    """Decisions with their pair named as in block events."""
+    return decisions.withColumnsRenamed({"receiver": "user", "sender": "blocked_user"})
+
+
+def block_latency(block_events: DataFrame, decisions: DataFrame) -> DataFrame:
+    """How long blocks stay useful, per pair with a stopped message.
+
+    ``duration_us`` runs from the pair's first message at or after its first
+    block to the last message that was stopped, by their create times.
+    """
+    pair = ["user", "blocked_user"]
+    blocked_from = block_events.where("blocked").groupBy(*pair).agg(F.min("seq").alias("blocked_from"))
+    stopped = F.when(F.col("blocked"), F.col("seq"))
+    return (
+        _by_pair(decisions)
+        .join(blocked_from, pair)
+        .where("seq >= blocked_from")
+        .groupBy(*pair)
+        .agg(
+            F.min("seq").alias("first_seq"),
+            F.max(stopped).alias("last_seq"),
+            (F.unix_micros(F.max_by("ts", stopped)) - F.unix_micros(F.min_by("ts", "seq"))).alias("duration_us"),
+        )
+        .where("last_seq is not null")
+    )
+
+
+def receiver_exposure(block_events: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Per receiver, the messages delivered from senders they blocked later."""
+    pair = ["user", "blocked_user"]
+    last_block = block_events.where("blocked").groupBy(*pair).agg(F.max("seq").alias("last_block"))
+    return (
+        _by_pair(decisions.where("not blocked"))
+        .join(last_block, pair)
+        .where("seq < last_block")
+        .groupBy(F.col("user").alias("receiver"))
+        .agg(F.count("*").alias("exposed_messages"))
+    )
+
+
+def self_blocks(block_events: DataFrame, active: DataFrame, decisions: DataFrame) -> DataFrame:
+    """Users who ever blocked themselves, with each message to themselves that was dropped.
+
+    ``active`` tells whether the block still stands.  Users without such a
+    message have one row with nulls.
+    """
+    users = block_events.where("blocked and user = blocked_user").select("user").distinct()
+    standing = active.where("user = blocked_user").select("user", F.lit(True).alias("active"))
+    dropped = (
+        decisions.where("blocked and sender = receiver")
+        .select(F.col("receiver").alias("user"), "seq", "message_id", "text")
+        .dropDuplicates(["user", "seq"])
+    )
+    return (
+        users.join(standing, "user", "left")
+        .join(dropped, "user", "left")
+        .select("user", F.coalesce("active", F.lit(False)).alias("active"), "seq", "message_id", "text")
+    )
+
+
 def approx_distinct_senders(delivered: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct senders per receiver of delivered messages.
 
@@ -83,18 +145,22 @@ def approx_distinct_senders(delivered: DataFrame, rsd: float = 0.01) -> DataFram
     )
 
 
-def review_sample(verdicts: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Bernoulli sample of censored messages, one row per kept ``seq``.
+def in_sample(fraction: float = 0.01, seed: int = 7) -> Column:
+    """Whether a message record is in the Bernoulli sample for review.
 
     Each ``seq`` is kept by a seeded hash, so the choice does not depend on
     partitioning, copies of one ``seq`` share it, and the same seed always
-    picks the same rows.  Duplicates are removed after sampling, on the
-    small sample only.
+    picks the same rows.  Filter message records by it before judging them.
     """
     threshold = int(round(fraction * SAMPLE_SCALE))
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("seq")), F.lit(SAMPLE_SCALE))
+    return bucket < F.lit(threshold)
+
+
+def review_sample(sampled: DataFrame) -> DataFrame:
+    """Censored messages among the verdicts of sampled records, one row per ``seq``."""
     return (
-        verdicts.where((F.col("verdict") == "censored") & (bucket < F.lit(threshold)))
+        sampled.where(F.col("verdict") == "censored")
         .select("seq", "message_id", "sender", "receiver", "text", "delivered_text")
         .dropDuplicates(["seq"])
     )
@@ -151,13 +217,17 @@ def daily_word_hits(verdicts_with_words: DataFrame, words_col: str = "words") ->
 __all__ = [
     "approx_distinct_senders",
     "banned_word_hits",
+    "block_latency",
     "blocked_messages_by_pair",
     "daily_rule_activity",
     "daily_verdict_counts",
     "daily_word_hits",
     "duplicate_deliveries",
+    "in_sample",
     "masked_words_per_message",
+    "receiver_exposure",
     "review_sample",
+    "self_blocks",
     "union_all",
     "unused_blocks",
     "verdict_counts_by_receiver",
