@@ -134,15 +134,17 @@ def self_blocks(block_events: DataFrame, active: DataFrame, decisions: DataFrame
     )
 
 
-def approx_distinct_senders(delivered: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct senders per receiver of delivered messages.
+def approx_distinct_senders(delivered: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct senders per receiver of delivered messages.
 
-    ``rsd`` 0.01 keeps the estimate well within a few percent; the sketch
-    is merged map-side, so a receiver with a huge inbox is no hot spot.
+    With 2**14 registers the standard error is below one per cent.  A sketch
+    grows with what it has seen, so receivers with few senders cost little,
+    and sketches merge map-side, so a receiver with a huge inbox is no hot spot.
     """
-    return delivered.groupBy("receiver").agg(
-        F.approx_count_distinct("sender", rsd).cast("double").alias("senders")
-    )
+    # Sketches ignore empty strings, but the empty name is a sender too.
+    sender = F.concat(F.lit("|"), F.col("sender"))
+    sketch = F.hll_sketch_agg(sender, lg_registers)
+    return delivered.groupBy("receiver").agg(F.hll_sketch_estimate(sketch).cast("double").alias("senders"))
 
 
 def in_sample(fraction: float = 0.01, seed: int = 7) -> Column:

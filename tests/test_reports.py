@@ -18,7 +18,7 @@ WORDS = [(1, "spam", "spam|ADD")]
 CHAT = [(5, "bob", "m1|ann|bob|early spam"), (25, "bob", "m2|ann|bob|between"), (31, "bob", "m3|ann|bob|stopped"),
         (35, "bob", "m4|ann|bob|stopped spam"), (35, "bob", "m4|ann|bob|stopped spam"),
         (15, "cat", "m5|cat|cat|note"), (45, "cat", "m6|cat|cat|spam note"), (86405, "bob", "m2|cat|bob|again"),
-        (50, "", "m7|ann||to nobody")]
+        (50, "", "m7|ann||to nobody"), (51, "", "m8|||from nobody")]
 
 
 @pytest.fixture(scope="module")
@@ -63,15 +63,15 @@ def test_self_blocks_list_dropped_messages(decisions, events):
 def test_delivery_reports(decisions):
     delivered = decisions.where("not blocked")
     assert rows(reports.duplicate_deliveries(delivered)) == [("m2", 2, 25, 86405)]
-    assert rows(reports.approx_distinct_senders(delivered)) == [("", 1.0), ("bob", 2.0), ("cat", 1.0)]
+    assert rows(reports.approx_distinct_senders(delivered)) == [("", 2.0), ("bob", 2.0), ("cat", 1.0)]
 
 
 def test_verdict_reports(dumps):
     verdicts = moderation_verdicts(dumps, words_out="words").cache()
-    assert rows(reports.verdict_counts_by_sender(verdicts)) == [("ann", 6, 3, 1, 2), ("cat", 3, 1, 1, 1)]
-    assert rows(reports.verdict_counts_by_receiver(verdicts)) == [("", 1, 0, 0, 1), ("bob", 6, 3, 1, 2), ("cat", 2, 1, 1, 0)]
+    assert rows(reports.verdict_counts_by_sender(verdicts)) == [("", 1, 0, 0, 1), ("ann", 6, 3, 1, 2), ("cat", 3, 1, 1, 1)]
+    assert rows(reports.verdict_counts_by_receiver(verdicts)) == [("", 2, 0, 0, 2), ("bob", 6, 3, 1, 2), ("cat", 2, 1, 1, 0)]
     days = reports.daily_verdict_counts(verdicts).withColumn("day", F.col("day").cast("string"))
-    assert rows(days) == [("2026-10-01", 8, 4, 2, 2), ("2026-10-02", 1, 0, 0, 1)]
+    assert rows(days) == [("2026-10-01", 9, 4, 2, 3), ("2026-10-02", 1, 0, 0, 1)]
     assert rows(reports.masked_words_per_message(verdicts)) == [(45, "m6", ["spam"]), (5, "m1", ["spam"])]
 
 
