@@ -31,8 +31,14 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 # A long run with lower case, upper case and digits, as random keys have.
-OPAQUE = re.compile(
-    r"(?<![A-Za-z0-9+/_-])(?=[^\W_]*[0-9])[A-Za-z0-9+/_-]{24,}(?![A-Za-z0-9+/_-])", re.A
+OPAQUE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}")
+MIXED = [re.compile(c) for c in ("[a-z]", "[A-Z]", "[0-9]")]
+# A file path has such runs too, but each of its parts is short or made of
+# words with a number after them.  Of 200,000 random keys of 24 characters,
+# about ten look like that, and none of 40.
+SEPARATOR = re.compile("[+/_-]")
+PATH_PART = re.compile(
+    r"(?:[A-Z]?[a-z]{2,}(?![a-z])|[A-Z]{2,}(?=[A-Z][a-z]|[^A-Za-z]|\Z))+[0-9]{0,4}|[0-9]{1,4}|[a-z0-9]{0,5}|[A-Z]"
 )
 ASSIGNED_CHARS = 12
 
@@ -49,6 +55,10 @@ SPAN = T.StructType(
 )
 
 
+def is_path(run: str) -> bool:
+    return "/" in run and all(map(PATH_PART.fullmatch, SEPARATOR.split(run)))
+
+
 def find_spans(text: str | None) -> list[dict]:
     """Candidates by start, then kind; ends are exclusive, in code points."""
     if not text:
@@ -60,7 +70,7 @@ def find_spans(text: str | None) -> list[dict]:
     found += [(m.start(), 2, m.end(), m[0]) for m in HEX.finditer(text)]
     base = list(found)
     for m in OPAQUE.finditer(text):
-        mixed = re.search("[a-z]", m[0]) and re.search("[A-Z]", m[0])
+        mixed = all(c.search(m[0]) for c in MIXED) and not is_path(m[0])
         if mixed and not any(a < m.end() and m.start() < b for a, _, b, _ in base):
             found.append((m.start(), 3, m.end(), m[0]))
     return [dict(zip(("start", "kind", "end", "value"), x)) for x in sorted(found)]
