@@ -30,8 +30,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents within the token budget of their source."""
-    return mixing.keep_mixed(docs, queries.domain(), queries.MIX_WEIGHTS, queries.MIX_SHARE)
+    """Documents within the token budget of their source; short sources are repeated."""
+    return mixing.keep_mixed(docs, queries.domain(), queries.MIX_WEIGHTS, queries.MIX_SHARE, queries.MIX_EPOCHS)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

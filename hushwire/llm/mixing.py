@@ -159,11 +159,15 @@ def mix(
     )
 
 
-def keep_mixed(docs: DataFrame, domain: Column, weights: dict[tuple, float], share: float, seed: int = 1) -> DataFrame:
-    """The rows of ``docs`` that the mix takes, each once and unchanged."""
+def keep_mixed(
+    docs: DataFrame, domain: Column, weights: dict[tuple, float], share: float, epochs: int = 1, seed: int = 1
+) -> DataFrame:
+    """The rows of ``docs`` that the mix takes, unchanged, once per epoch that takes them."""
     placed = stored(_placed(docs, domain, word_tokens(F.col("text")), seed), "mix-rows")
     leaf = [F.coalesce(domain, F.lit("")), *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in LEVELS[1:])]
-    limits = cuts(placed, share, weights, 1).toDF("_domain", "_lang", "_source", "epochs", "cut")
+    limits = cuts(placed, share, weights, epochs).toDF("_domain", "_lang", "_source", "epochs", "cut")
     rows = docs.withColumns(dict(zip(("_domain", "_lang", "_source"), leaf))).withColumn("key", order_key(seed))
     found = rows.join(limits, ["_domain", "_lang", "_source"])
-    return found.where(_taken(found) > 0).select(*docs.columns)
+    times = F.least(_taken(found), F.lit(epochs))
+    copies = F.explode(F.sequence(F.lit(1), "_times")).alias("_epoch")
+    return found.withColumn("_times", times).where("_times > 0").select(*docs.columns, copies).drop("_epoch")

@@ -37,6 +37,8 @@ URL_RULES = [
 # others are curated.  Nodes that are not named weigh 1.
 MIX_WEIGHTS = {("crawl",): 1, ("curated",): 2, ("crawl", "en"): 2, ("curated", "en"): 3}
 MIX_SHARE = 0.8
+# How often a document of a short source may be repeated.
+MIX_EPOCHS = 4
 
 
 def domain() -> Column:
@@ -98,7 +100,7 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents to train on, and how often, to meet the target weights."""
     docs = read_table(spark, data_dir, "documents")
-    return mixing.mix(docs, domain(), MIX_WEIGHTS, MIX_SHARE)
+    return mixing.mix(docs, domain(), MIX_WEIGHTS, MIX_SHARE, MIX_EPOCHS)
 
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:

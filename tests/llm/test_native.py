@@ -96,3 +96,6 @@ def test_mix_meets_budgets(spark):
     assert 0.5 * every - 40 <= sum(tokens[r.doc_id] for r in kept.collect()) <= 0.5 * every
     assert mixing.keep_mixed(docs, F.lit("d"), {}, 1.0).count() == len(rows)
     assert mixing.mix(docs.limit(0), F.lit("d"), {}, 0.5).count() == 0
+    repeated = mixing.keep_mixed(docs, F.lit("d"), weights, 0.9, epochs=3)
+    assert repeated.columns == docs.columns
+    assert sorted(r.doc_id for r in repeated.collect()) == sorted(r.doc_id for r in taken)
