@@ -5,6 +5,9 @@ ratio of the measures below and the range it must lie in.  They are compiled
 into two boolean columns.  Everything is a built-in Spark function on one row,
 so nothing is shuffled and no text leaves the JVM.
 
+The stop-word rule holds only for documents whose ``lang`` has a list of stop
+words; all others pass it.  A region may follow the language, as in ``en-GB``.
+
 A null text counts as empty.  A text without words has ratios of zero, and
 fails the base rules because it is too short.
 """
@@ -17,14 +20,15 @@ from pyspark.sql import functions as F
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
 
-# Frequent function words of English, German, French and Spanish.  Running
-# text has them; lists, shouting and generated filler mostly don't.
-STOP_WORDS = """
-the of and to in a is that for was with be by on he it not are this from
-der die und das in von zu den mit sich des auf für ist im dem nicht ein eine als
-de la le et les des en un du une que est pour qui dans par sur au il
-de la que el en y a los se del las un por con no una su para es
-""".split()
+# Frequent function words by language.  Running text has them; lists, shouting
+# and generated filler mostly don't.
+STOP_WORDS = {
+    "en": "the of and to in a is that for was with be by on he it not are this from",
+    "de": "der die und das in von zu den mit sich des auf für ist im dem nicht ein eine als",
+    "fr": "de la le et les des en un du une que est pour qui dans par sur au il",
+    "es": "de la que el en y a los se del las un por con no una su para es",
+}
+ANY_STOP_WORD = sorted({word for words in STOP_WORDS.values() for word in words.split()})
 
 # (ratio, least, most); None leaves a side open.
 BASE_RULES = (
@@ -39,22 +43,27 @@ QUALITY_RULES = (
 )
 
 
-def _ratios() -> dict[str, Column]:
-    """What the rules compare, as numerator and denominator."""
+def _ratios(lang: Column) -> dict[str, Column]:
+    """What the rules compare, as numerator and denominator.
+
+    Nothing out of nothing lies in every range.
+    """
     one = F.lit(1)
+    language = F.lower(F.regexp_extract(lang, "^[A-Za-z]+", 0))
+    listed = F.coalesce(language.isin(*STOP_WORDS), F.lit(False)).cast("int")
     return {
         "n_words": (F.col("n_words"), one),
         "repeated_words": (F.col("n_repeat_words"), F.col("n_words")),
         "word_length": (F.col("word_chars"), F.col("n_words")),
         "symbols": (F.col("n_symbols"), F.col("n_words")),
-        "stop_words": (F.col("n_stop_words"), F.col("n_words")),
+        "stop_words": (F.col("n_stop_words") * listed, F.col("n_words") * listed),
         "repeated_lines": (F.col("n_dup_lines"), F.greatest("n_lines", one)),
     }
 
 
-def passes(rules) -> Column:
+def passes(rules, lang: Column) -> Column:
     """One condition that holds when every rule of the table holds."""
-    ratios, holds = _ratios(), F.lit(True)
+    ratios, holds = _ratios(lang), F.lit(True)
     for name, least, most in rules:
         part, whole = ratios[name]
         if least is not None:
@@ -106,7 +115,7 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
                 ).cast("long"),
                 "n_repeat_words": F.coalesce(_covered("_q_twice"), F.lit(0)).cast("long"),
                 "n_stop_words": F.size(
-                    F.filter("_q_words", lambda w: F.lower(w).isin(sorted(set(STOP_WORDS))))
+                    F.filter("_q_words", lambda w: F.lower(w).isin(ANY_STOP_WORD))
                 ).cast("long"),
             }
         )
@@ -116,18 +125,20 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 def judge(docs: DataFrame, rules=QUALITY_RULES) -> DataFrame:
     """Per document: its measures, ``base_failed`` and ``kept``."""
-    measured = measure(docs.select("doc_id", "text")).drop("text")
-    return measured.withColumn("base_failed", ~passes(BASE_RULES)).withColumn(
-        "kept", ~F.col("base_failed") & passes(rules)
+    measured, lang = measure(docs.select("doc_id", "text", "lang")).drop("text"), F.col("lang")
+    return (
+        measured.withColumn("base_failed", ~passes(BASE_RULES, lang))
+        .withColumn("kept", ~F.col("base_failed") & passes(rules, lang))
+        .drop("lang")
     )
 
 
 def keep_good(docs: DataFrame, rules=QUALITY_RULES) -> DataFrame:
     """The rows of ``docs`` whose text passes all rules, unchanged."""
     names = [f"c{i}" for i in range(len(docs.columns))]
-    text = names[docs.columns.index("text")]
+    text, lang = (names[docs.columns.index(c)] for c in ("text", "lang"))
     judged = measure(docs.toDF(*names), text)
     # A filter can't be pushed below a generator.  Pushed into the projection,
     # it would compute every measure anew wherever a rule names it.
-    verdict = F.explode(F.array(passes(BASE_RULES) & passes(rules))).alias("_q_kept")
+    verdict = F.explode(F.array(passes(BASE_RULES, F.col(lang)) & passes(rules, F.col(lang)))).alias("_q_kept")
     return judged.select(*names, verdict).where("_q_kept").select(*names).toDF(*docs.columns)
