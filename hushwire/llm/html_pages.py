@@ -104,7 +104,8 @@ def parse(source: str) -> Page:
         if not tag:
             continue
         if tag in RAW:
-            if not closing:
+            # Of these, only svg can be closed by its own tag.
+            if not closing and not (tag == "svg" and match[3].endswith("/")):
                 end = re.compile(f"</{tag}\\s*>", re.I).search(source, at)
                 at = end.end() if end else len(source)
             continue

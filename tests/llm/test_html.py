@@ -35,6 +35,11 @@ ODD = """<!DOCTYPE html><title>No</title><script>var t="</p><p>No";</script><nav
  three<p title="a > b">&lt;x&gt; 4 < 5&nbsp;!<p>Done.</article><footer>&copy; No</footer>"""
 
 
+def test_self_closed_svg_hides_no_text():
+    page = '<p>One<svg class="a"/> two<svg/> three<svg><title>No</title></svg> four<p>Five'
+    assert [n.text for n in parse(page).nodes if n.text] == ["One two three four", "Five"]
+
+
 def test_whole_text_in_page_order(spark):
     """A made-up page with unclosed tags, entities and markup in odd places."""
     rows = spark.createDataFrame([(0, ODD), (1, None), (2, ""), (3, "<div"), (4, "<p>" * 3000)], "i int, html string")
