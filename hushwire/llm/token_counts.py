@@ -70,15 +70,16 @@ class TokenCounter(dict):
     def count(self, text: str | None) -> int:
         if not text:
             return 0
-        if UNSETTLED.search(text):
-            return len(self.library.encode(text, add_special_tokens=False).ids)
         parts = self.special.split(text)
-        total = len(parts) - 1
-        for part in parts:
-            # A capital sigma becomes the same letter wherever it stands.
-            folded = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-            total += sum(map(self.__getitem__, PRE_TOKEN.findall(folded)))
-        return total
+        return len(parts) - 1 + sum(sum(map(self.__getitem__, self._split(part))) for part in parts)
+
+    def _split(self, text: str) -> list[str]:
+        """Pre-tokens of a text without special strings."""
+        if UNSETTLED.search(text):
+            folded = self.library.normalizer.normalize_str(text)
+            return [folded[a:b] for _, (a, b) in self.library.pre_tokenizer.pre_tokenize_str(folded)]
+        # A capital sigma becomes the same letter wherever it stands.
+        return PRE_TOKEN.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 
 
 @lru_cache(maxsize=2)

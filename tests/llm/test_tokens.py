@@ -64,6 +64,15 @@ def test_counts_equal_library(make_docs, odd_texts):
         assert (r.n_bytes, r.n_tokens, r.over_limit) == (len(text.encode()), want, want > 20)
 
 
+def test_texts_with_rare_characters_use_the_tables():
+    path = tokenizer_path("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    counter = token_counts.TokenCounter(library.to_str(), {})
+    text = f"Ünheardofword 5 € \U0001F600\U0001F600 ราคา السعر İ Σας J̌ {SPECIAL} It's"
+    assert counter.count(text) == len(library.encode(text, add_special_tokens=False).ids)
+    assert {"ünheardofword", "€", "'s"} <= counter.keys()
+
+
 def test_settled_characters_split_as_the_library_splits():
     split = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")).pre_tokenizer
     for code in range(0x110000):
