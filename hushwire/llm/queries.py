@@ -7,6 +7,7 @@ table it is meant for, and returns one row per document or page.
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,11 @@ from hushwire.llm import (
     mixing,
     near_dup,
     quality,
+    ranked_search,
+    repeated_lines,
     repeats,
     secret_scan,
+    token_alignment,
     token_counts,
     url_rules,
 )
@@ -108,3 +112,21 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages")
     found = pages.select("page_id", "url", html_pages.main_text(F.col("html"), PAGES).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_alignment_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers' tokens match in every document, to carry models over."""
+    a_model, b_model = Path(tokenizer("byte_bpe_50k.json")), Path(tokenizer("piece_bpe_32k.model"))
+    docs = read_table(spark, data_dir, "documents")
+    return token_alignment.alignment_digests(docs, a_model.read_text(), b_model.read_bytes())
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents closest to each benchmark item, to look for leaked answers."""
+    items = read_table(spark, data_dir, "benchmark")
+    return ranked_search.search(read_table(spark, data_dir, "documents"), items)
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without lines that many documents repeat."""
+    return repeated_lines.removal_digests(read_table(spark, data_dir, "documents"))
