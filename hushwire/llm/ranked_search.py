@@ -36,7 +36,7 @@ from hushwire.llm.storage import stored
 # Queries searched in one pass over the documents.
 QUERIES_AT_ONCE = 5_000
 # Documents and filled cells of one tree; they bound the memory of a task.
-RANGE_DOCS, RANGE_CELLS = 1 << 16, 4_000_000
+RANGE_DOCS, RANGE_CELLS = 1 << 14, 1_000_000
 # Spans opened together.
 OPENED = 2048
 # Parts into which one query's results are cut before the last merge.
