@@ -8,7 +8,9 @@ Two forms:
   force at its own ``seq``.  A later unblock never releases an earlier
   message.
 
-The as-of form shuffles messages once, by (receiver, sender, seq bucket).
+The as-of form decides on narrow rows (seq, receiver, sender), shuffled by
+(receiver, sender, seq bucket).  Message text is joined to the blocked rows
+once, afterwards.
 Inside a bucket, block events and messages of one pair are ordered by
 ``seq`` (a rule event before a message at the same ``seq``) and a running
 ``last`` gives the rule in force.  The state at the start of each bucket is
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from hushwire.functions.buckets import LONG_MIN, SeqBuckets
 
 MSG_PAIR = ["receiver", "sender"]
+MSG_KEY = ["seq", *MSG_PAIR]
 
 
 def filter_blocked(messages: DataFrame, active: DataFrame) -> DataFrame:
@@ -35,36 +38,26 @@ def filter_blocked(messages: DataFrame, active: DataFrame) -> DataFrame:
     return messages.join(blocks, MSG_PAIR, "left_anti")
 
 
-def flag_blocked_snapshot(messages: DataFrame, active: DataFrame, name: str = "blocked") -> DataFrame:
-    """Every message with a flag telling whether a fixed block list drops it."""
-    blocks = active.select(
-        F.col("user").alias("receiver"),
-        F.col("blocked_user").alias("sender"),
-        F.lit(True).alias("_hit"),
-    )
-    return (
-        messages.join(blocks, MSG_PAIR, "left")
-        .withColumn(name, F.coalesce(F.col("_hit"), F.lit(False)))
-        .drop("_hit")
-    )
+def blocked_by(messages: DataFrame, active: DataFrame) -> DataFrame:
+    """``seq``, ``receiver`` and ``sender`` of messages that a fixed block list drops."""
+    blocks = active.select(F.col("user").alias("receiver"), F.col("blocked_user").alias("sender"))
+    return messages.select(*MSG_KEY).join(blocks, MSG_PAIR, "left_semi").select(*MSG_KEY)
 
 
-def flag_blocked_asof(
+def blocked_asof(
     messages: DataFrame,
     events: DataFrame,
     buckets: SeqBuckets,
     initial: DataFrame | None = None,
-    name: str = "blocked",
 ) -> DataFrame:
-    """Every message with ``name`` true when its pair was blocked as of its seq.
+    """``seq``, ``receiver`` and ``sender`` of messages blocked as of their seq.
 
     ``events`` are decoded block events (user, blocked_user, seq, blocked).
     ``initial`` optionally holds active pairs (user, blocked_user) in force
     before every event, such as the state a previous run stored.
     ``buckets`` must cover the messages' ``seq`` range.
     """
-    msg_cols = messages.columns
-    msg = messages.withColumn("_b", buckets.of("seq"))
+    msg = messages.select(*MSG_KEY, buckets.of("seq").alias("_b"))
 
     ev = events.select(
         F.col("user").alias("receiver"),
@@ -106,27 +99,13 @@ def flag_blocked_asof(
 
     # One ordered pass per (pair, bucket): the carried state, the bucket's
     # events, then its messages; an event precedes a message at equal seq.
-    extra = [c for c in msg_cols if c not in (*MSG_PAIR, "seq")]
-    nulls = [F.lit(None).cast(messages.schema[c].dataType).alias(c) for c in extra]
+    cols = [*MSG_KEY, "_b", "_flag", "_kind"]
+    start = F.lit(LONG_MIN).cast("long").alias("seq")
+    no_flag = F.lit(None).cast("boolean").alias("_flag")
     rows = (
-        msg.select(*MSG_PAIR, "seq", "_b", *extra)
-        .withColumn("_flag", F.lit(None).cast("boolean"))
-        .withColumn("_kind", F.lit(2))
-        .unionByName(
-            ev.where(F.col("_b") >= 0).select(
-                *MSG_PAIR, "seq", "_b", *nulls, "_flag", F.lit(1).alias("_kind")
-            )
-        )
-        .unionByName(
-            carry.select(
-                *MSG_PAIR,
-                F.lit(LONG_MIN).cast("long").alias("seq"),
-                "_b",
-                *nulls,
-                "_flag",
-                F.lit(0).alias("_kind"),
-            )
-        )
+        msg.select(*MSG_KEY, "_b", no_flag, F.lit(2).alias("_kind"))
+        .unionByName(ev.where(F.col("_b") >= 0).withColumn("_kind", F.lit(1)).select(*cols))
+        .unionByName(carry.select(start, *MSG_PAIR, "_b", "_flag", F.lit(0).alias("_kind")))
     )
     w = (
         Window.partitionBy(*MSG_PAIR, "_b")
@@ -135,12 +114,25 @@ def flag_blocked_asof(
     )
     return (
         rows.withColumn("_state", F.last("_flag", ignorenulls=True).over(w))
-        .where(F.col("_kind") == 2)
-        .withColumn(name, F.coalesce(F.col("_state"), F.lit(False)))
-        .select(*msg_cols, name)
+        .where((F.col("_kind") == 2) & F.col("_state"))
+        .select(*MSG_KEY)
+        .distinct()
     )
 
 
+def flag_blocked_asof(
+    messages: DataFrame,
+    events: DataFrame,
+    buckets: SeqBuckets,
+    initial: DataFrame | None = None,
+    name: str = "blocked",
+) -> DataFrame:
+    """Every message with ``name`` true when its pair was blocked as of its seq."""
+    blocked = blocked_asof(messages, events, buckets, initial).withColumn(name, F.lit(True))
+    flagged = messages.join(blocked, MSG_KEY, "left")
+    return flagged.select(*messages.columns, F.coalesce(name, F.lit(False)).alias(name))
+
+
 def filter_blocked_asof(
     messages: DataFrame,
     events: DataFrame,
@@ -148,12 +140,8 @@ def filter_blocked_asof(
     initial: DataFrame | None = None,
 ) -> DataFrame:
     """Messages not blocked as of their own seq, columns unchanged."""
-    cols = messages.columns
-    return (
-        flag_blocked_asof(messages, events, buckets, initial, name="_blocked")
-        .where(~F.col("_blocked"))
-        .select(*cols)
-    )
+    kept = messages.join(blocked_asof(messages, events, buckets, initial), MSG_KEY, "left_anti")
+    return kept.select(*messages.columns)
 
 
 # Reference SQL (DuckDB) for both forms, over the dump tables.

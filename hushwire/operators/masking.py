@@ -10,10 +10,14 @@ Execution: a text is a row of runs, each made only of word characters or only
 of others.  Word boundaries make a banned word begin and end between runs, so
 every run of word characters in it is also a whole run of the text, and a word
 without any is itself one.  Each banned word is therefore filed under one of
-its runs, and joined to the messages that hold this run while the word is
-active.  Only these few words reach a message and its regex steps.  Earlier
-steps write nothing but '*', so they make no new run except of words of symbols
-with a '*'; those are tried on every message.
+its runs, and joined to the messages that hold this run.  Runs that no word is
+filed under are dropped first, by a bit set of hashes.  Only few words
+reach a message and its regex steps.  Earlier steps write nothing but '*', so
+they make no new run except of words of symbols with a '*'; those are tried on
+every message.
+
+A word's periods are one sorted list, searched by halves for the message's
+position.  The list of a word that came and went very often is cut by position.
 """
 
 from __future__ import annotations
@@ -26,10 +30,14 @@ from pyspark.sql import functions as F
 from hushwire.functions.buckets import LONG_MIN, SeqBuckets, buckets_for
 from hushwire.functions.text import BLANK_RE, WORD_CLASS, ascii_fold, word_mask, word_pattern
 
-MAX_WORD_BUCKETS = 1024
+# Periods of a word in one list, about, and the most parts a word is cut into.
+LIST_PERIODS = 10_000
+MAX_WORD_BUCKETS = 65_536
 # Words that are tried on every message are copied this often, so that their
 # join spreads over as many tasks.
 STAR_COPIES = 64
+# Size of the bit set: bits per filed word, and the least and greatest in all.
+BITS_PER_WORD, MIN_BITS, MAX_BITS = 16, 1 << 10, 1 << 26
 
 _WORD_RUN = f"{WORD_CLASS}+"
 _ANY_RUN = f"{_WORD_RUN}|{WORD_CLASS.replace('[', '[^', 1)}+"
@@ -37,10 +45,16 @@ _ANY_RUN = f"{_WORD_RUN}|{WORD_CLASS.replace('[', '[^', 1)}+"
 
 @dataclass(frozen=True)
 class Dictionary:
-    """Banned words by run and ``seq`` bucket: _run, _wb, lo, hi, entry."""
+    """Banned words by run: _run, _part, list, entry, periods, steps.
+
+    ``_part`` is the ``seq`` bucket for words that are cut, and -1 for others.
+    ``bits`` is one row with the bit set of ``n_bits`` run hashes.
+    """
 
     table: DataFrame
     buckets: SeqBuckets
+    bits: DataFrame
+    n_bits: int
 
 
 def _runs_to_file_under(word: Column) -> Column:
@@ -57,33 +71,51 @@ def _star_run(copy: Column) -> Column:
     return F.concat(F.lit("*"), copy.cast("string"))
 
 
+def _bit_of(run: str, n_bits: int) -> Column:
+    return F.xxhash64(run).bitwiseAND(F.lit(n_bits - 1))
+
+
+def _bit_set(runs: DataFrame, n_bits: int) -> DataFrame:
+    """One row: the bits of all runs, 64 to a number."""
+    bit = runs.select(_bit_of("_run", n_bits).alias("bit"))
+    ones = bit.select(F.shiftright("bit", 6).alias("at"), F.expr("shiftleft(1L, cast(bit & 63L as int))").alias("bits"))
+    zeros = runs.sparkSession.range(n_bits // 64).select(F.col("id").alias("at"), F.lit(0).cast("long").alias("bits"))
+    numbers = ones.union(zeros).groupBy("at").agg(F.bit_or("bits").alias("bits"))
+    return numbers.agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "bits"))), lambda n: n["bits"]).alias("bits"))
+
+
 def build_dictionary(intervals: DataFrame, bounds: tuple[int, int] | None) -> Dictionary:
     """Dictionary from word intervals ``(word, lo, hi)``, ``hi`` null when open.
 
-    ``bounds`` is the ``seq`` range of the messages to mask, or None for a
-    single bucket.  There are as many buckets as a word has intervals on
-    average, so a message meets few intervals of a word that came and went
-    often, and the table is at most about twice as long as the intervals.
+    ``bounds`` is the ``seq`` range of the messages to mask, or None where every
+    interval is open on both sides.  A column ``list`` may tell several word
+    lists apart, so that one lookup serves all of them.
     """
+    if "list" not in intervals.columns:
+        intervals = intervals.withColumn("list", F.lit(0))
     words = intervals.where(~F.col("word").rlike(BLANK_RE))
-    b = buckets_for(None, 1)
-    if bounds is not None:
-        stats = words.agg(F.count_distinct("word").alias("v"), F.count(F.lit(1)).alias("n")).first()
-        b = buckets_for(bounds, min(MAX_WORD_BUCKETS, stats["n"] // max(stats["v"], 1)))
+    sizes = words.groupBy("list", "word").agg(F.count("*").alias("n"))
+    stats = sizes.agg(F.count("*").alias("words"), F.max("n").alias("most")).first()
+    b = buckets_for(bounds, min(MAX_WORD_BUCKETS, (stats["most"] or 0) // LIST_PERIODS))
     lo, hi = F.col("lo"), F.col("hi")
+    part = F.lit(-1).cast("long")
     if b.count > 1:
-        words = words.where((hi.isNull() | (hi > F.lit(b.origin))) & (lo < F.lit(b.end)))
-    last = F.lit(b.count - 1).cast("long")
+        words = words.join(sizes, ["list", "word"]).where(hi.isNull() | (hi > F.lit(b.origin))).where(lo < F.lit(b.end))
+        last = F.when(hi.isNull(), F.lit(b.count - 1).cast("long")).otherwise(b.of(hi - 1))
+        part = F.explode(F.when(F.col("n") > LIST_PERIODS, F.sequence(b.of(lo), last)).otherwise(F.array(part)))
+    listed = words.select("list", "word", F.struct("lo", "hi").alias("period"), part.alias("_part"))
+    listed = listed.groupBy("list", "word", "_part").agg(F.array_sort(F.collect_set("period")).alias("periods"))
     word = F.col("word")
-    entry = F.struct(word, word_pattern(word).alias("pattern"), word_mask(word).alias("mask"))
-    table = words.select(
-        "lo",
-        "hi",
-        entry.alias("entry"),
-        F.explode(F.sequence(b.of(lo), F.when(hi.isNull(), last).otherwise(b.of(hi - 1)))).alias("_wb"),
-        _runs_to_file_under(word).alias("_runs"),
+    table = listed.select(
+        "list",
+        "_part",
+        "periods",
+        F.filter(F.array(*[F.lit(1 << k) for k in range(30, -1, -1)]), lambda s: s <= F.size("periods")).alias("steps"),
+        F.struct(word, word_pattern(word).alias("pattern"), word_mask(word).alias("mask")).alias("entry"),
+        F.explode(_runs_to_file_under(word)).alias("_run"),
     )
-    return Dictionary(table.select("lo", "hi", "entry", "_wb", F.explode("_runs").alias("_run")), b)
+    n_bits = 1 << (min(MAX_BITS, max(MIN_BITS, BITS_PER_WORD * stats["words"])) - 1).bit_length()
+    return Dictionary(table, b, _bit_set(words.select(F.explode(_runs_to_file_under(word)).alias("_run")), n_bits), n_bits)
 
 
 def snapshot_intervals(active_words: DataFrame) -> DataFrame:
@@ -106,25 +138,39 @@ def asof_intervals(word_events: DataFrame, initial: DataFrame | None = None) ->
     return change_intervals(ev, WORD, "active", lo="lo", hi="hi")
 
 
-def _candidates(texts: DataFrame, d: Dictionary, text: str) -> DataFrame:
-    """Per ``seq``, the sorted words that may occur in its message: ``_cands``.
+def _in_force() -> Column:
+    """Whether one of the sorted ``periods`` holds ``seq``: a search by halves."""
+    started = F.aggregate(
+        "steps",
+        F.lit(0),
+        lambda n, step: F.when(F.get("periods", n + step - 1)["lo"] <= F.col("seq"), n + step).otherwise(n),
+    )
+    last = F.get("periods", started - 1)
+    return (started > 0) & (last["hi"].isNull() | (F.col("seq") < last["hi"]))
+
 
-    Messages that share a ``seq`` share the list; a word that a text does not
-    hold leaves it as it is.
+def held_words(texts: DataFrame, d: Dictionary, keys: list[str], text: str = "text") -> DataFrame:
+    """Words in force that may occur in a message: ``keys``, ``list`` and ``entry``.
+
+    ``keys`` name the message and include ``seq``.  Messages that share them may
+    get each other's words; a word that a text does not hold leaves it as it is.
     """
     runs = F.regexp_extract_all(ascii_fold(F.col(text)), F.lit(_ANY_RUN), F.lit(0))
     star = _star_run(F.pmod("seq", F.lit(STAR_COPIES)))
-    held = texts.select(
-        "seq",
-        d.buckets.of("seq").alias("_wb"),
-        F.explode(F.array_append(F.array_distinct(runs), star)).alias("_run"),
-    )
-    return (
-        held.join(d.table, ["_run", "_wb"])
-        .where((F.col("lo") <= F.col("seq")) & (F.col("hi").isNull() | (F.col("seq") < F.col("hi"))))
-        .groupBy("seq")
-        .agg(F.array_sort(F.collect_set("entry")).alias("_cands"))
-    )
+    held = texts.select(*keys, F.explode(F.array_append(F.array_distinct(runs), star)).alias("_run"))
+    bit = _bit_of("_run", d.n_bits)
+    bits = F.get(d.bits.scalar(), F.shiftright(bit, 6))
+    held = held.where(F.getbit(bits, bit.bitwiseAND(F.lit(63))) == 1)
+    on = ["_run"]
+    if d.buckets.count > 1:
+        on = ["_run", "_part"]
+        held = held.withColumn("_part", F.explode(F.array(F.lit(-1).cast("long"), d.buckets.of("seq"))))
+    return held.join(d.table, on).where(_in_force()).select(*keys, "list", "entry")
+
+
+def word_list(entry: Column) -> Column:
+    """Aggregate: a message's words in the order in which they apply."""
+    return F.array_sort(F.collect_set(entry))
 
 
 def mask_with(
@@ -133,46 +179,53 @@ def mask_with(
     text: str = "text",
     out: str = "text",
     words_out: str | None = None,
+) -> DataFrame:
+    """Mask ``text`` into ``out``; optionally list the words that changed it."""
+    found = held_words(messages, d, ["seq"], text).groupBy("seq").agg(word_list(F.col("entry")).alias("_words"))
+    masked = apply_words(messages.join(found, "seq", "left"), "_words", text, out, words_out)
+    new = [c for c in (out, words_out) if c and c not in messages.columns]
+    return masked.select(*messages.columns, *new)
+
+
+def apply_words(
+    df: DataFrame,
+    words: str,
+    text: str = "text",
+    out: str = "text",
+    words_out: str | None = None,
     when: Column | None = None,
-    texts: DataFrame | None = None,
 ) -> DataFrame:
-    """Mask ``text`` into ``out``; optionally list the words that changed it.
+    """Mask ``text`` with the word list in column ``words``, which may be null.
 
     ``when`` restricts masking to rows where it holds; other rows get null
-    in ``out`` (and ``words_out``).  ``texts`` may name a cheaper table with
-    the same ``seq`` and text, such as the messages before they were judged,
-    in which to look for words.
+    in ``out`` (and ``words_out``).
     """
-    cols = list(messages.columns)
-    df = messages.join(_candidates(messages if texts is None else texts, d, text), "seq", "left")
     if when is not None:
-        df = df.withColumn("_cands", F.when(when, F.col("_cands")))
+        df = df.withColumn(words, F.when(when, F.col(words)))
     original = F.col(text)
     if words_out is None:
         masked = F.aggregate(
-            F.col("_cands"),
+            F.col(words),
             original,
             lambda acc, e: F.regexp_replace(acc, e["pattern"], e["mask"]),
         )
         result = F.coalesce(masked, original)
         result = result if when is None else F.when(when, result)
-        keep = [c for c in cols if c != out]
-        return _once(df, keep, {out: result}).select(*cols, *([] if out in cols else [out]))
+        return _once(df, [c for c in df.columns if c != out], {out: result})
     # Keep every intermediate text so that each regex runs once, then list
     # the words whose step changed the text.
     steps = F.aggregate(
-        F.col("_cands"),
+        F.col(words),
         F.array(original),
         lambda acc, e: F.array_append(
             acc, F.regexp_replace(F.element_at(acc, -1), e["pattern"], e["mask"])
         ),
     )
-    keep = [c for c in cols if c not in (out, words_out)]
-    df = _once(df, [*keep, "_cands"], {"_steps": steps})
+    df = _once(df, [c for c in df.columns if c not in ({out, words_out} - {text})], {"_steps": steps})
     changed = F.transform(
         F.filter(
             F.transform(
-                F.col("_cands"),
+                F.col(words),
                 lambda e, i: F.struct(
                     e["word"].alias("w"),
                     (F.element_at(F.col("_steps"), i + 1) != F.element_at(F.col("_steps"), i + 2)).alias("c"),
@@ -182,13 +235,11 @@ def mask_with(
         ),
         lambda x: x["w"],
     )
-    no_words = F.array().cast("array<string>")
     masked = F.coalesce(F.element_at(F.col("_steps"), -1), original)
-    words = F.coalesce(changed, no_words)
+    listed = F.coalesce(changed, F.array().cast("array<string>"))
     if when is not None:
-        masked, words = F.when(when, masked), F.when(when, words)
-    df = df.withColumn(words_out, words).withColumn(out, masked)
-    return df.select(*cols, *[c for c in (out, words_out) if c not in cols])
+        masked, listed = F.when(when, masked), F.when(when, listed)
+    return df.withColumn(words_out, listed).withColumn(out, masked).drop("_steps")
 
 
 def _once(df: DataFrame, keep: list[str], values: dict[str, Column]) -> DataFrame:

@@ -6,8 +6,9 @@ had blocked its sender as of its ``seq``; otherwise its text is masked with
 the words banned as of its ``seq``.  Blocking comes first, so a blocked
 message is never masked.  Later rule changes never revise earlier messages.
 
-The plan shuffles messages for the as-of block rule, and joins each to the few
-banned words that may occur in it.
+The plan decides on narrow rows first: which messages are blocked, and which few
+banned words may occur in each.  Message text is then joined to these decisions
+once.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hushwire.functions.buckets import buckets_for
 from hushwire.functions.text import encode_fields
-from hushwire.operators.blocking import flag_blocked_asof, flag_blocked_snapshot
+from hushwire.operators.blocking import MSG_PAIR, blocked_asof, blocked_by, flag_blocked_asof
 from hushwire.operators.decode import (
     decode_block_events,
     decode_messages,
@@ -28,10 +29,13 @@ from hushwire.operators.decode import (
     require_well_formed,
 )
 from hushwire.operators.masking import (
+    Dictionary,
+    apply_words,
     asof_intervals,
     build_dictionary,
-    mask_with,
+    held_words,
     snapshot_intervals,
+    word_list,
 )
 from hushwire.operators.rules import active_banned_words, active_blocks
 from hushwire.sources.records import BANNED_WORDS, BLOCKED_USERS, MESSAGES
@@ -90,6 +94,38 @@ def verdict_column(blocked: Column, text: Column, delivered: Column) -> Column:
     )
 
 
+def with_decisions(messages: DataFrame, blocked: list[DataFrame], d: Dictionary) -> DataFrame:
+    """Messages with ``blocked_0`` and ``words_0``, ``blocked_1`` and so on.
+
+    Each of ``blocked`` holds the keys of messages that one way of judging
+    drops; its words are those of the same ``list`` number in ``d``.
+    """
+    keys = ["seq", "_pair"]
+    pair = F.xxhash64(*MSG_PAIR).alias("_pair")
+    messages = messages.select("*", pair)
+    found = held_words(messages, d, keys)
+    for i, dropped in enumerate(blocked):
+        dropped = dropped.select("seq", pair, F.lit(i).alias("list"))
+        found = found.unionByName(dropped, allowMissingColumns=True)
+    columns = []
+    for i in range(len(blocked)):
+        mine, entry = F.col("list") == i, F.col("entry")
+        columns += [
+            F.bool_or(mine & entry.isNull()).alias(f"blocked_{i}"),
+            word_list(F.when(mine, entry)).alias(f"words_{i}"),
+        ]
+    joined = messages.join(found.groupBy(*keys).agg(*columns), keys, "left").drop("_pair")
+    return joined.fillna(False, [f"blocked_{i}" for i in range(len(blocked))])
+
+
+def _judged(messages: DataFrame, blocked: DataFrame, d: Dictionary, words_out: str | None = None) -> DataFrame:
+    decided = with_decisions(messages, [blocked], d).withColumnRenamed("blocked_0", "blocked")
+    masked = apply_words(decided, "words_0", "text", "delivered_text", words_out, ~F.col("blocked"))
+    verdict = verdict_column(F.col("blocked"), F.col("text"), F.col("delivered_text")).alias("verdict")
+    words = [words_out] if words_out else []
+    return masked.select(*messages.columns, "blocked", "delivered_text", *words, verdict)
+
+
 def judge_asof(
     messages: DataFrame,
     block_events: DataFrame,
@@ -106,20 +142,9 @@ def judge_asof(
     size; ``initial_*`` hold rules stored by an earlier run.
     """
     bb = buckets_for(bounds, block_bucket_count(n_messages))
-    flagged = flag_blocked_asof(messages, block_events, bb, initial_blocks)
+    blocked = blocked_asof(messages, block_events, bb, initial_blocks)
     d = build_dictionary(asof_intervals(word_events, initial_words), bounds)
-    masked = mask_with(
-        flagged,
-        d,
-        text="text",
-        out="delivered_text",
-        words_out=words_out,
-        when=~F.col("blocked"),
-        texts=messages,
-    )
-    return masked.withColumn(
-        "verdict", verdict_column(F.col("blocked"), F.col("text"), F.col("delivered_text"))
-    )
+    return _judged(messages, blocked, d, words_out)
 
 
 def block_decisions(dumps: dict[str, DataFrame]) -> DataFrame:
@@ -138,12 +163,8 @@ def judge_snapshot(
     messages: DataFrame, block_events: DataFrame, word_events: DataFrame
 ) -> DataFrame:
     """Decoded messages judged against the final block and word lists."""
-    flagged = flag_blocked_snapshot(messages, active_blocks(block_events))
     d = build_dictionary(snapshot_intervals(active_banned_words(word_events)), None)
-    masked = mask_with(flagged, d, out="delivered_text", when=~F.col("blocked"), texts=messages)
-    return masked.withColumn(
-        "verdict", verdict_column(F.col("blocked"), F.col("text"), F.col("delivered_text"))
-    )
+    return _judged(messages, blocked_by(messages, active_blocks(block_events)), d)
 
 
 def moderation_verdicts(
@@ -211,24 +232,24 @@ def moderate_snapshot(dumps: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame
 def asof_vs_snapshot(dumps: dict[str, DataFrame]) -> DataFrame:
     """Messages whose verdict or delivered text depends on rule timing.
 
-    Both judgements run over the same decoded rows in one plan; exact
-    repeats give one row per ``seq``.
+    One lookup finds the words of both lists; exact repeats give one row per
+    ``seq``.
     """
     chat = dumps[MESSAGES]
     bounds, n = message_stats(chat)
     d = decode_dumps(dumps)
     bb = buckets_for(bounds, block_bucket_count(n))
-    flagged = flag_blocked_asof(d.messages, d.block_events, bb, name="_asof_blocked")
-    flagged = flag_blocked_snapshot(flagged, active_blocks(d.block_events), name="_snap_blocked")
-    asof_dict = build_dictionary(asof_intervals(d.word_events), bounds)
-    snap_dict = build_dictionary(snapshot_intervals(active_banned_words(d.word_events)), None)
-    both = mask_with(flagged, asof_dict, out="asof_text", when=~F.col("_asof_blocked"), texts=d.messages)
-    both = mask_with(both, snap_dict, out="snapshot_text", when=~F.col("_snap_blocked"), texts=d.messages)
+    blocked = [blocked_asof(d.messages, d.block_events, bb), blocked_by(d.messages, active_blocks(d.block_events))]
+    words = [asof_intervals(d.word_events), snapshot_intervals(active_banned_words(d.word_events))]
+    listed = [w.withColumn("list", F.lit(i)) for i, w in enumerate(words)]
+    both = with_decisions(d.messages, blocked, build_dictionary(listed[0].unionByName(listed[1]), bounds))
+    both = apply_words(both, "words_0", out="asof_text", when=~F.col("blocked_0"))
+    both = apply_words(both, "words_1", out="snapshot_text", when=~F.col("blocked_1"))
     both = both.withColumn(
-        "asof_verdict", verdict_column(F.col("_asof_blocked"), F.col("text"), F.col("asof_text"))
+        "asof_verdict", verdict_column(F.col("blocked_0"), F.col("text"), F.col("asof_text"))
     ).withColumn(
         "snapshot_verdict",
-        verdict_column(F.col("_snap_blocked"), F.col("text"), F.col("snapshot_text")),
+        verdict_column(F.col("blocked_1"), F.col("text"), F.col("snapshot_text")),
     )
     differs = (F.col("asof_verdict") != F.col("snapshot_verdict")) | ~(
         F.col("asof_text").eqNullSafe(F.col("snapshot_text"))
