@@ -80,6 +80,12 @@ def _is_word_char(ch: Column) -> Column:
     return ch.rlike(r"\A" + WORD_CLASS + r"\z")
 
 
+def quoted(literal: Column | str) -> Column:
+    """Java regex that matches a text as it is, the way ``Pattern.quote`` does it."""
+    escaped = F.replace(col(literal), F.lit(r"\E"), F.lit(r"\E\\E\Q"))
+    return F.concat(F.lit(r"\Q"), escaped, F.lit(r"\E"))
+
+
 def word_pattern(word: Column | str) -> Column:
     """Java regex matching the word literally between two word boundaries.
 
@@ -87,8 +93,8 @@ def word_pattern(word: Column | str) -> Column:
     characters match exactly.  A boundary sits between a word character and
     a non-word character or the edge of the text, so the look-around used on
     each side depends on whether the word itself starts or ends with a word
-    character.  The word is quoted the way ``Pattern.quote`` does it, so
-    regex-like words (``\\E``, ``a.b``) match literally.
+    character.  The word is quoted, so regex-like words (``\\E``, ``a.b``)
+    match literally.
     """
     w = col(word)
     first = F.substring(w, 1, 1)
@@ -99,10 +105,7 @@ def word_pattern(word: Column | str) -> Column:
     trail = F.when(_is_word_char(last), F.lit(f"(?!{WORD_CLASS})")).otherwise(
         F.lit(f"(?={WORD_CLASS})")
     )
-    quoted = F.concat(
-        F.lit(r"\Q"), F.replace(w, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E")
-    )
-    return F.concat(F.lit("(?i)"), lead, quoted, trail)
+    return F.concat(F.lit("(?i)"), lead, quoted(w), trail)
 
 
 def word_mask(word: Column | str) -> Column:

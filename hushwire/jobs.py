@@ -29,7 +29,7 @@ from hushwire.operators.decode import (
     misrouted_records,
 )
 from hushwire.operators.masking import censor, censor_asof, shadowed_words
-from hushwire.plans import moderation, reports, runs
+from hushwire.plans import inboxes, moderation, reports, runs, word_review
 from hushwire.plans.moderation import block_bucket_count, message_stats
 from hushwire.session import job_dir
 from hushwire.sources.outbox import read_outbox
@@ -410,3 +410,31 @@ def banned_word_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_word_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_word_hits(_verdicts(spark, data_dir, words_out="words"))
+
+
+# --- delivered messages --------------------------------------------------------
+
+
+def _delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Delivered messages, stored once for jobs that read them several times."""
+    columns = ["seq", *inboxes.SAME, "delivered_text"]
+    kept = _verdicts(spark, data_dir).where("verdict != 'blocked'").select(*columns)
+    return _write_read(kept, os.path.join(job_dir(spark, name), "delivered"))
+
+
+def build_inboxes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    messages = inboxes.inbox_messages(_delivered(spark, data_dir, "build_inboxes"))
+    path = job_dir(spark, "inboxes")
+    inboxes.write_inboxes(messages, path)
+    return spark.read.schema(messages.schema).parquet(path)
+
+
+def banned_word_evasions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    delivered = _delivered(spark, data_dir, "banned_word_evasions")
+    return word_review.readable_words(delivered, _words(spark, data_dir), seq_range(delivered))
+
+
+def preview_banned_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    active = rules.active_banned_words(_words(spark, data_dir))
+    words = word_review.new_words(read_outbox(spark, data_dir, "word_changes"), active)
+    return word_review.preview_words(_delivered(spark, data_dir, "preview_banned_words"), words)

@@ -68,10 +68,12 @@ def malformed_records(records: DataFrame, topic: str) -> DataFrame:
 
 
 def malformed_all(dumps: dict[str, DataFrame]) -> DataFrame:
-    """Reject table over all topics: topic, seq, key, value, fields."""
+    """Reject table over all topics: topic, seq, key, value, fields, and the
+    partition and offset where records have them."""
     parts = [
         malformed_records(df, topic).select(
-            F.lit(topic).alias("topic"), "seq", "key", "value", "fields"
+            F.lit(topic).alias("topic"), "seq", "key", "value", "fields",
+            *[c for c in ("partition", "offset") if c in df.columns],
         )
         for topic, df in dumps.items()
     ]

@@ -22,6 +22,7 @@ position.  The list of a word that came and went very often is cut by position.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -84,12 +85,17 @@ def _bit_set(runs: DataFrame, n_bits: int) -> DataFrame:
     return numbers.agg(F.transform(F.array_sort(F.collect_list(F.struct("at", "bits"))), lambda n: n["bits"]).alias("bits"))
 
 
-def build_dictionary(intervals: DataFrame, bounds: tuple[int, int] | None) -> Dictionary:
+def build_dictionary(
+    intervals: DataFrame,
+    bounds: tuple[int, int] | None,
+    file_under: Callable[[Column], Column] = _runs_to_file_under,
+) -> Dictionary:
     """Dictionary from word intervals ``(word, lo, hi)``, ``hi`` null when open.
 
     ``bounds`` is the ``seq`` range of the messages to mask, or None where every
     interval is open on both sides.  A column ``list`` may tell several word
-    lists apart, so that one lookup serves all of them.
+    lists apart, so that one lookup serves all of them.  ``file_under`` gives the
+    pieces of text under which to file a word.
     """
     if "list" not in intervals.columns:
         intervals = intervals.withColumn("list", F.lit(0))
@@ -112,10 +118,10 @@ def build_dictionary(intervals: DataFrame, bounds: tuple[int, int] | None) -> Di
         "periods",
         F.filter(F.array(*[F.lit(1 << k) for k in range(30, -1, -1)]), lambda s: s <= F.size("periods")).alias("steps"),
         F.struct(word, word_pattern(word).alias("pattern"), word_mask(word).alias("mask")).alias("entry"),
-        F.explode(_runs_to_file_under(word)).alias("_run"),
+        F.explode(file_under(word)).alias("_run"),
     )
     n_bits = 1 << (min(MAX_BITS, max(MIN_BITS, BITS_PER_WORD * stats["words"])) - 1).bit_length()
-    return Dictionary(table, b, _bit_set(words.select(F.explode(_runs_to_file_under(word)).alias("_run")), n_bits), n_bits)
+    return Dictionary(table, b, _bit_set(words.select(F.explode(file_under(word)).alias("_run")), n_bits), n_bits)
 
 
 def snapshot_intervals(active_words: DataFrame) -> DataFrame:
@@ -149,15 +155,21 @@ def _in_force() -> Column:
     return (started > 0) & (last["hi"].isNull() | (F.col("seq") < last["hi"]))
 
 
-def held_words(texts: DataFrame, d: Dictionary, keys: list[str], text: str = "text") -> DataFrame:
+def runs_of(text: str) -> Column:
+    """The distinct runs of a text, and one for the words that are tried on all."""
+    runs = F.regexp_extract_all(ascii_fold(text), F.lit(_ANY_RUN), F.lit(0))
+    return F.array_append(F.array_distinct(runs), _star_run(F.pmod("seq", F.lit(STAR_COPIES))))
+
+
+def held_words(texts: DataFrame, d: Dictionary, keys: list[str], pieces: Column | None = None) -> DataFrame:
     """Words in force that may occur in a message: ``keys``, ``list`` and ``entry``.
 
-    ``keys`` name the message and include ``seq``.  Messages that share them may
-    get each other's words; a word that a text does not hold leaves it as it is.
+    ``keys`` name the message.  Messages that share them may get each other's
+    words; a word that a text does not hold leaves it as it is.  ``pieces`` are
+    what words are filed under, by default the runs of ``text``.
     """
-    runs = F.regexp_extract_all(ascii_fold(F.col(text)), F.lit(_ANY_RUN), F.lit(0))
-    star = _star_run(F.pmod("seq", F.lit(STAR_COPIES)))
-    held = texts.select(*keys, F.explode(F.array_append(F.array_distinct(runs), star)).alias("_run"))
+    pieces = runs_of("text") if pieces is None else pieces
+    held = texts.select(*{*keys, "seq"}, F.explode(pieces).alias("_run"))
     bit = _bit_of("_run", d.n_bits)
     bits = F.get(d.bits.scalar(), F.shiftright(bit, 6))
     held = held.where(F.getbit(bits, bit.bitwiseAND(F.lit(63))) == 1)
@@ -181,7 +193,7 @@ def mask_with(
     words_out: str | None = None,
 ) -> DataFrame:
     """Mask ``text`` into ``out``; optionally list the words that changed it."""
-    found = held_words(messages, d, ["seq"], text).groupBy("seq").agg(word_list(F.col("entry")).alias("_words"))
+    found = held_words(messages, d, ["seq"], runs_of(text)).groupBy("seq").agg(word_list(F.col("entry")).alias("_words"))
     masked = apply_words(messages.join(found, "seq", "left"), "_words", text, out, words_out)
     new = [c for c in (out, words_out) if c and c not in messages.columns]
     return masked.select(*messages.columns, *new)

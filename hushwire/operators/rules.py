@@ -9,8 +9,6 @@ a hot key therefore costs one partial row per task, not a skewed task.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -285,10 +283,6 @@ def top_blocked_senders(active: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
-
-
 # Reference SQL (DuckDB) for the rule-state jobs, over the dump tables.
 _B, _W, _BLANK = DECODED_BLOCK_EVENTS_SQL, DECODED_WORD_EVENTS_SQL, BLANK_SQL_RE
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hushwire.functions.buckets import buckets_for
 from hushwire.functions.text import encode_fields
-from hushwire.operators.blocking import MSG_PAIR, blocked_asof, blocked_by, flag_blocked_asof
+from hushwire.operators.blocking import MSG_KEY, MSG_PAIR, blocked_asof, blocked_by, flag_blocked_asof
 from hushwire.operators.decode import (
     decode_block_events,
     decode_messages,
@@ -37,7 +37,7 @@ from hushwire.operators.masking import (
     snapshot_intervals,
     word_list,
 )
-from hushwire.operators.rules import active_banned_words, active_blocks
+from hushwire.operators.rules import PAIR, WORD, active_banned_words, active_blocks
 from hushwire.sources.records import BANNED_WORDS, BLOCKED_USERS, MESSAGES
 
 # Messages per seq bucket of the block rule; more buckets spread a busy
@@ -64,11 +64,28 @@ class Decoded:
     word_events: DataFrame
 
 
+# What tells records of one position apart in a broker topic.
+RECORD_ID = ["partition", "offset"]
+
+
+def _last_at_each_position(events: DataFrame, keys: list[str], flag: str) -> DataFrame:
+    """Of a rule's events that share a ``seq``, the last by partition and offset."""
+    if not set(RECORD_ID) <= set(events.columns):
+        return events
+    return events.groupBy(*keys, "seq").agg(F.max_by(flag, F.struct(*RECORD_ID)).alias(flag))
+
+
 def decode_dumps(dumps: dict[str, DataFrame]) -> Decoded:
+    """Typed messages and rule events.
+
+    Records may carry ``partition`` and ``offset``.  Their ``seq`` is then a
+    time that different records may share: a message sees all rule events of
+    its own time, the last of which holds.
+    """
     return Decoded(
         messages=decode_messages(dumps[MESSAGES]),
-        block_events=decode_block_events(dumps[BLOCKED_USERS]),
-        word_events=decode_word_events(dumps[BANNED_WORDS]),
+        block_events=_last_at_each_position(decode_block_events(dumps[BLOCKED_USERS]), PAIR, "blocked"),
+        word_events=_last_at_each_position(decode_word_events(dumps[BANNED_WORDS]), WORD, "active"),
     )
 
 
@@ -103,9 +120,12 @@ def with_decisions(messages: DataFrame, blocked: list[DataFrame], d: Dictionary)
     keys = ["seq", "_pair"]
     pair = F.xxhash64(*MSG_PAIR).alias("_pair")
     messages = messages.select("*", pair)
+    if set(RECORD_ID) <= set(messages.columns):
+        keys = RECORD_ID
+        blocked = [messages.select(*keys, *MSG_KEY).join(b, MSG_KEY, "left_semi") for b in blocked]
     found = held_words(messages, d, keys)
     for i, dropped in enumerate(blocked):
-        dropped = dropped.select("seq", pair, F.lit(i).alias("list"))
+        dropped = dropped.select("*", pair).select(*keys, F.lit(i).alias("list"))
         found = found.unionByName(dropped, allowMissingColumns=True)
     columns = []
     for i in range(len(blocked)):
@@ -172,7 +192,7 @@ def moderation_verdicts(
     message_filter: Column | None = None,
     initial_blocks: DataFrame | None = None,
     initial_words: DataFrame | None = None,
-    bounds: tuple[int, int] | None = None,
+    stats: tuple[tuple[int, int] | None, int] | None = None,
     words_out: str | None = None,
 ) -> DataFrame:
     """One row per decoded message with the decision made, rules as of its seq.
@@ -180,15 +200,13 @@ def moderation_verdicts(
     Columns: seq, ts, key, message_id, sender, receiver, text,
     delivered_text (null when blocked), verdict, and ``words_out`` when
     asked for.  ``message_filter`` limits which message records are judged;
-    rules still come from every rule record.
+    rules still come from every rule record.  ``stats`` is the result of
+    :func:`message_stats` where the caller knows it.
     """
     chat = dumps[MESSAGES]
     if message_filter is not None:
         chat = chat.where(message_filter)
-    if bounds is None:
-        bounds, n = message_stats(chat)
-    else:
-        n = 0
+    bounds, n = stats or message_stats(chat)
     d = decode_dumps({**dumps, MESSAGES: chat})
     return judge_asof(
         d.messages,
@@ -203,9 +221,10 @@ def moderation_verdicts(
 
 
 def delivered_records(verdicts: DataFrame) -> DataFrame:
-    """Delivered messages as wire records: seq, key, value."""
+    """Delivered messages as wire records: seq (or partition and offset), key, value."""
+    position = RECORD_ID if set(RECORD_ID) <= set(verdicts.columns) else ["seq"]
     return verdicts.where(F.col("verdict") != F.lit("blocked")).select(
-        "seq",
+        *position,
         "key",
         encode_fields("message_id", "sender", "receiver", "delivered_text").alias("value"),
     )

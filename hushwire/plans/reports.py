@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hushwire.functions.dates import utc_date
-from hushwire.operators.rules import union_all
 
 SAMPLE_SCALE = 1_000_000
 
@@ -230,7 +229,6 @@ __all__ = [
     "receiver_exposure",
     "review_sample",
     "self_blocks",
-    "union_all",
     "unused_blocks",
     "verdict_counts_by_receiver",
     "verdict_counts_by_sender",

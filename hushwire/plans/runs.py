@@ -2,9 +2,9 @@
 
 * :func:`moderate_run` / :func:`moderate_incremental` moderate the log in
   consecutive periods.  Each run starts from the block and word state the
-  previous run stored, appends its delivered records under its own run id
-  and stores the new state.  A rerun overwrites only its own partition and
-  state, so together the runs equal one full replay.
+  previous runs stored, appends its delivered records under its own run id
+  and stores the rules it changed.  A rerun overwrites only its own partition
+  and changes, so together the runs equal one full replay.
 * :func:`moderate_window` re-moderates the messages created in one time
   window against every rule event before each message, overwriting only
   that window's output.
@@ -24,10 +24,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hushwire.operators.decode import decode_block_events, decode_word_events, malformed_all
-from hushwire.operators.rules import PAIR, WORD, merge_state
-from hushwire.plans.moderation import VERDICT_COLUMNS, delivered_records, moderation_verdicts
-from hushwire.sources.records import BANNED_WORDS, BLOCKED_USERS
+from hushwire.operators.decode import malformed_all
+from hushwire.operators.rules import merge_state
+from hushwire.plans.moderation import VERDICT_COLUMNS, decode_dumps, delivered_records, moderation_verdicts
+from hushwire.plans.state import BLOCKS, WORDS, read_rules, store_rules
+from hushwire.sources.records import MESSAGES
 
 DAY_NS = 86_400_000_000_000
 
@@ -40,43 +41,25 @@ def period_of(seq: Column, period: int) -> Column:
     return F.floor(seq.cast("decimal(20,0)") / F.lit(period).cast("decimal(20,0)")).cast("long")
 
 
-def run_ids(dumps: dict[str, DataFrame], period: int) -> list[int]:
-    """The periods that hold at least one record; one small row per period."""
-    ids = None
-    for df in dumps.values():
-        part = df.select(period_of(F.col("seq"), period).alias("run")).distinct()
-        ids = part if ids is None else ids.union(part)
-    return sorted({int(r["run"]) for r in ids.distinct().collect()})
-
-
-def _state_path(out_dir: str, kind: str, run: int) -> str:
-    return os.path.join(out_dir, "state", kind, f"run={run}")
+def run_sizes(dumps: dict[str, DataFrame], period: int) -> dict[int, int]:
+    """Messages per period that holds any record; one small row per period."""
+    runs = None
+    for topic, df in dumps.items():
+        part = df.select(period_of(F.col("seq"), period).alias("run"), F.lit(int(topic == MESSAGES)).alias("n"))
+        runs = part if runs is None else runs.union(part)
+    return {int(r["run"]): int(r["n"]) for r in runs.groupBy("run").agg(F.sum("n").alias("n")).orderBy("run").collect()}
 
 
-def _read_state(spark: SparkSession, out_dir: str, kind: str, run: int | None, schema: str) -> DataFrame | None:
-    if run is None:
-        return None
-    return spark.read.schema(schema).parquet(_state_path(out_dir, kind, run))
+def run_ids(dumps: dict[str, DataFrame], period: int) -> list[int]:
+    """The periods that hold at least one record."""
+    return list(run_sizes(dumps, period))
 
 
-def store_state(
-    spark: SparkSession,
-    part: dict[str, DataFrame],
-    out_dir: str,
-    run: int,
-    previous: int | None,
-) -> None:
-    """Store the block and word state after ``run``: ``previous``'s state plus the run's events."""
-    blocks = _read_state(spark, out_dir, "blocks", previous, BLOCK_STATE_SCHEMA)
-    words = _read_state(spark, out_dir, "words", previous, WORD_STATE_SCHEMA)
-    if blocks is None:
-        blocks = spark.createDataFrame([], BLOCK_STATE_SCHEMA)
-    if words is None:
-        words = spark.createDataFrame([], WORD_STATE_SCHEMA)
-    new_blocks = merge_state(blocks, decode_block_events(part[BLOCKED_USERS]), PAIR, "blocked")
-    new_words = merge_state(words, decode_word_events(part[BANNED_WORDS]), WORD, "active")
-    new_blocks.write.mode("overwrite").parquet(_state_path(out_dir, "blocks", run))
-    new_words.write.mode("overwrite").parquet(_state_path(out_dir, "words", run))
+def store_state(spark: SparkSession, part: dict[str, DataFrame], out_dir: str, run: int) -> None:
+    """Store what the run's events changed in the block and word lists."""
+    d = decode_dumps(part)
+    store_rules(spark, out_dir, BLOCKS, d.block_events, run)
+    store_rules(spark, out_dir, WORDS, d.word_events, run)
 
 
 def write_outputs(
@@ -85,7 +68,7 @@ def write_outputs(
     out_dir: str,
     run: int,
     previous: int | None,
-    bounds: tuple[int, int] | None = None,
+    stats: tuple[tuple[int, int] | None, int] | None = None,
     outputs: tuple[str, ...] = ("delivered", "rejects"),
 ) -> DataFrame:
     """Moderate one slice of the log, starting from ``previous``'s stored state.
@@ -94,9 +77,9 @@ def write_outputs(
     as partition ``run=<run>`` of each output table, replacing only that
     partition.  Returns the verdicts.
     """
-    blocks = _read_state(spark, out_dir, "blocks", previous, BLOCK_STATE_SCHEMA)
-    words = _read_state(spark, out_dir, "words", previous, WORD_STATE_SCHEMA)
-    verdicts = moderation_verdicts(part, initial_blocks=blocks, initial_words=words, bounds=bounds)
+    blocks = read_rules(spark, out_dir, BLOCKS, previous)
+    words = read_rules(spark, out_dir, WORDS, previous)
+    verdicts = moderation_verdicts(part, initial_blocks=blocks, initial_words=words, stats=stats)
     tables = {
         "delivered": lambda: delivered_records(verdicts),
         "rejects": lambda: malformed_all(part),
@@ -113,12 +96,12 @@ def moderate_part(
     out_dir: str,
     run: int,
     previous: int | None,
-    bounds: tuple[int, int] | None = None,
+    stats: tuple[tuple[int, int] | None, int] | None = None,
     outputs: tuple[str, ...] = ("delivered", "rejects"),
 ) -> DataFrame:
     """One whole run: write its outputs, then store the state it leaves."""
-    verdicts = write_outputs(spark, part, out_dir, run, previous, bounds, outputs)
-    store_state(spark, part, out_dir, run, previous)
+    verdicts = write_outputs(spark, part, out_dir, run, previous, stats, outputs)
+    store_state(spark, part, out_dir, run)
     return verdicts
 
 
@@ -149,8 +132,8 @@ def moderate_run(
     period: int = DAY_NS,
 ) -> None:
     """Moderate the records of one period, starting from ``previous``'s state."""
-    part, bounds = _period_part(dumps, run, period)
-    moderate_part(spark, part, out_dir, run, previous, bounds)
+    part, _ = _period_part(dumps, run, period)
+    moderate_part(spark, part, out_dir, run, previous)
 
 
 def read_delivered(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -183,12 +166,12 @@ def moderate_incremental(
     previous = None
     with ThreadPoolExecutor(max_workers=max(1, concurrent_runs)) as pool:
         pending = []
-        for run in run_ids(dumps, period):
+        for run, n_messages in run_sizes(dumps, period).items():
             part, bounds = _period_part(dumps, run, period)
             pending.append(
-                pool.submit(write_outputs, spark, part, out_dir, run, previous, bounds)
+                pool.submit(write_outputs, spark, part, out_dir, run, previous, (bounds, n_messages))
             )
-            store_state(spark, part, out_dir, run, previous)
+            store_state(spark, part, out_dir, run)
             previous = run
         for f in pending:
             f.result()

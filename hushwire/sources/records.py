@@ -70,14 +70,15 @@ def write_records(df: DataFrame, path: str, mode: str = "append") -> None:
     df.select("seq", "key", "value").write.mode(mode).parquet(path)
 
 
-def write_kafka_records(df: DataFrame, servers: str, topic: str) -> None:
+def write_kafka_records(df: DataFrame, servers: str, topic: str, headers: dict[str, str] | None = None) -> None:
     """Publish wire records to a Kafka topic, keeping their keys (needs the Kafka connector).
 
     Delivery is at least once: a retried task may publish its records again.
-    Inside a streaming ``foreachBatch`` this sends each batch's output on.
+    ``headers`` go with every record.
     """
+    tags = [F.struct(F.lit(k).alias("key"), F.lit(v).cast("binary").alias("value")) for k, v in (headers or {}).items()]
     (
-        df.select(F.col("key"), F.col("value"))
+        df.select("key", "value", *([F.array(*tags).alias("headers")] if tags else []))
         .write.format("kafka")
         .option("kafka.bootstrap.servers", servers)
         .option("topic", topic)

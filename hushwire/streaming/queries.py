@@ -6,9 +6,9 @@ and tagged by topic.  Stateful moderation runs as one query over the union
 of its topics, so one checkpoint covers every source position.
 
 Each micro-batch is moderated by :func:`hushwire.plans.runs.moderate_part`
-inside ``foreachBatch``: it starts from the block and word state stored by
-the latest earlier batch, applies the batch's records in ``seq`` order,
-replaces its own output partition and stores its new state under its batch
+inside ``foreachBatch``: it starts from the block and word rules stored by
+earlier batches, applies the batch's records in ``seq`` order,
+replaces its own output partition and stores the rules it changed under its batch
 id.  A batch that is retried after a failure therefore reads the same
 predecessor, produces the same rows and overwrites them, and rules set
 before a stop still apply after a restart.
@@ -30,14 +30,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hushwire.operators.decode import decode_block_events, decode_word_events
 from hushwire.operators.rules import PAIR, WORD, rule_updates
-from hushwire.plans.moderation import message_stats
+from hushwire.plans.moderation import delivered_records
 from hushwire.plans.runs import moderate_part, write_run_partition
+from hushwire.plans.state import hadoop_path, numbered_folders, replaced_folders
 from hushwire.sources.records import (
     BANNED_WORDS,
     BLOCKED_USERS,
     MESSAGES,
     RECORD_SCHEMA,
     TOPIC_TABLES,
+    write_kafka_records,
 )
 
 # What a moderation stream writes per batch.
@@ -61,9 +63,8 @@ def read_record_stream(
 def kafka_records(spark: SparkSession, servers: str, topic: str, starting: str = "earliest") -> DataFrame:
     """A Kafka topic as a tagged record stream (needs the Kafka connector).
 
-    ``seq`` is the record timestamp in microseconds; within one partition
-    the offset breaks ties, so callers that need a strict order across
-    partitions should add their own tie-break column.
+    ``seq`` is the record timestamp in microseconds.  Different records may
+    share it, so ``partition`` and ``offset`` tell them apart and order them.
     """
     raw = (
         spark.readStream.format("kafka")
@@ -74,6 +75,8 @@ def kafka_records(spark: SparkSession, servers: str, topic: str, starting: str =
     )
     return raw.select(
         F.lit(topic).alias("topic"),
+        "partition",
+        "offset",
         F.unix_micros(F.col("timestamp")).alias("seq"),
         F.col("timestamp").alias("ts"),
         F.col("key").cast("string").alias("key"),
@@ -88,40 +91,35 @@ def union_streams(streams: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+COUNTS_SCHEMA = "receiver string, messages bigint, blocked bigint, censored bigint, clean bigint"
 
+# Takes a batch's delivered records and its id.  A batch that is retried comes
+# again under the same id, by which a consumer can tell repeats.
+Sink = Callable[[DataFrame, int], None]
 
-def latest_run_before(spark: SparkSession, folder: str, run: int) -> int | None:
-    """Greatest ``run=N`` subfolder of ``folder`` with ``N < run``."""
-    p, fs = _hadoop_fs(spark, folder)
-    if not fs.exists(p):
-        return None
-    best = None
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if name.startswith("run="):
-            n = int(name[4:])
-            if n < run and (best is None or n > best):
-                best = n
-    return best
 
+def kafka_sink(servers: str, topic: str) -> Sink:
+    """Publishes delivered records to a Kafka topic, each with its batch id as a header."""
 
-COUNTS_SCHEMA = "receiver string, messages bigint, blocked bigint, censored bigint, clean bigint"
+    def send(delivered: DataFrame, batch_id: int) -> None:
+        write_kafka_records(delivered, servers, topic, {"batch": str(batch_id)})
+
+    return send
 
 
 class ModerationBatch:
     """``foreachBatch`` handler that moderates one micro-batch.
 
     ``outputs`` names what each batch writes below ``out_dir``, as
-    partitions ``run=<batch id>``.
+    partitions ``run=<batch id>``.  ``sink`` also gets the delivered records.
+    State that a newer base has replaced is removed if this handler wrote it.
     """
 
-    def __init__(self, out_dir: str, outputs: tuple[str, ...]):
+    def __init__(self, out_dir: str, outputs: tuple[str, ...], sink: Sink | None = None):
         self.out_dir = out_dir
         self.outputs = outputs
+        self.sink = sink
+        self.handled: set[int] = set()
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -130,14 +128,15 @@ class ModerationBatch:
             part = {
                 t: batch.where(F.col("topic") == F.lit(t)).drop("topic") for t in TOPIC_TABLES
             }
-            previous = latest_run_before(
-                spark, os.path.join(self.out_dir, "state", "blocks"), batch_id
-            )
-            bounds, n = message_stats(part[MESSAGES])
+            previous = batch_id - 1
+            self._drop_replaced_state(spark, previous)
             direct = tuple(o for o in self.outputs if o in (DELIVERED, REJECTS, VERDICTS))
             verdicts = moderate_part(
-                spark, part, self.out_dir, batch_id, previous, bounds, outputs=direct
+                spark, part, self.out_dir, batch_id, previous, outputs=direct
             )
+            self.handled.add(batch_id)
+            if self.sink is not None:
+                self.sink(delivered_records(verdicts), batch_id)
             if KEPT in self.outputs:
                 kept = verdicts.where(F.col("verdict") != "blocked").select(
                     "seq", "key", "message_id", "sender", "receiver", F.col("delivered_text").alias("text")
@@ -148,18 +147,16 @@ class ModerationBatch:
         finally:
             batch.unpersist()
 
+    def _drop_replaced_state(self, spark: SparkSession, previous: int) -> None:
+        for run, folder in replaced_folders(spark, self.out_dir, previous):
+            if run in self.handled:
+                path, fs = hadoop_path(spark, folder)
+                fs.delete(path, True)
+
     def _write_counts(self, spark: SparkSession, verdicts: DataFrame, batch_id: int) -> None:
         from hushwire.plans.reports import verdict_counts_by_receiver
 
-        folder = os.path.join(self.out_dir, COUNTS)
-        prev = latest_run_before(spark, folder, batch_id)
-        current = verdict_counts_by_receiver(verdicts)
-        if prev is not None:
-            old = spark.read.schema(COUNTS_SCHEMA).parquet(os.path.join(folder, f"run={prev}"))
-            current = old.unionByName(current).groupBy("receiver").agg(
-                *[F.sum(c).alias(c) for c in ("messages", "blocked", "censored", "clean")]
-            )
-        current.write.mode("overwrite").parquet(os.path.join(folder, f"run={batch_id}"))
+        write_run_partition(verdict_counts_by_receiver(verdicts), os.path.join(self.out_dir, COUNTS), batch_id)
 
 
 def _start(writer, trigger: dict | None) -> StreamingQuery:
@@ -170,24 +167,29 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
 
 def start_moderation(
     spark: SparkSession,
-    sources: dict[str, str],
+    sources: dict[str, str | DataFrame],
     out_dir: str,
     checkpoint: str,
     outputs: tuple[str, ...] = (DELIVERED, REJECTS),
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
+    sink: Sink | None = None,
 ) -> StreamingQuery:
-    """Start moderating the record folders in ``sources`` (topic -> folder).
+    """Start moderating ``sources``: per topic a folder of record files, or a
+    stream such as :func:`kafka_records` gives.
 
+    A batch must hold all topics up to the same position, since a message only
+    sees rule events of its own and earlier batches.
     Topics left out of ``sources`` count as empty: with no block stream no
     message is blocked, with no word stream nothing is masked.
     """
     streams = {
-        t: read_record_stream(spark, path, t, max_files_per_trigger) for t, path in sources.items()
+        t: read_record_stream(spark, source, t, max_files_per_trigger) if isinstance(source, str) else source
+        for t, source in sources.items()
     }
     writer = (
         union_streams(streams)
-        .writeStream.foreachBatch(ModerationBatch(out_dir, outputs))
+        .writeStream.foreachBatch(ModerationBatch(out_dir, outputs, sink))
         .option("checkpointLocation", checkpoint)
     )
     return _start(writer, trigger)
@@ -199,12 +201,12 @@ def read_runs(spark: SparkSession, out_dir: str, output: str, schema: str) -> Da
 
 
 def read_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest running verdict counts."""
+    """Running verdict counts: the sums over all batches."""
     folder = os.path.join(out_dir, COUNTS)
-    latest = latest_run_before(spark, folder, 2**62)
-    if latest is None:
+    if not numbered_folders(spark, folder):
         return spark.createDataFrame([], COUNTS_SCHEMA)
-    return spark.read.schema(COUNTS_SCHEMA).parquet(os.path.join(folder, f"run={latest}"))
+    counts = ("messages", "blocked", "censored", "clean")
+    return read_runs(spark, out_dir, COUNTS, COUNTS_SCHEMA).groupBy("receiver").agg(*[F.sum(c).alias(c) for c in counts])
 
 
 CHANGELOG_SCHEMAS = {

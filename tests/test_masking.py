@@ -114,3 +114,19 @@ def test_filters_on_masking_results_do_not_repeat_the_fold(spark):
     conditions = [line for line in plan.splitlines() if line.startswith("Condition")]
     assert conditions and not any("regexp_replace" in c for c in conditions)
     assert sorted(tuple(r) for r in hits.collect()) == [("eggs", 1), ("spam", 1)]
+
+
+def test_words_that_come_and_go_often(spark, monkeypatch):
+    from hushwire.operators import masking
+
+    monkeypatch.setattr(masking, "LIST_PERIODS", 20)
+    # Invented events: 'on' flips at every odd position, 'off' is banned once.
+    events = [("on", s, s % 4 == 1) for s in range(1, 400, 2)] + [("off", 100, True), ("off", 200, False), ("x", 0, True)]
+    events = spark.createDataFrame(events, "word string, seq bigint, active boolean")
+    texts = spark.createDataFrame([(s, "on off x") for s in range(0, 500, 3)], "seq bigint, text string")
+    got = {r.seq: r.text for r in masking.censor_asof(texts, events, (0, 499)).collect()}
+    on = lambda s: "**" if 0 < s < 400 and (s - 1) // 2 % 2 == 0 else "on"
+    assert got == {s: f"{on(s)} {'***' if 100 <= s < 200 else 'off'} *" for s in range(0, 500, 3)}
+    d = masking.build_dictionary(masking.asof_intervals(events), (0, 499))
+    assert d.buckets.count > 1
+    assert d.table.groupBy("_run", "_part").count().where("count > 1").isEmpty()

@@ -85,3 +85,79 @@ def test_retried_batches_do_not_count_twice(spark, scratch):
     got = sorted(tuple(r) for r in sq.read_counts(spark, out).collect())
     expected = verdict_counts_by_receiver(moderation_verdicts(_dumps(spark)))
     assert got == sorted(tuple(r) for r in expected.select(*sq.read_counts(spark, out).columns).collect())
+
+
+BROKER = "topic string, partition int, offset bigint, seq bigint, ts timestamp, key string, value string"
+
+
+def _broker_rows():
+    """Invented topics in which many different records share a time."""
+    import random
+
+    rng = random.Random(9)
+    users, rows = ["ann", "bob", "carl"], []
+    for offset in range(240):
+        time, partition, key = offset // 20, rng.randrange(3), rng.choice([None, "k"])
+        a, b, word = rng.choice(users), rng.choice(users), rng.choice(["spam", "eggs", "a*"])
+        value = rng.choices(
+            [f"m|{a}|{b}|spam and Eggs a* {offset}", f"{a}|{b}|{rng.choice(['BLOCK', 'UNBLOCK'])}",
+             f"{word}|{rng.choice(['ADD', 'REMOVE'])}", "too few"], [5, 2, 2, 1])[0]
+        topic = (BANNED_WORDS, BLOCKED_USERS, MESSAGES, MESSAGES)[value.count("|") - 1 if "|" in value else 3]
+        rows.append((topic, partition, offset, time, None, key, value))
+    return rows
+
+
+def test_broker_records_apply_by_time_partition_and_offset(spark, scratch):
+    import brute
+
+    rows = _broker_rows()
+    # The model wants one position per record.
+    order = sorted(rows, key=lambda r: (r[3], r[0] == MESSAGES, r[1], r[2]))
+    ranked = {t: [(i, r[5], r[6]) for i, r in enumerate(order) if r[0] == t] for t in (MESSAGES, BLOCKED_USERS, BANNED_WORDS)}
+    kept = [m for m in brute.replay(*ranked.values()) if m["verdict"] != "blocked"]
+    want = sorted((*order[m["seq"]][1:3], str(m["key"]), f"{m['message_id']}|{m['sender']}|{m['receiver']}|{m['delivered_text']}") for m in kept)
+
+    for n, cuts in enumerate(([0, 5, 12], [0, 1, 2, 8, 12])):
+        out, sent = os.path.join(scratch, f"out{n}"), []
+        for i, (lo, hi) in enumerate(zip(cuts, cuts[1:])):
+            part = [r for r in rows if lo <= r[3] < hi]
+            spark.createDataFrame(part, BROKER).write.parquet(os.path.join(scratch, f"src{n}", f"c{i}"))
+            stream = spark.readStream.schema(BROKER).parquet(os.path.join(scratch, f"src{n}", "*"))
+            sources = {t: stream.where(f"topic = '{t}'") for t in ranked}
+            sink = lambda delivered, batch: sent.extend((batch, r.partition, r.offset) for r in delivered.collect())
+            sq.run_to_completion(lambda: sq.start_moderation(
+                spark, sources, out, os.path.join(scratch, f"ck{n}"), trigger={"availableNow": True}, sink=sink))
+            # The batch comes again, as after a failure before its commit.
+            batch = spark.createDataFrame(part, BROKER)
+            sq.ModerationBatch(out, (sq.DELIVERED, sq.REJECTS), sink)(batch, i)
+        got = sq.read_runs(spark, out, sq.DELIVERED, "partition int, offset bigint, key string, value string").collect()
+        assert sorted((r.partition, r.offset, str(r.key), r.value) for r in got) == want
+        assert len(sent) == 2 * len(want) and len(set(sent)) == len(want)
+        rejects = sq.read_runs(spark, out, sq.REJECTS, "topic string, partition int, offset bigint, value string")
+        assert sorted(r.offset for r in rejects.collect()) == sorted(r[2] for r in rows if r[6] == "too few")
+
+
+def test_state_is_a_log_of_changes(spark, scratch, monkeypatch):
+    from hushwire.plans import state
+
+    monkeypatch.setattr(state, "COMPACT_EVERY", 3)
+    handler = sq.ModerationBatch(scratch, (sq.DELIVERED,))
+    columns = "topic string, seq bigint, ts timestamp, key string, value string"
+    words = [f"word{i}" for i in range(40)]
+
+    def batch(events, at):
+        rows = [(BANNED_WORDS, at, None, None, e) for e in events] + [(MESSAGES, at + 1, None, "b", f"m{at}|a|b|word7 word8 new")]
+        return spark.createDataFrame(rows, columns)
+
+    handler(batch([f"{w}|ADD" for w in words], 0), 0)
+    for i in range(1, 7):
+        action = "REMOVE" if i % 2 else "ADD"
+        for _ in range(2):
+            handler(batch([f"word7|{action}", "new|ADD"], 10 * i), i)
+    folder = os.path.join(scratch, "state", "words")
+    assert spark.read.parquet(f"{folder}/run=6").count() == 2
+    assert state.numbered_folders(spark, folder, "base=") == [5]
+    assert state.numbered_folders(spark, folder) == [6]
+    got = sq.read_runs(spark, scratch, sq.DELIVERED, "seq bigint, value string").collect()
+    texts = [r.value.split("|")[3] for r in sorted(got)]
+    assert texts == ["***** ***** new", *["word7 ***** ***", "***** ***** ***"] * 3]
