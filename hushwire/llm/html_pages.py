@@ -27,18 +27,22 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re
 NAME_PART = re.compile(r"[A-Z]?[a-z]+")
 BREAK = re.compile(r"\s+")
 
-# Elements whose text is never shown as text.
-RAW = frozenset("script style noscript template textarea select svg iframe title object".split())
+# Elements that hold no markup; the next end tag of their own ends them.
+RAW = frozenset("script style noscript textarea iframe title".split())
+# Elements that aren't part of the text with all that is in them.
+HIDDEN = frozenset("template select svg object button label canvas audio video".split())
 # Elements that don't begin a block of their own.
 INLINE = frozenset(
-    "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd label link mark meta "
-    "q ruby s samp small source span strike strong sub sup time tt u var wbr button picture".split()
+    "a abbr b bdi bdo big br cite code data del dfn em font i img input ins kbd link mark meta "
+    "q ruby s samp small source span strike strong sub sup time tt u var wbr picture".split()
 )
 VOID = frozenset("area base col embed hr param track".split())
 # An opening tag of these ends an open element of the same group.
 ENDS = {n: g for g in ("li", "dt dd", "tr", "td th", "option") for n in g.split()}
 ENDS = {n: frozenset(m for m, h in ENDS.items() if h == g) for n, g in ENDS.items()}
 SCOPES = frozenset("ul ol dl table article section aside nav div form body".split())
+# Names for the lengths of text runs, and the characters from which they count.
+LENGTHS = [("very long", 500), ("long", 150), ("middle", 40), ("short", 0)]
 
 
 @dataclass(slots=True)
@@ -63,10 +67,11 @@ def _element(tag: str, attributes: str) -> tuple:
 
 def _text_features(text: str, linked: int, tag: str) -> tuple:
     share = linked / max(1, len(text))
+    size = next(name for name, least in LENGTHS if len(text) >= least)
     return (
         f"in {tag}",
         "links:" + ("none" if not linked else "some" if share < 0.5 else "most"),
-        "length:" + ("short" if len(text) < 40 else "middle" if len(text) < 150 else "long"),
+        f"length:{size}",
     )
 
 
@@ -79,7 +84,11 @@ def parse(source: str) -> Page:
     page = Page()
     nodes = page.nodes
     nodes.append(Node(-1, ("<page>",)))
+    # Open elements as (node, tag), the outermost first, and how many there are
+    # of each tag.  Those from ``hidden`` on are in a hidden element.
     open_elements = [(0, "page")]
+    open_tags = Counter(page=1)
+    hidden = math.inf
     run: list[str] = []
     linked, in_link, at = 0, False, 0
 
@@ -92,11 +101,27 @@ def parse(source: str) -> Page:
         run.clear()
         linked = 0
 
+    def leave(depth: int) -> None:
+        """Close the elements from ``depth`` on."""
+        nonlocal hidden
+        if hidden >= depth < len(open_elements) and hidden < len(open_elements):
+            _cut(hidden)
+            hidden = math.inf
+            if tag not in HIDDEN:
+                flush()
+        _cut(depth)
+
+    def _cut(depth: int) -> None:
+        for _, name in open_elements[depth:]:
+            open_tags[name] -= 1
+        del open_elements[depth:]
+
     while at < len(source):
         match = TAG.search(source, at)
-        piece = source[at : match.start()] if match else source[at:]
-        run.append(piece)
-        linked += len(piece) if in_link else 0
+        if hidden == math.inf:
+            piece = source[at : match.start()] if match else source[at:]
+            run.append(piece)
+            linked += len(piece) if in_link else 0
         if not match:
             break
         at = match.end()
@@ -104,8 +129,7 @@ def parse(source: str) -> Page:
         if not tag:
             continue
         if tag in RAW:
-            # Of these, only svg can be closed by its own tag.
-            if not closing and not (tag == "svg" and match[3].endswith("/")):
+            if not closing:
                 end = re.compile(f"</{tag}\\s*>", re.I).search(source, at)
                 at = end.end() if end else len(source)
             continue
@@ -115,26 +139,34 @@ def parse(source: str) -> Page:
             elif tag == "br":
                 run.append(" ")
             continue
-        flush()
+        if hidden == math.inf and tag not in HIDDEN:
+            flush()
         if tag in VOID:
             continue
-        names = [n for _, n in open_elements]
         if closing:
-            if tag in names:
-                del open_elements[len(names) - 1 - names[::-1].index(tag) :]
+            if open_tags[tag]:
+                leave(next(k for k in range(len(open_elements) - 1, -1, -1) if open_elements[k][1] == tag))
+            continue
+        if tag in HIDDEN or hidden < math.inf:
+            # Only svg can be closed by its own tag.
+            if not (tag == "svg" and match[3].endswith("/")):
+                hidden = min(hidden, len(open_elements))
+                open_elements.append((open_elements[-1][0], tag))
+                open_tags[tag] += 1
             continue
-        if names[-1] == "p":
-            open_elements.pop()
+        if open_elements[-1][1] == "p":
+            leave(len(open_elements) - 1)
         for k in range(len(open_elements) - 1, 0, -1) if tag in ENDS else ():
-            if names[k] in ENDS[tag]:
-                del open_elements[k:]
+            if open_elements[k][1] in ENDS[tag]:
+                leave(k)
                 break
-            if names[k] in SCOPES:
+            if open_elements[k][1] in SCOPES:
                 break
         parent = open_elements[-1][0]
         main = (nodes[parent].main or "data-main" in match[3]) and "data-other" not in match[3]
         nodes.append(Node(parent, _element(tag, match[3]), main))
         open_elements.append((len(nodes) - 1, tag))
+        open_tags[tag] += 1
     flush()
     return page
 

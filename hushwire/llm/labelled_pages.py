@@ -200,6 +200,34 @@ body
       p | {LINE}
   footer.bottom
     p | {SHORT}
+---
+body
+  *div
+    | {LONG} {LONG} {LONG}
+  footer | {SHORT}
+---
+body
+  *article
+    | {LONG} {LONG}
+  footer
+    p | {SHORT}
+---
+body
+  *div
+    h1 | {SHORT}
+    | {LONG} {LONG}
+    p | {LONG}
+  footer | {LINE}
+---
+body
+  div.menu | ~{SHORT}
+  *div
+    | {LONG} {LONG} {LONG} {LONG}
+  footer | {SHORT}
+---
+body
+  *div
+    | {LONG} {LONG} {LONG}
 """
 
 

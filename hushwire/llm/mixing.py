@@ -61,8 +61,7 @@ def _share(nodes: DataFrame, parents: list[str]) -> DataFrame:
     gone = F.coalesce(F.sum("weight").over(earlier), F.lit(0.0))
     rate = (F.col("budget") - used) / (F.sum("weight").over(family) - gone)
     return (
-        nodes.where("weight > 0")
-        .withColumn("rate", rate)
+        nodes.withColumn("rate", rate)
         .withColumn("rate", F.max("rate").over(family))
         .withColumn("budget", F.least(F.col("supply").cast("double"), F.col("rate") * F.col("weight")))
         .drop("rate", "weight")
@@ -72,6 +71,9 @@ def _share(nodes: DataFrame, parents: list[str]) -> DataFrame:
 def leaf_budgets(supply: DataFrame, budget: float, weights: dict[tuple, float]) -> DataFrame:
     """Token budget of every leaf; ``supply`` holds the levels and ``supply``."""
     parents = None
+    # What hangs below an excluded node is no supply for the nodes above it.
+    for depth in range(1, len(LEVELS) + 1):
+        supply = supply.where(_weights(supply, depth, weights) > 0)
     for depth in range(1, len(LEVELS) + 1):
         names = LEVELS[:depth]
         nodes = supply.groupBy(*names).agg(F.sum("supply").alias("supply"))
@@ -130,9 +132,11 @@ def cuts(placed: DataFrame, share: float, weights: dict[tuple, float], epochs: i
         *LEVELS, F.coalesce("inside", F.when(F.col("slot") > -(1 << (SLOT_BITS - 1)), before_slot)).alias("cut"),
         F.lit(True).alias("ends"),
     )
-    return budgets.join(found, LEVELS, "left").select(
+    limits = budgets.join(found, LEVELS, "left").select(
         *LEVELS, "epochs", F.when(F.col("ends"), F.col("cut")).otherwise(F.lit(2**63 - 1)).alias("cut")
     )
+    # Once stored, its size is known, and a small table is joined without a shuffle.
+    return stored(limits, "mix-cuts")
 
 
 def _taken(frame: DataFrame) -> Column:
@@ -165,9 +169,9 @@ def keep_mixed(
     """The rows of ``docs`` that the mix takes, unchanged, once per epoch that takes them."""
     placed = stored(_placed(docs, domain, word_tokens(F.col("text")), seed), "mix-rows")
     leaf = [F.coalesce(domain, F.lit("")), *(F.coalesce(F.col(c).cast("string"), F.lit("")) for c in LEVELS[1:])]
-    limits = cuts(placed, share, weights, epochs).toDF("_domain", "_lang", "_source", "epochs", "cut")
-    rows = docs.withColumns(dict(zip(("_domain", "_lang", "_source"), leaf))).withColumn("key", order_key(seed))
-    found = rows.join(limits, ["_domain", "_lang", "_source"])
+    named = [c.alias(n) for c, n in zip(leaf, LEVELS)]
+    rows = docs.select(F.struct("*").alias("row"), *named, order_key(seed).alias("key"))
+    found = rows.join(cuts(placed, share, weights, epochs), LEVELS)
     times = F.least(_taken(found), F.lit(epochs))
-    copies = F.explode(F.sequence(F.lit(1), "_times")).alias("_epoch")
-    return found.withColumn("_times", times).where("_times > 0").select(*docs.columns, copies).drop("_epoch")
+    copies = F.explode(F.sequence(F.lit(1), "times")).alias("epoch")
+    return found.withColumn("times", times).where("times > 0").select("row", copies).select("row.*")

@@ -46,3 +46,35 @@ def test_whole_text_in_page_order(spark):
     got = {r.i: r.t for r in rows.select("i", main_text(rows.html, PAGES).alias("t")).collect()}
     assert got[0] == "Café & more\n\nOne two three\n\n<x> 4 < 5 !\n\nDone."
     assert got[1] == got[2] == got[4] == ""
+
+
+def test_hidden_elements_end_with_their_parent():
+    """Made-up markup: controls in a text, and elements that are never closed."""
+    texts = lambda page: [n.text for n in parse(page).nodes if n.text]
+    assert texts("<p>One <button>No</button>two <label>No <input></label>three<p>Four") == ["One two three", "Four"]
+    assert texts("<div>One<object><p>No</div>Two<div><select><option>No</div><p>Three") == ["One", "Two", "Three"]
+    assert texts("<div><object><div>No</div></object>One</div></object>Two") == ["One", "Two"]
+    assert texts("One<svg><g></svg> two</p>Three") == ["One two", "Three"]
+
+
+@pytest.mark.parametrize("page", [
+    "<div>{0}<br><br>{0}<br><br>{0}<br>{0}<br>{0}<br>{0}</div>",
+    "<article>{0}<br>{0}<br><br>{0}<br>{0}<br>{0}<br>{0}</article>",
+    "<body><nav><a href='/'>Home</a></nav><div><p>{0}</p><p>{0}</p><p>{0}</p></div></body>",
+    "<div><p>{0}</p><p>{0}</p><p>{0}</p></div>",
+])
+def test_plain_layouts_keep_their_text(page):
+    """The text is invented, as are the layouts."""
+    text = "Nobody in the village had seen the river so high, and the old mill stood in water up to its door. " * 3
+    got = ContentModel(PAGES).main_text(page.format(text))
+    assert got.count("old mill") == 3 * page.count("{0}") and "Home" not in got
+
+
+def test_deep_pages_take_linear_time():
+    import time
+
+    page = "<ul><li>" * 16_000 + "deep"
+    start = time.process_time()
+    parse(page)
+    parse(page + "</li></ul>" * 16_000)
+    assert time.process_time() - start < 2

@@ -99,3 +99,21 @@ def test_mix_meets_budgets(spark):
     repeated = mixing.keep_mixed(docs, F.lit("d"), weights, 0.9, epochs=3)
     assert repeated.columns == docs.columns
     assert sorted(r.doc_id for r in repeated.collect()) == sorted(r.doc_id for r in taken)
+
+
+@pytest.mark.parametrize("excluded", [("a",), ("a", "x"), ("a", "x", "1")])
+def test_excluded_nodes_take_no_budget(spark, excluded):
+    supply = {("a", "x", "1"): 1000, ("a", "y", "2"): 10, ("b", "x", "3"): 1000}
+    rows = spark.createDataFrame([(*k, v) for k, v in supply.items()], "domain string, lang string, source string, supply bigint")
+    got = {(r.domain, r.lang, r.source): r.budget for r in mixing.leaf_budgets(rows, 200, {excluded: 0}).collect()}
+    assert sum(got.values()) == pytest.approx(200)
+    assert not any(k[: len(excluded)] == excluded for k in got)
+
+
+def test_columns_of_any_name_are_kept(spark):
+    rows = [(i, "one two three", "en", "s", i, str(i), -i, [i]) for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, key int, epochs string, cut int, domain array<int>")
+    kept = mixing.keep_mixed(docs, F.lit("d"), {}, 0.5)
+    assert kept.columns == docs.columns
+    assert 20 <= kept.count() <= 25
+    assert {tuple(map(str, r)) for r in kept.collect()} <= {tuple(map(str, r)) for r in rows}
