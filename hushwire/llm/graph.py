@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hushwire.llm.storage import stored
+from hushwire.llm.storage import drop, stored
 
 
 def _least(edges: DataFrame) -> DataFrame:
@@ -35,4 +35,5 @@ def components(links: DataFrame) -> DataFrame:
         large = large.distinct()
         small = large.join(_least(large), "u")
         small = small.select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
-        edges = stored(small.where("u != v").distinct(), "links")
+        replaced, edges = edges, stored(small.where("u != v").distinct(), "links")
+        drop(replaced)

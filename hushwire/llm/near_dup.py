@@ -13,8 +13,9 @@ threshold, and groups are the connected components of those links.
 4. Within a band, members are first compared with one leader.  What that has
    joined needs no more comparisons, so a large group of near copies takes one
    comparison each.  Classes that it has left out meet a second member of the
-   group in each band, and then the others of their bands.  In a large band, they meet only those that share
-   enough of the shingles in which both differ from the leader.
+   group in each band, and then the others of their bands.  In a large band,
+   they meet only those that share enough of the shingles in which both differ
+   from the leader.
 5. A pair is first estimated from its registers, corrected for registers that
    agree by chance, and what may reach the threshold is confirmed on the full
    sets.
@@ -146,26 +147,26 @@ def shared(left: pa.Array, right: pa.Array) -> pa.Array:
 
 
 def differences(leader: Column, member: Column, percent: int) -> Column:
-    """Shingles that only one of two full sets has, and how many may be skipped.
-
-    Let A be less similar to the leader than the threshold, and B any other
-    set.  Write out(B) for what B lacks and new(B) for what it adds.  Counting
-    shared shingles shows that A and B can reach the threshold t only if they
-    share more than (out(B) + t new(B)) / (1 + t) of these differences.  So
-    any that many of B's differences may be skipped: one of the others is
-    still one of A's.
+    """Shingles that only one of two full sets has, and how far the sets are apart.
+
+    Let t be the threshold, L the leader's size, and ``w`` what a set lacks of
+    the leader plus t times what it adds.  A set reaches t with the leader if its
+    ``w`` is at most ``near`` = (1 - t) L.  Counting shared shingles shows that two
+    sets A and B reach t only if they share (w(A) + w(B) - near) / (1 + t) of these
+    differences.  All are given in hundredths.
     """
 
-    @F.arrow_udf("keys array<long>, spare int")
+    @F.arrow_udf("keys array<long>, w long, near long")
     def differ(leaders: pa.Array, members: pa.Array) -> pa.Array:
-        keys, spare = [], []
+        keys, apart, near = [], [], []
         for a, b in zip(leaders, members):
             base, own = (np.frombuffer(x.as_py(), np.uint64) for x in (a, b))
             new, out = np.setdiff1d(own, base, True), np.setdiff1d(base, own, True)
             keys.append(np.concatenate([new, ~words.mix(out)]).view(np.int64))
-            spare.append((100 * len(out) + percent * len(new)) // (100 + percent))
-        columns = [pa.array(keys, pa.list_(pa.int64())), pa.array(spare, pa.int32())]
-        return pa.StructArray.from_arrays(columns, ["keys", "spare"])
+            apart.append(100 * len(out) + percent * len(new))
+            near.append((100 - percent) * len(base))
+        columns = [pa.array(keys, pa.list_(pa.int64())), pa.array(apart, pa.int64()), pa.array(near, pa.int64())]
+        return pa.StructArray.from_arrays(columns, ["keys", "w", "near"])
 
     return differ(leader, member)
 
@@ -240,23 +241,21 @@ def _join_leaders(members: DataFrame, links: DataFrame, compare: Comparison) ->
     return links, _labelled(members, leaders, links)
 
 
-def _left_out_pairs(named: DataFrame) -> DataFrame:
+def _left_out_pairs(named: DataFrame, percent: int) -> DataFrame:
     """Pairs of a class that the leader has left out and another of the band.
 
-    Two classes ``apart`` from the leader must both be ``looked_up`` in the
-    band; of a class apart and one joined to the leader, only the latter.
+    Where the band is a difference from the leader, ``place`` counts the class's
+    differences down to this one, the most common first.  The rarest one that
+    two classes share must leave both with as many as they need to share.
     """
+    columns = ["w", "place"]
     left_out = named.where("label != led").select(
-        "band",
-        F.col("class_id").alias("u"),
-        F.col("label").alias("own"),
-        F.col("looked_up").alias("u_looked_up"),
-        F.col("apart").alias("u_apart"),
+        "band", F.col("class_id").alias("u"), F.col("label").alias("own"), *(F.col(c).alias(f"u_{c}") for c in columns)
     )
     return _ordered(
         named.join(left_out, "band")
         .where("label != own and class_id != u and (label = led or class_id < u)")
-        .where("(looked_up or not u_apart) and (u_looked_up or not apart)")
+        .where(f"least(place, u_place) * {100 + percent} >= w + u_w - near")
         .select("u", F.col("class_id").alias("v"))
     )
 
@@ -264,12 +263,10 @@ def _left_out_pairs(named: DataFrame) -> DataFrame:
 def _shared_differences(named: DataFrame, compare: Comparison) -> DataFrame:
     """New bands for members of large bands: differences from the same leader.
 
-    Each class skips as many of its most common differences as it may, and is
-    ``looked_up`` in the others.  Many share the common ones only because the
-    leader itself was edited there.  The order is the same for all, so the
-    rarest difference that two left-out classes share is skipped by neither.
-    For classes joined to the leader the bound holds on one side only, so
-    left-out classes stay in the bands of all their differences.
+    Two classes that reach the threshold share so many differences that each may
+    skip many of its most common ones.  The order is the same for all, so the
+    rarest one that they share is skipped by neither.  Edited copies that have
+    nothing in common but what they lack of the leader then rarely meet.
     """
     torn = named.where("label != led").select("leader").distinct()
     around = named.groupBy("leader", "class_id").agg(F.max(F.col("label") != F.col("led")).alias("apart"))
@@ -280,22 +277,25 @@ def _shared_differences(named: DataFrame, compare: Comparison) -> DataFrame:
         .join(sides[0], "leader")
         .join(sides[1], "class_id")
         .select("leader", "class_id", "apart", differ.alias("d"))
-        .select("leader", "class_id", "apart", "d.spare", F.explode("d.keys").alias("key"))
+        .select("leader", "class_id", "apart", "d.w", "d.near", F.explode("d.keys").alias("key"))
         .withColumn("band", F.xxhash64("leader", "key"))
         .drop("key"),
         "near-differences",
     )
     shared_by = found.groupBy("band").agg(F.count("*").alias("n"), F.max("apart").alias("useful"))
     common_first = Window.partitionBy("leader", "class_id").orderBy(F.desc("n"), "band")
+    # A class left out is far from the leader, so one near it shares w / (1 + t).
+    needed = F.when(F.col("w") > F.col("near"), F.col("w") - F.col("near")).otherwise(F.col("w"))
     members = stored(
         found.join(shared_by.where("n > 1 and useful").select("band", "n"), "band")
-        .withColumn("looked_up", F.row_number().over(common_first) > F.col("spare"))
-        .where("apart or looked_up")
-        .select("band", "class_id", "apart", "looked_up"),
+        .withColumn("place", F.row_number().over(common_first))
+        .where(F.col("place") * (100 + compare.percent) >= needed)
+        .select("band", "class_id", "apart", "w", "near", "place"),
         "near-members",
     )
-    useful = members.groupBy("band").agg(F.count("*").alias("n"), F.max("apart").alias("a"), F.max("looked_up").alias("b"))
-    return members.join(useful.where("n > 1 and a and b").select("band"), "band", "left_semi")
+    useful = members.groupBy("band").agg(F.count("*").alias("n"), F.max("apart").alias("useful"))
+    useful = useful.where("n > 1 and useful").select("band")
+    return members.drop("apart").join(useful, "band", "left_semi")
 
 
 def _confirmed_links(members: DataFrame, compare: Comparison, same_id: DataFrame) -> DataFrame:
@@ -303,12 +303,12 @@ def _confirmed_links(members: DataFrame, compare: Comparison, same_id: DataFrame
 
     ``members`` holds (band, class_id).
     """
-    everywhere = members.withColumns({"apart": F.lit(True), "looked_up": F.lit(True)})
+    everywhere = members.selectExpr("*", "0L w", "0L near", "0 place")
     links, named = _join_leaders(everywhere, same_id, compare)
-    pairs = _left_out_pairs(named.where(F.col("n") <= SMALL_BAND))
+    pairs = _left_out_pairs(named.where(F.col("n") <= SMALL_BAND), compare.percent)
     differing = _shared_differences(named.where(F.col("n") > SMALL_BAND), compare)
     links, named = _join_leaders(differing, links, compare)
-    return links.union(compare.links(pairs.union(_left_out_pairs(named))))
+    return links.union(compare.links(pairs.union(_left_out_pairs(named, compare.percent))))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
