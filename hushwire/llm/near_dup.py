@@ -36,7 +36,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from hushwire.llm import words
 from hushwire.llm.graph import components
-from hushwire.llm.storage import stored
+from hushwire.llm.storage import drop, stored
 
 BANDS, ROWS = 30, 5
 MANTISSA_BITS = 10
@@ -295,7 +295,10 @@ def _shared_differences(named: DataFrame, compare: Comparison) -> DataFrame:
     )
     useful = members.groupBy("band").agg(F.count("*").alias("n"), F.max("apart").alias("useful"))
     useful = useful.where("n > 1 and useful").select("band")
-    return members.drop("apart").join(useful, "band", "left_semi")
+    # Stored, since the next leaders are chosen and compared in several reads.
+    found_bands = stored(members.drop("apart").join(useful, "band", "left_semi"), "near-members")
+    drop(found, members)
+    return found_bands
 
 
 def _confirmed_links(members: DataFrame, compare: Comparison, same_id: DataFrame) -> DataFrame:
