@@ -438,3 +438,35 @@ def preview_banned_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     active = rules.active_banned_words(_words(spark, data_dir))
     words = word_review.new_words(read_outbox(spark, data_dir, "word_changes"), active)
     return word_review.preview_words(_delivered(spark, data_dir, "preview_banned_words"), words)
+
+
+def suggest_banned_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    active = rules.active_banned_words(_words(spark, data_dir))
+    return word_review.typical_words(_block_decisions(spark, data_dir), active)
+
+
+def block_evasions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    bounds, n = message_stats(read_topic(spark, data_dir, MESSAGES))
+    buckets = buckets_for(bounds, block_bucket_count(n))
+    return reports.block_evasions(_messages(spark, data_dir), _blocks(spark, data_dir), buckets)
+
+
+def deliver_outbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the outbox, word and block changes first, and deliver its messages."""
+    base, outbox = job_dir(spark, "deliver_outbox"), _outbox(spark, data_dir)
+    publish.outbox_rejects(outbox).write.parquet(os.path.join(base, "rejects"))
+    encoders = {
+        "word_changes": publish.publish_word_events,
+        "block_changes": publish.publish_block_events,
+        "chat_outbox": publish.publish_messages,
+    }
+    for table, encode in encoders.items():
+        encode(outbox[table]).write.parquet(os.path.join(base, table))
+    ready = {t: publish.publishable(df, t) for t, df in outbox.items()}
+    words = ready["word_changes"].withColumn("word", F.lower("word"))
+    verdicts = moderation.judge_by_lists(
+        ready["chat_outbox"].withColumn("key", F.col("receiver")),
+        rules.with_changes(rules.active_blocks(_blocks(spark, data_dir)), ready["block_changes"], rules.PAIR, "blocked"),
+        rules.with_changes(rules.active_banned_words(_words(spark, data_dir)), words, rules.WORD, "active"),
+    )
+    return _write_read(moderation.delivered_records(verdicts), os.path.join(base, "delivered"))

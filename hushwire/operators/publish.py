@@ -49,13 +49,14 @@ def outbox_rejects(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _publishable(df: DataFrame, table: str) -> DataFrame:
+def publishable(df: DataFrame, table: str) -> DataFrame:
+    """Outbox rows that can be encoded."""
     return df.where(reject_reason(table).isNull())
 
 
 def publish_messages(outbox: DataFrame) -> DataFrame:
     """Wire records keyed by receiver: message_id|sender|receiver|text."""
-    return _publishable(outbox, "chat_outbox").select(
+    return publishable(outbox, "chat_outbox").select(
         "seq",
         F.col("receiver").alias("key"),
         encode_fields("message_id", "sender", "receiver", "text").alias("value"),
@@ -65,7 +66,7 @@ def publish_messages(outbox: DataFrame) -> DataFrame:
 def publish_block_events(changes: DataFrame) -> DataFrame:
     """Wire records keyed by the blocking user: user|blocked_user|BLOCK or UNBLOCK."""
     action = F.when(F.col("blocked"), F.lit(BLOCK_ACTION)).otherwise(F.lit(UNBLOCK_ACTION))
-    return _publishable(changes, "block_changes").select(
+    return publishable(changes, "block_changes").select(
         "seq",
         F.col("user").alias("key"),
         encode_fields("user", "blocked_user", action).alias("value"),
@@ -75,7 +76,7 @@ def publish_block_events(changes: DataFrame) -> DataFrame:
 def publish_word_events(changes: DataFrame) -> DataFrame:
     """Wire records keyed by the word as typed: word|ADD or REMOVE."""
     action = F.when(F.col("active"), F.lit(ADD_ACTION)).otherwise(F.lit(REMOVE_ACTION))
-    return _publishable(changes, "word_changes").select(
+    return publishable(changes, "word_changes").select(
         "seq",
         F.col("word").alias("key"),
         encode_fields("word", action).alias("value"),

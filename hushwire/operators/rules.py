@@ -230,6 +230,15 @@ def merge_state(stored: DataFrame, events: DataFrame, keys: list[str], flag: str
     )
 
 
+def with_changes(active: DataFrame, changes: DataFrame, keys: list[str], flag: str) -> DataFrame:
+    """Active rules after a separate set of changes: the last change of a rule decides.
+
+    Positions of the changes are never compared with those of the active rules.
+    """
+    last = changes.groupBy(*keys).agg(F.max_by(flag, "seq").alias(flag))
+    return active.join(last, keys, "left_anti").select(*keys).union(last.where(flag).select(*keys))
+
+
 def merge_block_state(stored: DataFrame, events: DataFrame) -> DataFrame:
     return merge_state(stored, events, PAIR, "blocked")
 

@@ -179,12 +179,17 @@ def block_decisions(dumps: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def judge_by_lists(messages: DataFrame, blocks: DataFrame, words: DataFrame) -> DataFrame:
+    """Decoded messages judged against one block list and one word list."""
+    d = build_dictionary(snapshot_intervals(words), None)
+    return _judged(messages, blocked_by(messages, blocks), d)
+
+
 def judge_snapshot(
     messages: DataFrame, block_events: DataFrame, word_events: DataFrame
 ) -> DataFrame:
     """Decoded messages judged against the final block and word lists."""
-    d = build_dictionary(snapshot_intervals(active_banned_words(word_events)), None)
-    return _judged(messages, blocked_by(messages, active_blocks(block_events)), d)
+    return judge_by_lists(messages, active_blocks(block_events), active_banned_words(word_events))
 
 
 def moderation_verdicts(

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hushwire.functions.buckets import SeqBuckets
 from hushwire.functions.dates import utc_date
+from hushwire.operators.blocking import MSG_KEY, blocked_asof
 
 SAMPLE_SCALE = 1_000_000
 
@@ -215,9 +217,34 @@ def daily_word_hits(verdicts_with_words: DataFrame, words_col: str = "words") ->
     )
 
 
+def folded_name(name: str) -> Column:
+    """A name without white space at its ends, in lower case."""
+    return F.lower(F.regexp_replace(name, r"\A\p{javaWhitespace}+|\p{javaWhitespace}+\z", ""))
+
+
+def block_evasions(messages: DataFrame, events: DataFrame, buckets: SeqBuckets) -> DataFrame:
+    """Senders who reached a receiver who was blocking another spelling of their name.
+
+    Only names that some receiver has blocked in another spelling are looked at
+    again: for each, the block rule is asked as if the blocked name had sent the
+    message.
+    """
+    sent = messages.select(*MSG_KEY).distinct().withColumn("name", folded_name("sender"))
+    rules = events.where("blocked").select(F.col("user").alias("receiver"), "blocked_user").distinct()
+    alike = sent.join(rules.withColumn("name", folded_name("blocked_user")), ["receiver", "name"]).where("sender != blocked_user")
+    posed = alike.select("seq", "receiver", F.col("blocked_user").alias("sender"))
+    in_force = blocked_asof(posed, events, buckets).withColumnRenamed("sender", "blocked_user")
+    evading = alike.join(in_force, ["seq", "receiver", "blocked_user"], "left_semi")
+    evading = evading.join(blocked_asof(messages, events, buckets), MSG_KEY, "left_anti")
+    return evading.groupBy("receiver", "blocked_user", "sender").agg(
+        F.count("*").alias("messages"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")
+    )
+
+
 __all__ = [
     "approx_distinct_senders",
     "banned_word_hits",
+    "block_evasions",
     "block_latency",
     "blocked_messages_by_pair",
     "daily_rule_activity",

@@ -1,7 +1,7 @@
 """What the banned-word list misses, and what new words would do.
 
-Both reviews read delivered messages: ``seq`` and ``delivered_text``, the text
-after masking.  Words are first found through an index, then tested on the text.
+The first two reviews read delivered messages: ``seq`` and ``delivered_text``, the
+text after masking.  Words are first found through an index, then tested on the text.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from hushwire.operators.masking import (
     snapshot_intervals,
     word_list,
 )
-from hushwire.operators.publish import reject_reason
+from hushwire.operators.publish import publishable
 
 GRAM = 3
 
@@ -57,8 +57,7 @@ def readable_words(delivered: DataFrame, word_events: DataFrame, bounds: tuple[i
 
 def new_words(word_changes: DataFrame, active_words: DataFrame) -> DataFrame:
     """Words that publishing the outbox would newly ban: ``word``."""
-    rows = word_changes.where(reject_reason("word_changes").isNull())
-    last = rows.groupBy(F.lower("word").alias("word")).agg(F.max_by("active", "seq").alias("active"))
+    last = publishable(word_changes, "word_changes").groupBy(F.lower("word").alias("word")).agg(F.max_by("active", "seq").alias("active"))
     return last.where(F.col("active") & ~F.col("word").rlike(BLANK_RE)).join(active_words, "word", "left_anti").select("word")
 
 
@@ -70,3 +69,26 @@ def preview_words(delivered: DataFrame, words: DataFrame) -> DataFrame:
     masks = lambda e: F.regexp_replace(F.col("text"), e["pattern"], e["mask"]) != F.col("text")
     counts = hits.select(F.explode(F.filter("words", masks)).alias("e")).groupBy("e.word").agg(F.count("*").alias("messages"))
     return words.join(counts, "word", "left").select("word", F.coalesce("messages", F.lit(0)).alias("messages"))
+
+
+def typical_words(decisions: DataFrame, active_words: DataFrame, least_score: float = 6.63) -> DataFrame:
+    """Words typical of blocked messages that are not banned yet.
+
+    ``decisions`` holds seq, text and ``blocked``.  ``score`` is the likelihood
+    ratio of the word's counts in blocked and delivered messages against equal
+    rates; 6.63 is significant at 1 %.  A word counts once per message, in lower case.
+    """
+    messages = decisions.select("seq", "text", "blocked").dropDuplicates(["seq"])
+    runs = F.regexp_extract_all("text", F.lit(f"{WORD_CLASS}+"), F.lit(0))
+    words = messages.select("blocked", F.explode(F.array_distinct(F.transform(runs, F.lower))).alias("word"))
+    counts = words.groupBy("word").agg(
+        F.count_if("blocked").alias("blocked_messages"), F.count_if(~F.col("blocked")).alias("delivered_messages")
+    )
+    total = messages.agg(F.count_if("blocked").alias("B"), F.count_if(~F.col("blocked")).alias("D")).first()
+    b, d = F.col("blocked_messages"), F.col("delivered_messages")
+    if not total["B"] or not total["D"]:
+        return counts.withColumn("score", F.lit(0.0)).where(F.lit(False))
+    all_b, all_d = (F.lit(total[c]).cast("double") for c in "BD")
+    term = lambda seen, share: F.when(seen > 0, seen * F.log(seen * (all_b + all_d) / (share * (b + d)))).otherwise(0.0)
+    scored = counts.where(b * all_d > d * all_b).withColumn("score", 2 * (term(b, all_b) + term(d, all_d)))
+    return scored.where(F.col("score") >= least_score).join(active_words, "word", "left_anti")

@@ -106,3 +106,73 @@ def test_inbox_shows_the_first_delivered_copy(spark, scratch):
         inboxes.write_inboxes(shown, scratch + "/inboxes")
     got = spark.read.parquet(scratch + "/inboxes")
     assert sorted((r.seq, r.text) for r in got.collect()) == [(4, ""), (5, "**"), (6, "hi"), (8, "hi "), (9, "hi")]
+
+
+def last_changes(rows):
+    """The last value per key of (seq, *key, value) rows without null or separator."""
+    return {r[1:-1]: r[-1] for r in sorted(r for r in rows if None not in r and not any("|" in k for k in r[1:-1]))}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_outbox_jobs_on_stored_tables(spark, data_root, folder):
+    path = os.path.join(data_root, folder)
+    blocked, banned = map(set, brute.final_rules(rows(path, "block_records"), rows(path, "word_records")))
+    for pair, on in last_changes(rows(path, "block_changes", "seq, user, blocked_user, blocked")).items():
+        (blocked.add if on else blocked.discard)(pair)
+    words = [(s, w and w.lower(), on) for s, w, on in rows(path, "word_changes", "seq, word, active")]
+    for (word,), on in last_changes(words).items():
+        (banned.add if on else banned.discard)(word)
+    want = []
+    for seq, mid, sender, receiver, text in rows(path, "chat_outbox", "seq, message_id, sender, receiver, text"):
+        if None not in (mid, sender, receiver, text) and "|" not in mid + sender + receiver and (receiver, sender) not in blocked:
+            want.append((seq, receiver, f"{mid}|{sender}|{receiver}|{brute.mask(text, banned)[0]}"))
+    assert sorted(map(tuple, jobs.deliver_outbox_job(spark, path).collect())) == sorted(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_reviews_of_blocked_messages_on_stored_tables(spark, data_root, folder):
+    import math
+    import re
+
+    path = os.path.join(data_root, folder)
+    blocks, words = rows(path, "block_records"), rows(path, "word_records")
+    model = brute.replay(rows(path, "chat_records"), blocks, words)
+    counts, totals = collections.defaultdict(lambda: [0, 0]), [0, 0]
+    for m in model:
+        kept = m["verdict"] != "blocked"
+        totals[kept] += 1
+        text = "".join(c if brute.is_word_char(c) else " " for c in m["text"])
+        for w in {w.lower() for w in re.findall("[^ ]+", text)}:
+            counts[w][kept] += 1
+    want, banned = {}, brute.final_rules([], words)[1]
+    for w, (b, d) in counts.items():
+        if w not in banned and b * totals[1] > d * totals[0]:
+            part = lambda n, all_n: n * math.log(n * sum(totals) / (all_n * (b + d))) if n else 0
+            score = 2 * (part(b, totals[0]) + part(d, totals[1]))
+            if score >= 6.63:
+                want[w] = (b, d, pytest.approx(score))
+    got = jobs.suggest_banned_words_job(spark, path).collect()
+    assert {r.word: (r.blocked_messages, r.delivered_messages, r.score) for r in got} == want
+
+
+def test_other_spellings_of_blocked_names(spark):
+    from hushwire.functions.buckets import buckets_for
+    from hushwire.plans.reports import block_evasions
+
+    rng = random.Random(6)
+    names = ["bob", "Bob", " bob", "BOB\t", "\u00a0bob", "amy", "Amy", "bobby"]
+    messages = [(s, rng.choice("xy"), rng.choice(names)) for s in range(400)]
+    events = [(rng.choice("xy"), rng.choice(names), s, rng.random() < 0.5) for s in range(0, 400, 9)]
+    fold = lambda n: n.strip(" \t").lower()
+    state, want, at = set(), collections.defaultdict(list), {e[2]: e for e in events}
+    for seq, receiver, sender in messages:
+        if seq in at:
+            user, name, _, on = at[seq]
+            (state.add if on else state.discard)((user, name))
+        for user, name in state:
+            if user == receiver and name != sender and fold(name) == fold(sender) and (receiver, sender) not in state:
+                want[receiver, name, sender].append(seq)
+    sent = spark.createDataFrame(messages + messages[:9], "seq long, receiver string, sender string")
+    rules = spark.createDataFrame(events, "user string, blocked_user string, seq long, blocked boolean")
+    got = block_evasions(sent, rules, buckets_for((0, 399), 5)).collect()
+    assert {tuple(r) for r in got} == {(*k, len(v), v[0], v[-1]) for k, v in want.items()}
