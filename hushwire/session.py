@@ -22,8 +22,7 @@ DEFAULT_CONF = {
 
 
 # Shuffle sizing for cluster runs over tens of terabytes, applied only where
-# the cluster has not set them.  The as-of block rule shuffles the message
-# text once; at 100 TB of records that is tens of TB, so the first shuffle
+# the cluster has not set them.  Moderation shuffles the message text once; at 100 TB of records that is tens of TB, so the first shuffle
 # starts with many partitions and adaptive execution merges them towards
 # the advisory size (and splits skewed ones).  Scans read splits of the
 # same size.
