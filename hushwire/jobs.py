@@ -65,6 +65,12 @@ def _spread(df: DataFrame) -> DataFrame:
     return df.repartition(n) if df.rdd.getNumPartitions() < n else df
 
 
+def _spread_topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The dumps for jobs that mask messages, which no shuffle precedes."""
+    dumps = read_topics(spark, data_dir)
+    return {**dumps, MESSAGES: _spread(dumps[MESSAGES])}
+
+
 def _write_read(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -301,7 +307,7 @@ def censor_asof_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def moderate_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship: replay the log, write delivered records and rejects."""
     base = job_dir(spark, "moderate_replay")
-    delivered, rejects = moderation.moderate_replay(read_topics(spark, data_dir))
+    delivered, rejects = moderation.moderate_replay(_spread_topics(spark, data_dir))
     rejects.write.mode("overwrite").parquet(os.path.join(base, "rejects"))
     return _write_read(delivered, os.path.join(base, "delivered"))
 
@@ -313,10 +319,7 @@ def moderate_replay_strict_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moderate_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     base = job_dir(spark, "moderate_snapshot")
-    dumps = read_topics(spark, data_dir)
-    # No shuffle comes before masking here; spread a small message dump.
-    dumps[MESSAGES] = _spread(dumps[MESSAGES])
-    delivered, rejects = moderation.moderate_snapshot(dumps)
+    delivered, rejects = moderation.moderate_snapshot(_spread_topics(spark, data_dir))
     rejects.write.mode("overwrite").parquet(os.path.join(base, "rejects"))
     return _write_read(delivered, os.path.join(base, "delivered"))
 
@@ -334,7 +337,7 @@ def moderate_window_backfill_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _verdicts(spark: SparkSession, data_dir: str, words_out: str | None = None) -> DataFrame:
-    return moderation.moderation_verdicts(read_topics(spark, data_dir), words_out=words_out)
+    return moderation.moderation_verdicts(_spread_topics(spark, data_dir), words_out=words_out)
 
 
 def moderation_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -343,7 +346,7 @@ def moderation_verdicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asof_vs_snapshot_diff_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return moderation.asof_vs_snapshot(read_topics(spark, data_dir))
+    return moderation.asof_vs_snapshot(_spread_topics(spark, data_dir))
 
 
 # --- reports -----------------------------------------------------------------
