@@ -29,7 +29,7 @@ from hushwire.operators.decode import (
     misrouted_records,
 )
 from hushwire.operators.masking import censor, censor_asof, shadowed_words
-from hushwire.plans import inboxes, moderation, reports, runs, word_review
+from hushwire.plans import erasure, inboxes, moderation, reports, runs, unwanted, word_review
 from hushwire.plans.moderation import block_bucket_count, message_stats
 from hushwire.session import job_dir
 from hushwire.sources.outbox import read_outbox
@@ -51,6 +51,8 @@ CUT = 1_792_000_000_000_000_000
 # The day the backfill job re-moderates.
 BACKFILL_START = dt.datetime(2026, 10, 15, tzinfo=dt.timezone.utc)
 BACKFILL_END = dt.datetime(2026, 10, 16, tzinfo=dt.timezone.utc)
+# The user whose deletion request the erasure job carries out.
+ERASED_USER = "promo_blast"
 
 MESSAGE_COLUMNS = ["seq", "key", "message_id", "sender", "receiver", "text"]
 
@@ -140,6 +142,11 @@ def resent_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def erase_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    remaining = union_topics(erasure.without_user(read_topics(spark, data_dir), ERASED_USER))
+    return _write_read(remaining.select("topic", "seq", "ts", "key", "value"), job_dir(spark, "erase_user"))
+
+
 # --- outbox ------------------------------------------------------------------
 
 
@@ -454,6 +461,18 @@ def block_evasions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.block_evasions(_messages(spark, data_dir), _blocks(spark, data_dir), buckets)
 
 
+def spam_campaigns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    bounds, n = message_stats(read_topic(spark, data_dir, MESSAGES))
+    buckets = buckets_for(bounds, block_bucket_count(n))
+    return unwanted.spam_campaigns(_messages(spark, data_dir), _blocks(spark, data_dir), buckets)
+
+
+def score_unwanted_messages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    decisions = _block_decisions(spark, data_dir).select(*MESSAGE_COLUMNS, "blocked")
+    stored = _write_read(decisions, job_dir(spark, "score_unwanted_messages"))
+    return unwanted.score_messages(stored)
+
+
 def deliver_outbox_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outbox, word and block changes first, and deliver its messages."""
     base, outbox = job_dir(spark, "deliver_outbox"), _outbox(spark, data_dir)
