@@ -183,17 +183,21 @@ class Comparison:
         side = lambda table, end, name: table.select(
             F.col("class_id").alias(end), F.col(name).alias(f"{name}_{end}")
         )
-        likely = (
+        # Stored, so that its size is known: few pairs then meet the full sets without
+        # a shuffle of all sets, and no task runs both comparisons at once.
+        likely = stored(
             pairs.distinct()
             .join(side(self.sketches, "u", "registers"), "u")
             .join(side(self.sketches, "v", "registers"), "v")
             .where(estimate("registers_u", "registers_v") >= self.percent / 100 - ESTIMATE_MARGIN)
-            .select("u", "v")
+            .select("u", "v"),
+            "near-likely",
         )
+        asked = lambda end: side(self.sets, end, "full").join(likely.select(end).distinct(), end, "left_semi")
         both = F.octet_length("full_u") / 8 + F.octet_length("full_v") / 8
         return (
-            likely.join(side(self.sets, "u", "full"), "u")
-            .join(side(self.sets, "v", "full"), "v")
+            likely.join(asked("u"), "u")
+            .join(asked("v"), "v")
             .select("u", "v", shared("full_u", "full_v").alias("n"), both.alias("both"))
             .where(100 * F.col("n") >= self.percent * (F.col("both") - F.col("n")))
             .select("u", "v")

@@ -166,6 +166,8 @@ def mask_live(docs: DataFrame, repository: Column, owner: Column) -> DataFrame:
         .agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
         .toDF("_doc", "_mark", "_spans")
     )
+    # Stored, so that its size is known: a small table reaches the texts without a shuffle.
+    live = stored(live, "live-secrets")
     same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.hash("text") == F.col("_mark"))
     found = docs.join(live, same, "left")
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(masked("text", "_spans"))
