@@ -1,7 +1,8 @@
 """What the banned-word list misses, and what new words would do.
 
 The first two reviews read delivered messages: ``seq`` and ``delivered_text``, the
-text after masking.  Words are first found through an index, then tested on the text.
+text after masking.  Words are first found through an index, then tested on the text
+where the index leaves doubt.  Rows may repeat.
 """
 
 from __future__ import annotations
@@ -11,9 +12,13 @@ from pyspark.sql import functions as F
 
 from hushwire.functions.text import BLANK_RE, WORD_CLASS, quoted
 from hushwire.operators.masking import (
+    all_runs,
     asof_intervals,
+    bit_set,
     build_dictionary,
+    file_under_run,
     held_words,
+    in_bit_set,
     runs_of,
     snapshot_intervals,
     word_list,
@@ -21,6 +26,8 @@ from hushwire.operators.masking import (
 from hushwire.operators.publish import publishable
 
 GRAM = 3
+# Size of the bit set that drops runs without a banned word before they are shuffled.
+RUN_BITS = 1 << 20
 
 
 def _grams(text: Column) -> Column:
@@ -35,24 +42,53 @@ def _with_words(texts: DataFrame, found: DataFrame) -> DataFrame:
     return texts.join(words, "seq")
 
 
+def _runs_holding(runs: DataFrame, words: DataFrame) -> DataFrame:
+    """Pairs of ``run`` and ``word`` such that a text with the run may hold the word.
+
+    The longest run of a word lies within one run of the text, and ends where
+    that run ends if the word goes on after it.
+    """
+    at = F.instr("word", F.col("part"))
+    filed = words.select("word", file_under_run(F.col("word")).alias("part"))
+    filed = filed.withColumns({"starts": at > 1, "ends": at + F.length("part") <= F.length("word")})
+    filed = filed.withColumn("gram", F.substring("part", 1, GRAM))
+    return (
+        runs.select("run", F.explode(_grams(F.col("run"))).alias("gram"))
+        .join(filed, "gram")
+        .where(F.contains("run", "part"))
+        .where(~F.col("starts") | F.startswith("run", "part"))
+        .where(~F.col("ends") | F.endswith("run", "part"))
+        .select("run", "word")
+    )
+
+
 def readable_words(delivered: DataFrame, word_events: DataFrame, bounds: tuple[int, int] | None) -> DataFrame:
     """Spellings in which banned words stayed readable: word, spelling, messages.
 
     A word counts wherever the lower-cased text holds it while it is banned,
     also inside longer words.  Its spelling takes in the word characters that
-    adjoin it.  ``messages`` counts distinct ``seq``.  Words are filed under
-    their first characters.
+    adjoin it.  ``messages`` counts distinct ``seq``.
+
+    Words are looked up in the distinct runs of all texts, not in each text.  A
+    word made only of word characters is spelled as the run that holds it; for
+    others the text is searched.
     """
-    texts = delivered.select("seq", F.lower("delivered_text").alias("text")).distinct()
-    first = lambda word: F.array(F.substring(word, 1, GRAM))
-    d = build_dictionary(asof_intervals(word_events), bounds, first)
-    hits = _with_words(texts, held_words(texts, d, ["seq"], _grams(F.col("text"))))
-    hits = hits.select("seq", "text", F.explode(F.filter("words", lambda e: F.col("text").contains(e["word"]))).alias("e"))
+    texts = delivered.select("seq", F.lower("delivered_text").alias("text"))
+    runs = texts.select("seq", F.explode(F.array_distinct(all_runs(F.col("text")))).alias("run"))
+    words = word_events.select("word").distinct().where(~F.col("word").rlike(BLANK_RE))
+    holding = _runs_holding(runs.select("run").distinct(), words)
+    bits = bit_set(holding.select(F.col("run").alias("_run")), RUN_BITS)
+    held = runs.where(in_bit_set("run", bits, RUN_BITS)).join(holding, "run")
+    d = build_dictionary(asof_intervals(word_events), bounds, F.array)
+    hits = held_words(held, d, ["seq", "run"], F.array("word")).select("seq", "run", "entry.word")
+    one_run = F.col("word").rlike(rf"\A{WORD_CLASS}+\z")
+    plain = hits.where(one_run).select("seq", "word", F.col("run").alias("spelling"))
     # From where the adjoining word characters begin, a word has one spelling.
-    spelled = F.concat(F.lit(f"(?<!{WORD_CLASS})(?=({WORD_CLASS}*"), quoted("e.word"), F.lit(f"{WORD_CLASS}*))"))
+    spelled = F.concat(F.lit(f"(?<!{WORD_CLASS})(?=({WORD_CLASS}*"), quoted("word"), F.lit(f"{WORD_CLASS}*))"))
     spellings = F.explode(F.array_distinct(F.regexp_extract_all("text", spelled, F.lit(1)))).alias("spelling")
-    found = hits.select("seq", F.col("e.word").alias("word"), spellings)
-    return found.groupBy("word", "spelling").agg(F.count("*").alias("messages"))
+    mixed = texts.join(hits.where(~one_run).select("seq", "word").distinct(), "seq").where(F.contains("text", "word"))
+    found = plain.unionByName(mixed.select("seq", "word", spellings))
+    return found.groupBy("word", "spelling").agg(F.count_distinct("seq").alias("messages"))
 
 
 def new_words(word_changes: DataFrame, active_words: DataFrame) -> DataFrame:

@@ -64,6 +64,14 @@ def test_readable_words_equal_brute_force(spark):
     assert len(want) > 50
 
 
+def test_words_are_looked_up_in_distinct_runs(spark):
+    runs = spark.createDataFrame([("antispam",), ("spa",), ("x",), ("xy",), ("yx",), ("+++",)], "run string")
+    words = spark.createDataFrame([("spam",), ("x++",), ("a x",), ("++",)], "word string")
+    found = {tuple(r) for r in word_review._runs_holding(runs, words).collect()}
+    # "x++" goes on after its run, so that run ends there; "a x" has its own before.
+    assert found == {("antispam", "spam"), ("x", "x++"), ("yx", "x++"), ("x", "a x"), ("xy", "a x"), ("+++", "++")}
+
+
 def rows(folder, table, columns="seq, key, value"):
     return duckdb.sql(f"select distinct {columns} from '{folder}/{table}.parquet'").fetchall()
 
