@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import brute
+from hushwire.operators import masking
 from hushwire.operators.masking import build_dictionary, censor, mask_with, shadowed_words, snapshot_intervals
 
 CASES = [
@@ -117,8 +118,6 @@ def test_filters_on_masking_results_do_not_repeat_the_fold(spark):
 
 
 def test_words_that_come_and_go_often(spark, monkeypatch):
-    from hushwire.operators import masking
-
     monkeypatch.setattr(masking, "LIST_PERIODS", 20)
     # Invented events: 'on' flips at every odd position, 'off' is banned once.
     events = [("on", s, s % 4 == 1) for s in range(1, 400, 2)] + [("off", 100, True), ("off", 200, False), ("x", 0, True)]
@@ -130,3 +129,9 @@ def test_words_that_come_and_go_often(spark, monkeypatch):
     d = masking.build_dictionary(masking.asof_intervals(events), (0, 499))
     assert d.buckets.count > 1
     assert d.table.groupBy("_run", "_part").count().where("count > 1").isEmpty()
+
+
+def test_patterns_try_the_word_before_its_surroundings(spark):
+    words = spark.createDataFrame([("spam",), ("c++",), ("\\E",)], "word string")
+    patterns = words.select("word", masking.word_pattern("word").alias("p")).collect()
+    assert all(r.p.startswith("(?i)\\Q" + r.word[0]) for r in patterns)
