@@ -135,3 +135,10 @@ def test_patterns_try_the_word_before_its_surroundings(spark):
     words = spark.createDataFrame([("spam",), ("c++",), ("\\E",)], "word string")
     patterns = words.select("word", masking.word_pattern("word").alias("p")).collect()
     assert all(r.p.startswith("(?i)\\Q" + r.word[0]) for r in patterns)
+
+
+def test_period_lists_stay_short(spark):
+    # One word that came and went 2,000 times.
+    periods = spark.range(2000).selectExpr("'spam' word", "id * 10 lo", "id * 10 + 5 hi")
+    lists = masking.build_dictionary(periods, (0, 20_000)).table.selectExpr("max(size(periods)) n").first()
+    assert lists.n <= 2 * masking.LIST_PERIODS <= 1000
