@@ -99,11 +99,12 @@ def new_words(word_changes: DataFrame, active_words: DataFrame) -> DataFrame:
 
 def preview_words(delivered: DataFrame, words: DataFrame) -> DataFrame:
     """How many delivered messages each word alone would mask: word, messages."""
-    texts = delivered.select("seq", F.col("delivered_text").alias("text")).distinct()
+    texts = delivered.select("seq", F.col("delivered_text").alias("text"))
     d = build_dictionary(snapshot_intervals(words), None)
     hits = _with_words(texts, held_words(texts, d, ["seq"], runs_of("text")))
     masks = lambda e: F.regexp_replace(F.col("text"), e["pattern"], e["mask"]) != F.col("text")
-    counts = hits.select(F.explode(F.filter("words", masks)).alias("e")).groupBy("e.word").agg(F.count("*").alias("messages"))
+    masked = hits.select("seq", F.explode(F.filter("words", masks)).alias("e"))
+    counts = masked.groupBy("e.word").agg(F.count_distinct("seq").alias("messages"))
     return words.join(counts, "word", "left").select("word", F.coalesce("messages", F.lit(0)).alias("messages"))
 
 
