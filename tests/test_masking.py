@@ -142,3 +142,32 @@ def test_period_lists_stay_short(spark):
     periods = spark.range(2000).selectExpr("'spam' word", "id * 10 lo", "id * 10 + 5 hi")
     lists = masking.build_dictionary(periods, (0, 20_000)).table.selectExpr("max(size(periods)) n").first()
     assert lists.n <= 2 * masking.LIST_PERIODS <= 1000
+
+
+def test_long_texts_are_masked_in_pieces(spark, monkeypatch):
+    import random
+
+    monkeypatch.setattr(masking, "PIECE", 5)
+    monkeypatch.setattr(masking, "LONG_TEXT", 10)
+    rng = random.Random(7)
+    # Made-up words and texts, cut so often that most words meet a cut.
+    alphabet = ["spam", "SPAM", "é", " ", " ", ", ", "x", "++", "c", "bad ", "bad word", "😀", "-", "a.b", "1", "\n"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 40))) for _ in range(300)]
+    words = ["spam", "c++", "bad", "bad ", "bad word", "word x", ", x", "a.b", "x", "é", "x😀"]
+    msgs = spark.createDataFrame(list(enumerate(texts)), "seq bigint, text string")
+    for listed in (words, [*words, "b*", "*"]):
+        d = build_dictionary(snapshot_intervals(spark.createDataFrame([(w,) for w in listed], "word string")), None)
+        got = {r.seq: (r.out, r.words) for r in mask_with(msgs, d, out="out", words_out="words").collect()}
+        plain = {r.seq: r.text for r in mask_with(msgs, d).collect()}
+        for i, t in enumerate(texts):
+            assert got[i] == tuple(brute.mask(t, listed)), t
+            assert plain[i] == got[i][0], t
+
+
+def test_words_of_long_texts_take_no_pass_over_the_whole_text(spark):
+    text = "one two three four, " * 500
+    row = spark.createDataFrame([(text,)], "text string")
+    mixed = F.array().cast("array<struct<folded:string>>")
+    pieces = row.select(masking._pieces(F.col("text"), mixed)).first()[0]
+    assert "".join(pieces) == text
+    assert max(map(len, pieces)) < 2 * masking.PIECE
