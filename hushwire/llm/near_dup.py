@@ -115,11 +115,11 @@ def sketch_text(text: Column, size: int) -> Column:
 
 
 def set_column(text: Column, size: int) -> Column:
-    """The full shingle set of a text column, as bytes of sorted hashes."""
+    """The full shingle set of a text column, as hashes."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("array<long>")
     def full(texts: pa.Array) -> pa.Array:
-        return pa.array([s.tobytes() for s in shingle_sets(texts, size)], pa.binary())
+        return pa.array([s.view(np.int64) for s in shingle_sets(texts, size)], pa.list_(pa.int64()))
 
     return full(text)
 
@@ -134,18 +134,6 @@ def estimate(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array((np.array(same, float) - CHANCE) / (1 - CHANCE), pa.float64())
 
 
-@F.arrow_udf(T.LongType())
-def shared(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Number of shingles that two columns of full sets have in common."""
-    return pa.array(
-        [
-            len(np.intersect1d(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64), True))
-            for a, b in zip(left, right)
-        ],
-        pa.int64(),
-    )
-
-
 def differences(leader: Column, member: Column, percent: int) -> Column:
     """Shingles that only one of two full sets has, and how far the sets are apart.
 
@@ -156,19 +144,12 @@ def differences(leader: Column, member: Column, percent: int) -> Column:
     differences.  All are given in hundredths.
     """
 
-    @F.arrow_udf("keys array<long>, w long, near long")
-    def differ(leaders: pa.Array, members: pa.Array) -> pa.Array:
-        keys, apart, near = [], [], []
-        for a, b in zip(leaders, members):
-            base, own = (np.frombuffer(x.as_py(), np.uint64) for x in (a, b))
-            new, out = np.setdiff1d(own, base, True), np.setdiff1d(base, own, True)
-            keys.append(np.concatenate([new, ~words.mix(out)]).view(np.int64))
-            apart.append(100 * len(out) + percent * len(new))
-            near.append((100 - percent) * len(base))
-        columns = [pa.array(keys, pa.list_(pa.int64())), pa.array(apart, pa.int64()), pa.array(near, pa.int64())]
-        return pa.StructArray.from_arrays(columns, ["keys", "w", "near"])
-
-    return differ(leader, member)
+    new, out = F.array_except(member, leader), F.array_except(leader, member)
+    return F.struct(
+        F.concat(new, F.transform(out, lambda x: F.bitwise_not(F.xxhash64(x)))).alias("keys"),
+        (100 * F.size(out) + percent * F.size(new)).cast("long").alias("w"),
+        ((100 - percent) * F.size(leader)).cast("long").alias("near"),
+    )
 
 
 class Comparison:
@@ -194,12 +175,13 @@ class Comparison:
             "near-likely",
         )
         asked = lambda end: side(self.sets, end, "full").join(likely.select(end).distinct(), end, "left_semi")
-        both = F.octet_length("full_u") / 8 + F.octet_length("full_v") / 8
+        # Two full sets a row: compared in place, since batches of them for Python take much memory.
+        shared = F.size(F.array_intersect("full_u", "full_v"))
+        both = F.size("full_u") + F.size("full_v")
         return (
             likely.join(asked("u"), "u")
             .join(asked("v"), "v")
-            .select("u", "v", shared("full_u", "full_v").alias("n"), both.alias("both"))
-            .where(100 * F.col("n") >= self.percent * (F.col("both") - F.col("n")))
+            .where((100 + self.percent) * shared >= self.percent * both)
             .select("u", "v")
         )
 

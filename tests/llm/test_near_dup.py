@@ -3,7 +3,10 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from hushwire.llm import near_dup
+from hushwire.llm.storage import stored
 
 
 def shingles(text, size):
@@ -90,3 +93,13 @@ def test_large_group_with_members_just_under_the_threshold(make_docs):
     expected = brute_force(docs, 3, 85)
     assert len({r[2] for r in expected}) > 1
     assert rows(near_dup.near_duplicates(make_docs(docs), 3, 85)) == expected
+
+
+def test_full_sets_are_not_sent_to_python(spark, make_docs):
+    docs = make_docs([(1, "a b c d"), (2, "a b c d e"), (3, "a b c x y z")]).withColumnRenamed("doc_id", "class_id")
+    sketches = docs.select("class_id", near_dup.sketch_text(F.col("text"), 3)["registers"].alias("registers"))
+    sets = stored(docs.select("class_id", near_dup.set_column(F.col("text"), 3).alias("full")), "sets")
+    pairs = spark.createDataFrame([(1, 2), (1, 3)], "u long, v long")
+    links = near_dup.Comparison(sketches, sets, 50).links(pairs)
+    assert [tuple(r) for r in links.collect()] == [(1, 2)]
+    assert "EvalPython" not in links._jdf.queryExecution().executedPlan().toString()
