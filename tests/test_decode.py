@@ -70,3 +70,12 @@ def test_well_formed_input_passes_strict_check(spark):
         BANNED_WORDS: records(spark, [(6, "w", "spam|ADD")]),
     }
     require_well_formed(dumps)
+
+
+def test_decoding_does_not_search_values_for_blanks(spark):
+    # Made-up records: null, blank, too few fields, and separators in a text of several bytes a character.
+    values = [None, "", " \t", "a|b|c", "m|a|b|é|😀"]
+    df = spark.createDataFrame(list(enumerate(values)), "seq long, value string")
+    messages = decode_messages(df)
+    assert [(r.seq, r.text) for r in messages.collect()] == [(4, "é|😀")]
+    assert "RLIKE" not in messages._jdf.queryExecution().optimizedPlan().toString()
