@@ -9,8 +9,9 @@ Two forms:
   message.
 
 The as-of form decides on narrow rows (seq, receiver, sender), shuffled by
-(receiver, sender, seq bucket).  Message text is joined to the blocked rows
-once, afterwards.
+(receiver, sender, seq bucket).  Most pairs have no block event; a bit set of
+hashes drops their messages before the shuffle.  Message text is joined to the
+blocked rows once, afterwards.
 Inside a bucket, block events and messages of one pair are ordered by
 ``seq`` (a rule event before a message at the same ``seq``) and a running
 ``last`` gives the rule in force.  The state at the start of each bucket is
@@ -25,9 +26,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hushwire.functions.buckets import LONG_MIN, SeqBuckets
+from hushwire.operators.masking import bit_set, in_bit_set
 
 MSG_PAIR = ["receiver", "sender"]
 MSG_KEY = ["seq", *MSG_PAIR]
+# Size of the bit set of pairs with block events: one megabyte.
+PAIR_BITS = 1 << 23
 
 
 def filter_blocked(messages: DataFrame, active: DataFrame) -> DataFrame:
@@ -57,8 +61,6 @@ def blocked_asof(
     before every event, such as the state a previous run stored.
     ``buckets`` must cover the messages' ``seq`` range.
     """
-    msg = messages.select(*MSG_KEY, buckets.of("seq").alias("_b"))
-
     ev = events.select(
         F.col("user").alias("receiver"),
         F.col("blocked_user").alias("sender"),
@@ -79,6 +81,10 @@ def blocked_asof(
             )
         )
 
+    pair = F.xxhash64(*MSG_PAIR)
+    bits = bit_set(ev.select(pair.alias("_run")), PAIR_BITS)
+    msg = messages.select(*MSG_KEY, buckets.of("seq").alias("_b")).where(in_bit_set(pair, bits, PAIR_BITS))
+
     # Flag at the end of each (pair, bucket) that has events, and the
     # (pair, bucket) combinations that have messages.  Both are partially
     # aggregated before their shuffle.

@@ -1,7 +1,7 @@
 """As-of block filter: a hot pair split over many seq buckets."""
 
 from hushwire.functions.buckets import buckets_for
-from hushwire.operators.blocking import flag_blocked_asof
+from hushwire.operators.blocking import blocked_asof, flag_blocked_asof
 
 
 def _python_flags(messages, events, initial):
@@ -35,3 +35,12 @@ def test_hot_pair_over_many_buckets_matches_a_plain_scan(spark):
         got = {r["message_id"]: r["blocked"]
                for r in flag_blocked_asof(msg_df, ev_df, b, init_df).collect()}
         assert got == expected, count
+
+
+def test_messages_of_pairs_without_events_are_not_shuffled(spark):
+    messages = spark.createDataFrame([(i, f"r{i}", "s") for i in range(1000)], "seq bigint, receiver string, sender string")
+    events = spark.createDataFrame([("r7", "s", 0, True)], "user string, blocked_user string, seq bigint, blocked boolean")
+    blocked = blocked_asof(messages, events, buckets_for((0, 999), 1))
+    assert [tuple(r) for r in blocked.collect()] == [(7, "r7", "s")]
+    plan = blocked._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("getbit") >= 2  # both reads of the messages are filtered
