@@ -171,3 +171,8 @@ def test_words_of_long_texts_take_no_pass_over_the_whole_text(spark):
     pieces = row.select(masking._pieces(F.col("text"), mixed)).first()[0]
     assert "".join(pieces) == text
     assert max(map(len, pieces)) < 2 * masking.PIECE
+
+
+def test_single_spaces_are_not_looked_up(spark):
+    texts = spark.createDataFrame([(1, "Ab c  d! É ")], "seq bigint, text string")
+    assert texts.select(masking.runs_of("text")).first()[0][:-1] == ["ab", "c", "  ", "d", "! ", "É", " "]
