@@ -2,13 +2,14 @@
 
 import collections
 import os
+import re
 
 import duckdb
 import pytest
 
 import brute
 from conftest import records
-from hushwire.plans.moderation import moderate_replay, moderate_snapshot, moderation_verdicts
+from hushwire.plans.moderation import asof_vs_snapshot, moderate_replay, moderate_snapshot, moderation_verdicts
 from hushwire.sources.records import BANNED_WORDS, BLOCKED_USERS, MESSAGES, read_topics
 
 
@@ -135,3 +136,12 @@ def test_daily_word_hits_match_sequential_model(spark, data_root, folder):
     v = moderation_verdicts(read_topics(spark, path), words_out="words")
     got = {(str(r["day"]), r["word"]): r["messages"] for r in daily_word_hits(v).collect()}
     assert got == {k: len(s) for k, s in want.items()}
+
+
+def test_messages_with_the_same_outcome_are_left_out_before_masking(spark):
+    diff = asof_vs_snapshot(_dumps(spark, CHAT, BLOCKS, WORDS))
+    got = sorted((r.seq, r.asof_verdict, r.snapshot_verdict) for r in diff.collect())
+    assert got == [(5, "blocked", "clean"), (6, "blocked", "censored"), (7, "censored", "clean")]
+    plan = diff._jdf.queryExecution().optimizedPlan().toString()
+    masking = plan.index("asof_text", plan.index("Generate"))
+    assert re.search(r"NOT \(words_0#\d+ <=> words_1#\d+\)", plan[masking:])
