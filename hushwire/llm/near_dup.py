@@ -246,28 +246,40 @@ def _left_out_pairs(named: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _shared_differences(named: DataFrame, compare: Comparison) -> DataFrame:
+def _shared_differences(named: DataFrame, compare: Comparison) -> tuple[DataFrame, DataFrame]:
     """New bands for members of large bands: differences from the same leader.
 
+    Bands whose leaders are connected use one leader, so a class is compared with
+    one for each group that it meets, not one for each band.  Classes that reach
+    the threshold with it are linked to it; returns these links and the bands.
+
     Two classes that reach the threshold share so many differences that each may
     skip many of its most common ones.  The order is the same for all, so the
     rarest one that they share is skipped by neither.  Edited copies that have
     nothing in common but what they lack of the leader then rarely meet.
     """
-    torn = named.where("label != led").select("leader").distinct()
-    around = named.groupBy("leader", "class_id").agg(F.max(F.col("label") != F.col("led")).alias("apart"))
-    sides = [compare.sets.toDF(end, f"full_{end}") for end in ("leader", "class_id")]
-    differ = differences(F.col("full_leader"), F.col("full_class_id"), compare.percent)
+    apart = F.max(F.col("label") != F.col("led")).alias("apart")
+    around = named.groupBy("led", "class_id").agg(apart)
+    torn = around.where("apart").select("led").distinct()
+    heads = named.groupBy("led").agg(F.max_by("leader", F.struct("n", "leader")).alias("leader"))
+    # Stored, so that their sizes are known: few classes then meet the full sets
+    # without a shuffle of all sets, and the leader of a large group is not one task's key.
+    heads = stored(
+        heads.join(torn, "led", "left_semi").join(compare.sets.toDF("leader", "full_leader"), "leader"), "near-heads"
+    )
+    around = stored(around.join(torn, "led", "left_semi"), "near-around")
+    differ = differences(F.col("full_leader"), F.col("full"), compare.percent)
     found = stored(
-        around.join(torn, "leader", "left_semi")
-        .join(sides[0], "leader")
-        .join(sides[1], "class_id")
+        compare.sets.join(around, "class_id")
+        .join(heads, "led")
         .select("leader", "class_id", "apart", differ.alias("d"))
         .select("leader", "class_id", "apart", "d.w", "d.near", F.explode("d.keys").alias("key"))
         .withColumn("band", F.xxhash64("leader", "key"))
         .drop("key"),
         "near-differences",
     )
+    near = found.where("apart and w <= near").select(F.col("class_id").alias("u"), F.col("leader").alias("v"))
+    links = stored(_ordered(near.distinct()), "near-links")
     shared_by = found.groupBy("band").agg(F.count("*").alias("n"), F.max("apart").alias("useful"))
     common_first = Window.partitionBy("leader", "class_id").orderBy(F.desc("n"), "band")
     # A class left out is far from the leader, so one near it shares w / (1 + t).
@@ -283,8 +295,8 @@ def _shared_differences(named: DataFrame, compare: Comparison) -> DataFrame:
     useful = useful.where("n > 1 and useful").select("band")
     # Stored, since the next leaders are chosen and compared in several reads.
     found_bands = stored(members.drop("apart").join(useful, "band", "left_semi"), "near-members")
-    drop(found, members)
-    return found_bands
+    drop(heads, around, found, members)
+    return links, found_bands
 
 
 def _confirmed_links(members: DataFrame, compare: Comparison, same_id: DataFrame) -> DataFrame:
@@ -295,8 +307,8 @@ def _confirmed_links(members: DataFrame, compare: Comparison, same_id: DataFrame
     everywhere = members.selectExpr("*", "0L w", "0L near", "0 place")
     links, named = _join_leaders(everywhere, same_id, compare)
     pairs = _left_out_pairs(named.where(F.col("n") <= SMALL_BAND), compare.percent)
-    differing = _shared_differences(named.where(F.col("n") > SMALL_BAND), compare)
-    links, named = _join_leaders(differing, links, compare)
+    near_leader, differing = _shared_differences(named.where(F.col("n") > SMALL_BAND), compare)
+    links, named = _join_leaders(differing, links.union(near_leader), compare)
     return links.union(compare.links(pairs.union(_left_out_pairs(named, compare.percent))))
 
 

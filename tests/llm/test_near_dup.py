@@ -103,3 +103,20 @@ def test_full_sets_are_not_sent_to_python(spark, make_docs):
     links = near_dup.Comparison(sketches, sets, 50).links(pairs)
     assert [tuple(r) for r in links.collect()] == [(1, 2)]
     assert "EvalPython" not in links._jdf.queryExecution().executedPlan().toString()
+
+
+def test_connected_leaders_share_one_set_of_differences(spark, make_docs):
+    docs = make_docs([(1, "a b c d e f g"), (2, "a b c d e f h"), (3, "a b c x y z"), (4, "a b c x y w")])
+    sets = docs.select(F.col("doc_id").alias("class_id"), near_dup.set_column(F.col("text"), 3).alias("full"))
+    # Two bands with leaders 1 and 2, which are linked; 3 and 4 are left out of both.
+    named = spark.createDataFrame(
+        [(band, i, max(1, i - 1), 60, band, 1) for band in (1, 2) for i in (1, 2, 3, 4)],
+        "band long, class_id long, label long, n long, leader long, led long",
+    )
+    links, bands = near_dup._shared_differences(named, near_dup.Comparison(None, sets, 60))
+    assert [tuple(r) for r in links.collect()] == []
+    # 3 and 4 share "b c x" and "c x y", and lack the same shingles of the leader; one leader gives each band once.
+    met = bands.groupBy("class_id").count().collect()
+    assert {r["class_id"] for r in met} >= {3, 4}
+    assert bands.select("near").distinct().count() == 1
+    assert bands.count() == bands.select("class_id", "place").distinct().count()
