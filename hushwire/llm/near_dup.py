@@ -37,6 +37,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from hushwire.llm import words
 from hushwire.llm.graph import components
 from hushwire.llm.storage import drop, stored
+from hushwire.operators.masking import may_be_in
 
 BANDS, ROWS = 30, 5
 MANTISSA_BITS = 10
@@ -373,7 +374,11 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     """
     found = near_duplicates(docs, shingle_words, percent)
     ids = stored(found.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("kept").alias("kept")), "near-kept")
-    gone, shared_ids = ids.where("not kept"), ids.where("kept and n > 1 and doc_id is not null")
-    alone = docs.join(gone.union(shared_ids).select("doc_id"), "doc_id", "left_anti")
-    one_row = docs.join(shared_ids.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return alone.unionByName(one_row).select(*docs.columns)
+    shared_ids = ids.where("kept and n > 1 and doc_id is not null").select("doc_id")
+    left_out = ids.where("not kept").select("doc_id").union(shared_ids)
+    # Most texts stay, so only those whose id may be listed go through a shuffle.
+    may_go, may_repeat = may_be_in(left_out, "doc_id"), may_be_in(shared_ids, "doc_id")
+    untouched = docs.where(~may_go)
+    alone = docs.where(may_go).join(left_out, "doc_id", "left_anti")
+    one_row = docs.where(may_repeat).join(shared_ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return untouched.unionByName(alone.select(*docs.columns)).unionByName(one_row.select(*docs.columns))

@@ -120,3 +120,10 @@ def test_connected_leaders_share_one_set_of_differences(spark, make_docs):
     assert {r["class_id"] for r in met} >= {3, 4}
     assert bands.select("near").distinct().count() == 1
     assert bands.count() == bands.select("class_id", "place").distinct().count()
+
+
+def test_texts_that_stay_are_not_shuffled(make_docs):
+    kept = near_dup.keep_one_of_each(make_docs([(1, "a b c d e f"), (2, "a b c d e f"), (3, "x y z")]))
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    plan = kept._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union" and "Join" not in plan.children().head().toString()
